@@ -203,8 +203,13 @@ def _classify(kind: Column, total: Column, nulls: Column, n_unique: Column, name
     )
 
 
-def profile_table(df: DataFrame, dataset: str, parts: ProfileParts = ALL_PARTS) -> DataFrame:
-    """Profile every column of ``df`` into ``PROFILE_SCHEMA`` rows, as one lazy plan."""
+def profile_table(
+    df: DataFrame, dataset: str, parts: ProfileParts = ALL_PARTS, type_overrides: dict[str, str] | None = None
+) -> DataFrame:
+    """Profile every column of ``df`` into ``PROFILE_SCHEMA`` rows, as one lazy plan.
+
+    ``type_overrides`` forces the semantic type of named string columns (say, treating a
+    near-unique comment column as free text rather than as an id)."""
     wide = _wide_stats(df)
     strings = columns_of_kind(df, "string")
     numerics = columns_of_kind(df, "numeric")
@@ -221,6 +226,8 @@ def profile_table(df: DataFrame, dataset: str, parts: ProfileParts = ALL_PARTS)
     name_is_id = F.col("name").isin(id_names) if id_names else F.lit(False)
     n_unique = opt("n_unique", "bigint")
     ctype = _classify(F.col("kind"), F.col("total_count"), F.col("null_count"), F.coalesce(n_unique, F.lit(0)), name_is_id)
+    for col_name, forced in (type_overrides or {}).items():
+        ctype = F.when((F.col("name") == col_name) & (ctype != "unknown"), F.lit(forced)).otherwise(ctype)
     head = opt("head", "array<string>")
     value_set = opt("value_set", "array<string>")
     first_len = F.length(F.element_at(head, 1))

@@ -85,3 +85,7 @@ BACKFILL_RATIOS = {"shop_orders": 1.0, "order_items": 2.0, "order_payments": 1.0
 def by_level(names) -> list[str]:
     """Dataset names with parents first."""
     return sorted(names, key=lambda n: (MARKETPLACE[n].level, list(MARKETPLACE).index(n)))
+
+
+def specs_for_names(names) -> list[DatasetSpec]:
+    return [MARKETPLACE[n] for n in names]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabloom.operators.profile import max_calendar_date
-from tabloom.plans.catalog import MARKETPLACE, DatasetSpec
+from tabloom.plans.catalog import DatasetSpec
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -150,7 +150,3 @@ def record_run(
 def record_reset(spark: SparkSession, ledger_path: str, dataset: str, executed_at: dt.datetime) -> None:
     """Append a 'reset' row: earlier rows stay, but stop counting for the dataset."""
     append_ledger_rows(spark, ledger_path, [(dataset, "reset", None, executed_at.date(), executed_at, None, None)])
-
-
-def specs_for(names: Iterable[str]) -> list[DatasetSpec]:
-    return [MARKETPLACE[n] for n in names]
