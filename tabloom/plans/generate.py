@@ -158,6 +158,7 @@ def synth_related_tables(
     parent does not stop unrelated tables."""
     rows = dict(rows or {})
     out = []
+    run_day = None  # undated children land with the orders of this run
     for name in datasets:
         spec = MARKETPLACE[name]
         n = rows.get(name, spec.daily_rows)
@@ -167,7 +168,8 @@ def synth_related_tables(
             if not st["can_generate_today"]:
                 out.append((name, "skipped", 0, st["next_date"], None))
                 continue
-            day = st["next_date"] if spec.dated else today
+            day = st["next_date"] if spec.dated else (run_day or today)
+            run_day = run_day or (day if name == "shop_orders" else None)
             df = generate_day(spark, spec, history, n, day, seed, zone, run_tag=executed_at.isoformat())
             path = write_batch(df, zone, spec, day)
             record_run(spark, zone.ledger_path, name, day if spec.dated else None, executed_at, n, path)

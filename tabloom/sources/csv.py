@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabloom.functions.dates import parse_wallclock_text
+from tabloom.sources.files import exists, has_data, remove_own_output
 from tabloom.sources.parquet import MIB, list_files, write_parquet
 
 log = logging.getLogger(__name__)
@@ -109,6 +110,7 @@ def top_level_csv_files(spark: SparkSession, folder: str) -> list[str]:
 def convert_csv_file(spark: SparkSession, csv_path: str, parquet_path: str) -> IngestOutcome:
     """Convert one CSV file into one Parquet table; a malformed file is reported, not raised."""
     table = posixpath.splitext(posixpath.basename(csv_path))[0]
+    existed = exists(spark, parquet_path)
     try:
         df = scan_csv(spark, csv_path, mode="FAILFAST")
         write_parquet(df, parquet_path)
@@ -119,6 +121,8 @@ def convert_csv_file(spark: SparkSession, csv_path: str, parquet_path: str) -> I
         return IngestOutcome(table, "ok", rows, len(written.columns))
     except Exception as exc:
         log.error("failed to convert %s: %s", table, str(exc).splitlines()[0])
+        if not existed and not has_data(spark, parquet_path):
+            remove_own_output(spark, parquet_path)
         return IngestOutcome(table, "failed", None, None, str(exc).splitlines()[0])
 
 
@@ -166,6 +170,6 @@ def size_reduction(spark: SparkSession, conversions: dict[str, tuple[str, str]])
         (F.col("csv_bytes") / F.lit(MIB)).alias("csv_mib"),
         (F.col("parquet_bytes") / F.lit(MIB)).alias("parquet_mib"),
         F.when(F.col("csv_bytes") == 0, F.lit(0.0))
-        .otherwise((F.col("csv_bytes") - F.col("parquet_bytes")) / F.col("csv_bytes") * F.lit(100.0))
+        .otherwise(F.try_divide(F.col("csv_bytes") - F.col("parquet_bytes"), F.col("csv_bytes")) * F.lit(100.0))
         .alias("reduction_pct"),
     )

@@ -71,6 +71,15 @@ def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), batches)
 
 
+def read_batches(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Stack many same-schema Parquet batch tables in one scan instead of one plan branch
+    per table; columns are matched by name, so batches written in another column order
+    still line up."""
+    if not paths:
+        raise ValueError("no batches to read")
+    return spark.read.parquet(*paths)
+
+
 def batch_row_counts(df: DataFrame, batch_col: str = "batch_date") -> DataFrame:
     return df.groupBy(batch_col).agg(F.count(F.lit(1)).alias("rows"))
 
