@@ -157,9 +157,9 @@ def synth_columns(
     return rows.select(*[F.col(k) for k in keep], *exprs)
 
 
-def row_frame(spark: SparkSession, n: int) -> DataFrame:
+def row_frame(spark: SparkSession, n: int, partitions: int | None = None) -> DataFrame:
     """``range(n)`` with enough partitions to spread the generation over the cluster."""
-    parts = max(spark.sparkContext.defaultParallelism, math.ceil(n / ROWS_PER_PARTITION))
+    parts = partitions or max(spark.sparkContext.defaultParallelism, math.ceil(n / ROWS_PER_PARTITION))
     return spark.range(0, n, 1, parts).withColumnRenamed("id", "row_no")
 
 
@@ -173,6 +173,7 @@ def synth_table(
     run_tag: str | None = None,
     overrides: Mapping[str, Column] | None = None,
     keep_row_no: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """``n`` look-alike rows of a profiled dataset.
 
@@ -182,4 +183,4 @@ def synth_table(
     """
     tag = F.lit(day.isoformat() if day is not None else (run_tag or "undated"))
     at = RowCoords(F.col("row_no"), tag, F.lit(day) if day is not None else None)
-    return synth_columns(row_frame(spark, n), profile, seed, dataset, at, overrides, ["row_no"] if keep_row_no else [])
+    return synth_columns(row_frame(spark, n, partitions), profile, seed, dataset, at, overrides, ["row_no"] if keep_row_no else [])
