@@ -25,7 +25,7 @@ from tabloom.functions.rand import hash64, uniform, uniform_index
 # Hash buckets for random orders; ~pool/4096 keys are ranked per task.
 HASH_BUCKET_BITS = 12
 # A pool up to this many keys is broadcast to the draws; beyond it, a shuffle join.
-BROADCAST_POOL_ROWS = 2_000_000
+BROADCAST_POOL_ROWS = 1_000_000
 
 
 class EmptyPoolError(ValueError):

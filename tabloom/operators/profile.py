@@ -106,54 +106,47 @@ ALL_PARTS = ProfileParts()
 CLASSIFY_ONLY = ProfileParts(strings=True, samples=False, quantiles=False)
 
 
+_WIDE_SCHEMA = (
+    "total_count bigint, name string, ordinal int, dtype string, kind string, null_count bigint, min double, "
+    "max double, mean double, std double, avg_length double, min_ts timestamp_ntz, max_ts timestamp_ntz, true_count bigint"
+)
+
+
 def _wide_stats(df: DataFrame) -> DataFrame:
-    """One aggregate pass over the table, turned into one row per column."""
+    """One aggregate pass over the table; its single result row (bounded by the number
+    of columns) becomes one row per column."""
     aggs: list[Column] = [F.count(F.lit(1)).alias("__total")]
-    rows = []
+    plan = []
     for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
         kind = kind_of(f.dataType)
         p = f"__{i}_"
         aggs.append(F.count_if(c.isNull()).alias(p + "nulls"))
-        fields = {
-            "min": F.lit(None).cast("double"),
-            "max": F.lit(None).cast("double"),
-            "mean": F.lit(None).cast("double"),
-            "std": F.lit(None).cast("double"),
-            "avg_length": F.lit(None).cast("double"),
-            "min_ts": F.lit(None).cast("timestamp_ntz"),
-            "max_ts": F.lit(None).cast("timestamp_ntz"),
-            "true_count": F.lit(None).cast("bigint"),
-        }
         if kind == "numeric":
             v = c.cast("double")
             aggs += [F.min(v).alias(p + "min"), F.max(v).alias(p + "max"), F.avg(v).alias(p + "mean"),
                      F.stddev_samp(v).alias(p + "std")]
-            for k in ("min", "max", "mean", "std"):
-                fields[k] = F.col(p + k)
         elif kind == "string":
             aggs.append(F.avg(F.length(c)).alias(p + "avg_length"))
-            fields["avg_length"] = F.col(p + "avg_length")
         elif kind == "datetime":
             w = wallclock(c, f.dataType)
             aggs += [F.min(w).alias(p + "min_ts"), F.max(w).alias(p + "max_ts")]
-            fields["min_ts"], fields["max_ts"] = F.col(p + "min_ts"), F.col(p + "max_ts")
         elif kind == "boolean":
             aggs.append(F.count_if(c).alias(p + "true_count"))
-            fields["true_count"] = F.col(p + "true_count").cast("bigint")
-        rows.append(
-            F.struct(
-                F.lit(f.name).alias("name"),
-                F.lit(i + 1).alias("ordinal"),
-                F.lit(f.dataType.simpleString()).alias("dtype"),
-                F.lit(kind).alias("kind"),
-                F.col(p + "nulls").cast("bigint").alias("null_count"),
-                *[v.alias(k) for k, v in fields.items()],
-            )
-        )
-    if not rows:
+        plan.append((i, f, kind, p))
+    if not plan:
         raise ValueError("table has no columns")
-    return df.agg(*aggs).select(F.col("__total").cast("bigint").alias("total_count"), F.inline(F.array(*rows)))
+    row = df.agg(*aggs).first().asDict()
+    got = row.get
+    rows = [
+        (
+            row["__total"], f.name, i + 1, f.dataType.simpleString(), kind, got(p + "nulls"),
+            got(p + "min"), got(p + "max"), got(p + "mean"), got(p + "std"), got(p + "avg_length"),
+            got(p + "min_ts"), got(p + "max_ts"), got(p + "true_count"),
+        )
+        for i, f, kind, p in plan
+    ]
+    return df.sparkSession.createDataFrame(rows, _WIDE_SCHEMA)
 
 
 def _long_strings(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -4,15 +4,17 @@
 whole column runs in a single task.  Instead, values are first reduced to distinct value
 counts (map-side combined, so a hot value costs nothing), cut into buckets of equal
 distinct-value mass by approximate boundaries, and only the buckets that contain a
-wanted rank are ranked exactly, each bucket in its own task.  Everything is one lazy
-plan: the value-count exchange is built once and reused by Spark for every branch.
+wanted rank are ranked exactly, each bucket in its own task.  The value counts are
+persisted for those few shallow passes; only bounded figures reach the driver.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 256
@@ -30,46 +32,66 @@ def value_counts(long_df: DataFrame) -> DataFrame:
     return long_df.groupBy("name", "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def values_at_ranks(vc: DataFrame, targets: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """Exact value at each wanted 0-based rank.
+def _bucket_of(bounds_by_name: dict[str, list[float]]) -> Column:
+    """Bucket number of each value: how many of its column's boundaries lie below it."""
+    expr = None
+    for name, bounds in bounds_by_name.items():
+        arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
+        count = F.size(F.filter(arr, lambda b: b < F.col("value")))
+        expr = (expr.when(F.col("name") == name, count)) if expr is not None else F.when(F.col("name") == name, count)
+    return expr.otherwise(F.lit(0))
 
-    ``vc`` holds (name, value, cnt) distinct value counts; ``targets`` holds (name, k).
-    Returns (name, k, value): the value whose rank interval among all repeated values
-    contains k.  ``targets`` must be small (a few ranks per column); it is broadcast.
+
+def values_at_ranks(vc: DataFrame, targets: dict[str, list[int]], buckets: int = BUCKETS) -> dict[tuple[str, int], float]:
+    """Exact value at each wanted 0-based rank, by bucketed running totals.
+
+    ``vc`` holds (name, value, cnt) distinct value counts, persisted by the caller;
+    ``targets`` maps a column name to its wanted ranks.  Three shallow jobs: approximate
+    bucket boundaries, per-bucket masses (both bounded by columns x buckets, collected),
+    then an exact ranking of only the few buckets that hold a wanted rank, each bucket in
+    its own task.  Returns {(name, rank): value}.
     """
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = vc.groupBy("name").agg(F.percentile_approx("value", probs, 20 * buckets).alias("bounds"))
-    bucketed = (
-        vc.join(F.broadcast(bounds), "name")
-        .withColumn("bucket", F.size(F.filter("bounds", lambda b: b < F.col("value"))))
-        .drop("bounds")
-    )
-    mass = bucketed.groupBy("name", "bucket").agg(F.sum("cnt").alias("mass"))
-    before = Window.partitionBy("name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = mass.withColumn("start", F.coalesce(F.sum("mass").over(before), F.lit(0)))
-    t = targets.alias("t")
-    o = offsets.alias("o")
-    located = t.join(
-        F.broadcast(o),
-        (F.col("t.name") == F.col("o.name"))
-        & (F.col("t.k") >= F.col("o.start"))
-        & (F.col("t.k") < F.col("o.start") + F.col("o.mass")),
-    ).select(F.col("t.name").alias("name"), "t.k", "o.bucket", "o.start")
-    wanted = located.select("name", "bucket").distinct()
+    bounds = {
+        r["name"]: sorted(set(r["bounds"] or []))
+        for r in vc.groupBy("name").agg(F.percentile_approx("value", probs, 20 * buckets).alias("bounds")).collect()
+    }
+    bucketed = vc.withColumn("bucket", _bucket_of(bounds))
+    mass = {(r["name"], r["bucket"]): r["mass"] for r in bucketed.groupBy("name", "bucket").agg(F.sum("cnt").alias("mass")).collect()}
+    starts: dict[tuple[str, int], int] = {}
+    wanted: dict[tuple[str, int], list[int]] = {}
+    for name, ranks in targets.items():
+        running = 0
+        for b in sorted(k[1] for k in mass if k[0] == name):
+            m = mass[(name, b)]
+            starts[(name, b)] = running
+            hits = [k for k in ranks if running <= k < running + m]
+            if hits:
+                wanted[(name, b)] = hits
+            running += m
+    if not wanted:
+        return {}
+    keys = F.struct(F.col("name"), F.col("bucket"))
+    chosen = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(b).alias("bucket")) for n, b in wanted])
     within = Window.partitionBy("name", "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     ranked = (
-        bucketed.join(F.broadcast(wanted), ["name", "bucket"])
+        bucketed.where(F.array_contains(chosen, keys))
         .withColumn("hi", F.sum("cnt").over(within))
         .withColumn("lo", F.col("hi") - F.col("cnt"))
-    ).alias("r")
-    loc = located.alias("l")
-    return loc.join(
-        ranked,
-        (F.col("l.name") == F.col("r.name"))
-        & (F.col("l.bucket") == F.col("r.bucket"))
-        & (F.col("l.k") >= F.col("l.start") + F.col("r.lo"))
-        & (F.col("l.k") < F.col("l.start") + F.col("r.hi")),
-    ).select(F.col("l.name").alias("name"), F.col("l.k").alias("k"), F.col("r.value").alias("value"))
+    )
+    conds = None
+    for (name, b), hits in wanted.items():
+        base = starts[(name, b)]
+        for k in hits:
+            c = (F.col("name") == name) & (F.col("bucket") == b) & (F.col("lo") <= k - base) & (F.col("hi") > k - base)
+            conds = c if conds is None else conds | c
+    found = {}
+    for r in ranked.where(conds).select("name", "bucket", "value", "lo", "hi").collect():
+        base = starts[(r["name"], r["bucket"])]
+        for k in wanted[(r["name"], r["bucket"])]:
+            if r["lo"] <= k - base < r["hi"]:
+                found[(r["name"], k)] = r["value"]
+    return found
 
 
 def exact_quartiles(long_df: DataFrame) -> DataFrame:
@@ -77,30 +99,25 @@ def exact_quartiles(long_df: DataFrame) -> DataFrame:
 
     Quartiles take the sorted value at 0-based position floor((n-1)q + 0.5); the median
     is the middle value or the mean of the two middle ones (1,2,3,4 gives 2, 2.5, 3).
+    The distinct value counts are persisted for the few passes and released after; only
+    bounded figures (a few per column) reach the driver.
     """
-    vc = value_counts(long_df)
-    n = vc.groupBy("name").agg(F.sum("cnt").alias("n"))
-    m = F.col("n") - 1
-    ranks = n.select(
-        "name",
-        "n",
-        F.floor(m * 0.25 + 0.5).cast("bigint").alias("k25"),
-        F.floor(m / 2).cast("bigint").alias("k50a"),
-        F.ceil(m / 2).cast("bigint").alias("k50b"),
-        F.floor(m * 0.75 + 0.5).cast("bigint").alias("k75"),
-    )
-    targets = ranks.select(
-        "name", F.explode(F.array_distinct(F.array("k25", "k50a", "k50b", "k75"))).alias("k")
-    )
-    found = values_at_ranks(vc, targets)
-    pivot = found.groupBy("name").agg(F.map_from_entries(F.collect_list(F.struct("k", "value"))).alias("at"))
-    return ranks.join(pivot, "name").select(
-        "name",
-        F.col("n").alias("count"),
-        F.element_at("at", F.col("k25")).alias("q25"),
-        ((F.element_at("at", F.col("k50a")) + F.element_at("at", F.col("k50b"))) / 2).alias("median"),
-        F.element_at("at", F.col("k75")).alias("q75"),
-    )
+    spark = long_df.sparkSession
+    vc = value_counts(long_df).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = {r["name"]: r["n"] for r in vc.groupBy("name").agg(F.sum("cnt").alias("n")).collect()}
+        plan = {}
+        for name, n in counts.items():
+            m = n - 1
+            plan[name] = (math.floor(m * 0.25 + 0.5), math.floor(m / 2), math.ceil(m / 2), math.floor(m * 0.75 + 0.5))
+        found = values_at_ranks(vc, {k: sorted(set(v)) for k, v in plan.items()})
+    finally:
+        vc.unpersist()
+    rows = [
+        (name, int(counts[name]), found[(name, k25)], (found[(name, a)] + found[(name, b)]) / 2, found[(name, k75)])
+        for name, (k25, a, b, k75) in plan.items()
+    ]
+    return spark.createDataFrame(rows, "name string, count bigint, q25 double, median double, q75 double")
 
 
 def approx_quartiles(long_df: DataFrame, accuracy: int = 10000) -> DataFrame:
