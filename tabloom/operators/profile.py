@@ -104,6 +104,8 @@ class ProfileParts:
 
 ALL_PARTS = ProfileParts()
 CLASSIFY_ONLY = ProfileParts(strings=True, samples=False, quantiles=False)
+# Generation reads moments, bounds, value sets and samples, never the quartiles.
+FOR_GENERATION = ProfileParts(strings=True, samples=True, quantiles=False)
 
 
 _WIDE_SCHEMA = (

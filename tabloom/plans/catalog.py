@@ -27,6 +27,9 @@ class DatasetSpec:
     daily_rows: int
     parents: tuple[ParentLink, ...] = field(default_factory=tuple)
     batch_column: str = "batch_date"
+    # 'profile': columns drawn from the dataset's own profile; 'postal_region': postal
+    # codes drawn from the parent pool and placed in their region (geolocation).
+    generator: str = "profile"
 
     @property
     def dated(self) -> bool:
@@ -51,6 +54,7 @@ MARKETPLACE: dict[str, DatasetSpec] = {
         DatasetSpec(
             "geolocation", ("geolocation_zip_code_prefix",), None, 1, 5_000,
             (_link("customers", "geolocation_zip_code_prefix", "customer_zip_code_prefix", "random"),),
+            generator="postal_region",
         ),
         DatasetSpec(
             "shop_orders", ("order_id",), ORDER_TS, 1, 250_000,

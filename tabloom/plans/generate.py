@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.rand import uniform, uniform_index
 from tabloom.operators.keys import BROADCAST_POOL_ROWS, EmptyPoolError, index_pool, key_pool, pick_keys
-from tabloom.operators.profile import profile_rows, profile_table
+from tabloom.operators.profile import FOR_GENERATION, profile_rows, profile_table
 from tabloom.operators.synth import RowCoords, synth_columns, synth_table
 from tabloom.plans.catalog import BACKFILL_RATIOS, MARKETPLACE, ORDER_TABLES, ORDER_TS, DatasetSpec
 from tabloom.plans.ledger import append_ledger_rows, effective_runs, read_ledger, record_run, status_of
@@ -76,11 +76,16 @@ def parent_pools(
         hist = history[link.parent]
         gen = read_generated(spark, zone, link.parent) if zone is not None else None
         gen = gen if gen is not None else hist.limit(0)
-        chosen = key_pool(gen, hist, dep.parent_key)
         if dep.strategy == "recent" and dep.order_by:
-            side = gen if not gen.join(chosen, dep.parent_key, "left_semi").isEmpty() else hist
-            chosen = side.groupBy(dep.parent_key).agg(F.max(dep.order_by).alias(dep.order_by))
-        pools[dep.foreign_key] = chosen
+            key = F.col(dep.parent_key)
+            side = gen if not gen.where(key.isNotNull()).isEmpty() else hist
+            if side is hist and hist.where(key.isNotNull()).isEmpty():
+                raise EmptyPoolError(f"no {dep.parent_key} on either the generated or the history side")
+            pools[dep.foreign_key] = (
+                side.where(key.isNotNull()).groupBy(dep.parent_key).agg(F.max(dep.order_by).alias(dep.order_by))
+            )
+        else:
+            pools[dep.foreign_key] = key_pool(gen, hist, dep.parent_key)
     return pools
 
 
@@ -96,7 +101,13 @@ def generate_day(
     with_keys: bool = True,
 ) -> DataFrame:
     """``n`` rows of one dataset for one day (or one undated run), foreign keys filled."""
-    profile = profile_rows(profile_table(history[spec.name], spec.name))
+    if spec.generator == "postal_region":
+        from tabloom.plans.parents import geolocation_rows
+
+        link = spec.parents[0]
+        rows = geolocation_rows(spark, history[link.parent], history["postal_regions"], n, seed, link.dependency.parent_key)
+        return rows.select(*[f.name for f in history[spec.name].schema.fields])
+    profile = profile_rows(profile_table(history[spec.name], spec.name, FOR_GENERATION))
     rows = synth_table(spark, profile, n, seed, spec.name, day=day, run_tag=run_tag, keep_row_no=True,
                        overrides={spec.batch_column: F.lit(day)} if day is not None else None)
     if with_keys and spec.parents:
@@ -295,7 +306,7 @@ def synth_backfill(
     """
     end = start + dt.timedelta(days=days - 1)
     sizes = backfill_sizes(orders_per_day)
-    profiles = {t: profile_rows(profile_table(history[t], t)) for t in ORDER_TABLES}
+    profiles = {t: profile_rows(profile_table(history[t], t, FOR_GENERATION)) for t in ORDER_TABLES}
     ledger = read_ledger(spark, zone.ledger_path)
     todo = {}
     for t in ORDER_TABLES:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.operators import synth
-from tabloom.operators.profile import ProfileParts, max_calendar_date, profile_rows, profile_table
+from tabloom.operators.profile import FOR_GENERATION, max_calendar_date, profile_rows, profile_table
 from tabloom.operators.synth import RowCoords, row_frame
 from tabloom.plans.catalog import ORDER_TS
 from tabloom.plans.profiling import delivered_late
@@ -28,7 +28,8 @@ def _profile(spark: SparkSession, tables_dir: str, dataset: str, columns: Sequen
     df = table if table is not None else read_table(spark, tables_dir, dataset)
     if columns:
         df = df.select(*columns)
-    return {p["name"]: p for p in profile_rows(profile_table(df, dataset, type_overrides=dict(type_overrides or {})))}
+    prof = profile_table(df, dataset, FOR_GENERATION, type_overrides=dict(type_overrides or {}))
+    return {p["name"]: p for p in profile_rows(prof)}
 
 
 def next_purchase_day(spark: SparkSession, tables_dir: str) -> dt.date:
@@ -115,5 +116,5 @@ def synth_table(spark: SparkSession, tables_dir: str, n: int = 50_000, seed: int
     """50,000 look-alike orders for the day after the latest purchase."""
     day = next_purchase_day(spark, tables_dir)
     orders = read_table(spark, tables_dir, "shop_orders")
-    profile = profile_rows(profile_table(orders, "shop_orders", ProfileParts()))
+    profile = profile_rows(profile_table(orders, "shop_orders", FOR_GENERATION))
     return synth.synth_table(spark, profile, n, seed, "shop_orders", day=day)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tabloom.plans import checks, exploration, parents, profiling
+from tabloom.plans import checks, exploration, parents, profiling, quality
 from tests.compare import duck, rows_of_spark, rows_of_sql, same_bag
 
 CASES = [
@@ -29,6 +29,7 @@ CASES = [
     (checks.check_unique_composite, checks.CHECK_UNIQUE_COMPOSITE_SQL),
     (checks.orphan_order_lines, checks.ORPHAN_ORDER_LINES_SQL),
     (checks.late_arrivals, checks.LATE_ARRIVALS_SQL),
+    (quality.key_concentration, quality.KEY_CONCENTRATION_SQL),
 ]
 
 
