@@ -15,6 +15,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -316,24 +317,35 @@ def synth_backfill(
     if needed_orders >= 0:
         orders = _generated_orders(spark, profiles["shop_orders"], start, list(range(needed_orders + 1)),
                                    sizes["shop_orders"], history["customers"], seed)
-        for t in ORDER_TABLES:
-            if not todo[t]:
-                continue
-            if t == "shop_orders":
-                df = orders.where(F.col("day_idx").isin(todo[t]))
-            else:
-                df = _generated_children(spark, t, profiles[t], start, todo[t], sizes[t], sizes["shop_orders"],
-                                         orders, history, seed)
-            spec = MARKETPLACE[t]
-            write_daily_batch(df.drop("day_idx", "_rank"), zone.dataset_root(t), spec.batch_column)
-            written = [start + dt.timedelta(days=i) for i in todo[t]]
-            append_ledger_rows(
-                spark, zone.ledger_path,
-                [(t, "run", d, executed_at.date(), executed_at, sizes[t], zone.batch_path(t, d)) for d in written],
-            )
+        # Every child table joins the ranked orders; keep them instead of regenerating
+        # them per table (a lost block is regenerated identically, the values are hashes).
+        orders = orders.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _write_backfill_tables(spark, history, zone, start, todo, sizes, profiles, orders, executed_at, seed)
+        finally:
+            orders.unpersist()
     return backfill_counts(spark, zone, start, end)
 
 
+def _write_backfill_tables(spark, history, zone, start, todo, sizes, profiles, orders, executed_at, seed) -> None:
+    """One partitioned write per table, then that table's ledger rows."""
+    for t in ORDER_TABLES:
+        if not todo[t]:
+            continue
+        if t == "shop_orders":
+            df = orders.where(F.col("day_idx").isin(todo[t]))
+        else:
+            df = _generated_children(spark, t, profiles[t], start, todo[t], sizes[t], sizes["shop_orders"],
+                                     orders, history, seed)
+        spec = MARKETPLACE[t]
+        write_daily_batch(df.drop("day_idx", "_rank"), zone.dataset_root(t), spec.batch_column)
+        written = [start + dt.timedelta(days=i) for i in todo[t]]
+        append_ledger_rows(
+            spark, zone.ledger_path,
+            [(t, "run", d, executed_at.date(), executed_at, sizes[t], zone.batch_path(t, d)) for d in written],
+        )
+
+
 def backfill_counts(spark: SparkSession, zone: Zone, start: dt.date, end: dt.date) -> DataFrame:
     """(dataset, batch_date, rows) of the order tables' output within [start, end]."""
     parts = []
