@@ -47,19 +47,31 @@ def recency_bucket(ts: Column) -> Column:
     return F.coalesce(-wall_hours, F.lit(2**62)).cast("bigint")
 
 
-def dense_index(df: DataFrame, bucket: Column, order: list[Column], limit: int | None = None, index_col: str = "idx") -> DataFrame:
+def dense_index(
+    df: DataFrame,
+    bucket: Column,
+    order: list[Column],
+    limit: int | None = None,
+    index_col: str = "idx",
+    group: list[str] | None = None,
+) -> DataFrame:
     """Add a 0-based position in the total order ``order`` (``bucket`` must be a coarsening
-    of it).  With ``limit``, only rows at positions below it are kept, and buckets wholly
-    past the limit are never ranked."""
+    of it), counted separately within each ``group`` if given.  With ``limit``, only rows
+    at positions below it are kept, and buckets wholly past the limit are never ranked.
+
+    The bucket-count table (groups x buckets rows) is small by construction and is
+    broadcast back; each (group, bucket) is ranked in its own task."""
+    group = list(group or [])
+    keys = [*group, "_bucket"]
     b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    counts = b.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     if limit is not None:
         offsets = offsets.filter(F.col("_offset") < F.lit(limit))
-    within = Window.partitionBy("_bucket").orderBy(*order)
+    within = Window.partitionBy(*keys).orderBy(*order)
     out = (
-        b.join(F.broadcast(offsets), "_bucket")
+        b.join(F.broadcast(offsets), keys)
         .withColumn(index_col, (F.col("_offset") + F.row_number().over(within) - 1).cast("bigint"))
         .drop("_bucket", "_offset")
     )

@@ -162,7 +162,7 @@ def _string_stats(df: DataFrame, columns: Sequence[str], samples: bool) -> DataF
     vc = _long_strings(df, columns).groupBy("name", "value").agg(F.count(F.lit(1)).alias("cnt"))
     stats = vc.groupBy("name").agg(F.count(F.lit(1)).alias("n_unique"))
     if not samples:
-        return stats
+        return df.sparkSession.createDataFrame([(r["name"], r["n_unique"]) for r in stats.collect()], "name string, n_unique bigint")
     smallest = Window.partitionBy("name").orderBy("value")
     heads = (
         vc.withColumn("rn", F.row_number().over(smallest))
@@ -177,7 +177,12 @@ def _string_stats(df: DataFrame, columns: Sequence[str], samples: bool) -> DataF
         .groupBy("name")
         .agg(F.sort_array(F.collect_list("value")).alias("value_set"))
     )
-    return stats.join(heads, "name", "left").join(sets, "name", "left")
+    # Bounded: one row per column with at most 100 head values and 99 set values.
+    rows = stats.join(heads, "name", "left").join(sets, "name", "left").collect()
+    return df.sparkSession.createDataFrame(
+        [(r["name"], r["n_unique"], r["head"], r["value_set"]) for r in rows],
+        "name string, n_unique bigint, head array<string>, value_set array<string>",
+    )
 
 
 def _classify(kind: Column, total: Column, nulls: Column, n_unique: Column, name_is_id: Column) -> Column:

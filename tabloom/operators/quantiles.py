@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 256
+# Columns with at most this many distinct values are ranked in one task each.
+DIRECT_RANK_MAX = 200_000
 
 
 def long_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -94,25 +96,51 @@ def values_at_ranks(vc: DataFrame, targets: dict[str, list[int]], buckets: int =
     return found
 
 
+def _ranks_directly(vc: DataFrame, targets: dict[str, list[int]]) -> dict[tuple[str, int], float]:
+    """Rank every distinct value of each column in one task per column; only used when a
+    sketch has shown each column has few distinct values (``DIRECT_RANK_MAX``)."""
+    wanted = F.create_map(*[x for name, ranks in targets.items() for x in (F.lit(name), F.array(*[F.lit(k) for k in ranks]))])
+    within = Window.partitionBy("name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = vc.withColumn("hi", F.sum("cnt").over(within)).withColumn("lo", F.col("hi") - F.col("cnt"))
+    hits = F.filter(F.element_at(wanted, F.col("name")), lambda k: (k >= F.col("lo")) & (k < F.col("hi")))
+    found = {}
+    for r in ranked.select("name", "value", hits.alias("ks")).where(F.size("ks") > 0).collect():
+        for k in r["ks"]:
+            found[(r["name"], k)] = r["value"]
+    return found
+
+
 def exact_quartiles(long_df: DataFrame) -> DataFrame:
     """(name, count, q25, median, q75) over non-null values, repeats counted.
 
     Quartiles take the sorted value at 0-based position floor((n-1)q + 0.5); the median
     is the middle value or the mean of the two middle ones (1,2,3,4 gives 2, 2.5, 3).
-    The distinct value counts are persisted for the few passes and released after; only
-    bounded figures (a few per column) reach the driver.
+    A first pass counts values and sketches distinct counts.  When every column has at
+    most ``DIRECT_RANK_MAX`` distinct values, one ranking pass over the value counts
+    suffices (a task per column, bounded by that limit); otherwise the value counts are
+    persisted and ranked by buckets.  Only bounded figures reach the driver.
     """
     spark = long_df.sparkSession
-    vc = value_counts(long_df).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = {r["name"]: r["n"] for r in vc.groupBy("name").agg(F.sum("cnt").alias("n")).collect()}
-        plan = {}
-        for name, n in counts.items():
-            m = n - 1
-            plan[name] = (math.floor(m * 0.25 + 0.5), math.floor(m / 2), math.ceil(m / 2), math.floor(m * 0.75 + 0.5))
-        found = values_at_ranks(vc, {k: sorted(set(v)) for k, v in plan.items()})
-    finally:
-        vc.unpersist()
+    sizes = long_df.groupBy("name").agg(
+        F.count(F.lit(1)).alias("n"), F.approx_count_distinct("value", 0.05).alias("distinct")
+    ).collect()
+    counts = {r["name"]: r["n"] for r in sizes}
+    plan = {}
+    for name, n in counts.items():
+        m = n - 1
+        plan[name] = (math.floor(m * 0.25 + 0.5), math.floor(m / 2), math.ceil(m / 2), math.floor(m * 0.75 + 0.5))
+    targets = {k: sorted(set(v)) for k, v in plan.items()}
+    vc = value_counts(long_df)
+    if not plan:
+        found = {}
+    elif all(r["distinct"] <= DIRECT_RANK_MAX for r in sizes):
+        found = _ranks_directly(vc, targets)
+    else:
+        vc = vc.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            found = values_at_ranks(vc, targets)
+        finally:
+            vc.unpersist()
     rows = [
         (name, int(counts[name]), found[(name, k25)], (found[(name, a)] + found[(name, b)]) / 2, found[(name, k75)])
         for name, (k25, a, b, k75) in plan.items()

@@ -16,11 +16,19 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.rand import uniform, uniform_index
-from tabloom.operators.keys import BROADCAST_POOL_ROWS, EmptyPoolError, index_pool, key_pool, pick_keys
+from tabloom.operators.keys import (
+    BROADCAST_POOL_ROWS,
+    EmptyPoolError,
+    dense_index,
+    index_pool,
+    key_pool,
+    pick_keys,
+    recent_order,
+)
 from tabloom.operators.profile import FOR_GENERATION, profile_rows, profile_table
 from tabloom.operators.synth import RowCoords, synth_columns, synth_table
 from tabloom.plans.catalog import BACKFILL_RATIOS, MARKETPLACE, ORDER_TABLES, ORDER_TS, DatasetSpec
@@ -237,8 +245,9 @@ def _generated_orders(spark, profile, start, day_indexes, r, customers: DataFram
     orders = synth_columns(frame, profile, seed, spec.name, at,
                            overrides={"customer_id": F.col("_fk_customer_id"), spec.batch_column: F.col("day")},
                            keep=["day_idx"])
-    latest_first = Window.partitionBy("day_idx").orderBy(F.col(ORDER_TS).desc_nulls_last(), F.col("order_id"))
-    return orders.withColumn("_rank", F.row_number().over(latest_first) - 1)
+    # Rank each day's orders latest first; ranking runs per (day, hour), not per day.
+    bucket, order = recent_order(ORDER_TS, "order_id")
+    return dense_index(orders, bucket, order, index_col="_rank", group=["day_idx"])
 
 
 def _generated_children(spark, name, profile, start, day_indexes, per_day, r, orders_ranked, history, seed) -> DataFrame:

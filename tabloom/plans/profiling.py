@@ -17,6 +17,7 @@ from tabloom.operators.profile import (
 )
 from tabloom.operators.quantiles import approx_quartiles, long_numeric
 from tabloom.plans.catalog import DATASETS
+from tabloom.plans.concurrency import map_concurrently
 from tabloom.plans.exploration import ORDER_COLUMNS, wallclock_sql
 from tabloom.sources.parquet import read_table
 
@@ -79,12 +80,12 @@ def _union(frames) -> DataFrame:
 
 
 def _profiles(spark: SparkSession, tables_dir: str, datasets, parts: ProfileParts = ProfileParts()) -> DataFrame:
-    return _union(profile_table(read_table(spark, tables_dir, d), d, parts) for d in datasets)
+    return _union(map_concurrently(lambda d: profile_table(read_table(spark, tables_dir, d), d, parts), datasets))
 
 
 def classify_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Semantic type of every column of every source dataset."""
-    return _union(classify_table(read_table(spark, tables_dir, d), d) for d in DATASETS)
+    return _union(map_concurrently(lambda d: classify_table(read_table(spark, tables_dir, d), d), DATASETS))
 
 
 def profile_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,3 +90,14 @@ def test_exact_quartiles_match_numpy_with_a_hot_value(spark):
     assert r.q25 == s[int(np.floor((n - 1) * 0.25 + 0.5))]
     assert r.q75 == s[int(np.floor((n - 1) * 0.75 + 0.5))]
     assert abs(r.median - float(np.median(values))) < 1e-9
+
+
+def test_grouped_dense_index_restarts_per_group(spark):
+    base = dt.datetime(2025, 3, 1)
+    rows = [(g, f"k{i:03d}", base + dt.timedelta(minutes=37 * i)) for g in (0, 1) for i in range(80)]
+    df = spark.createDataFrame(rows, "g int, k string, ts timestamp_ntz")
+    bucket, order = keys.recent_order("ts", "k")
+    got = {(r.g, r.k): r.idx for r in keys.dense_index(df, bucket, order, group=["g"]).collect()}
+    for g in (0, 1):
+        ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2].timestamp(), r[1]))
+        assert [got[(g, r[1])] for r in ranked] == list(range(80))
