@@ -17,7 +17,7 @@ from tabloom.operators.profile import (
 )
 from tabloom.operators.quantiles import approx_quartiles, long_numeric
 from tabloom.plans.catalog import DATASETS
-from tabloom.plans.concurrency import map_concurrently
+from tabloom.concurrency import map_concurrently
 from tabloom.plans.exploration import ORDER_COLUMNS, wallclock_sql
 from tabloom.sources.parquet import read_table
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabloom.functions.dates import parse_wallclock_text
+from tabloom.concurrency import map_concurrently
 from tabloom.sources.files import exists, has_data, remove_own_output
 from tabloom.sources.parquet import MIB, list_files, write_parquet
 
@@ -129,16 +130,14 @@ def convert_csv_file(spark: SparkSession, csv_path: str, parquet_path: str) -> I
 def ingest_directory(spark: SparkSession, landing: str, target: str) -> DataFrame:
     """Convert every top-level CSV file of ``landing`` into ``target/STEM.parquet``.
 
-    Each file is its own job; a bad file yields a 'failed' row and the rest continue.
+    Each file is its own job, and several files convert at once; a bad file yields a
+    'failed' row and the rest continue.
     """
-    outcomes = [
-        convert_csv_file(
-            spark,
-            path,
-            f"{target.rstrip('/')}/{posixpath.splitext(posixpath.basename(path))[0]}.parquet",
-        )
-        for path in top_level_csv_files(spark, landing)
-    ]
+    def convert(path: str) -> IngestOutcome:
+        stem = posixpath.splitext(posixpath.basename(path))[0]
+        return convert_csv_file(spark, path, f"{target.rstrip('/')}/{stem}.parquet")
+
+    outcomes = map_concurrently(convert, top_level_csv_files(spark, landing))
     return spark.createDataFrame([(o.table, o.status, o.rows, o.columns) for o in outcomes], INGEST_SCHEMA)
 
 

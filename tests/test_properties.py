@@ -101,3 +101,32 @@ def test_grouped_dense_index_restarts_per_group(spark):
     for g in (0, 1):
         ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2].timestamp(), r[1]))
         assert [got[(g, r[1])] for r in ranked] == list(range(80))
+
+
+def test_sketch_distinct_counts_within_bounds(spark, mid_dir):
+    from tabloom.plans import exploration
+
+    items = read_table(spark, mid_dir, "order_items")
+    approx = {r.name: r.n_unique_approx for r in exploration.approx_distinct_counts(spark, mid_dir).collect()}
+    for c in items.columns:
+        exact = items.where(F.col(c).isNotNull()).select(c).distinct().count()
+        if exact < 100:
+            assert approx[c] == exact, c
+        else:
+            assert abs(approx[c] - exact) <= 0.15 * exact, c
+
+
+def test_sketch_quartiles_within_one_percent_of_rank(spark, mid_dir):
+    from tabloom.plans import profiling
+
+    for r in profiling.approx_quantile_profile(spark, mid_dir).collect():
+        values = sorted(
+            x[0] for x in read_table(spark, mid_dir, r.dataset).select(F.col(r.name).cast("double")).dropna().collect()
+        )
+        n = len(values)
+        assert r.count == n
+        for q, got in ((0.25, r.q25), (0.5, r.median), (0.75, r.q75)):
+            target = q * (n - 1)
+            first = next(i for i, v in enumerate(values) if v == got)
+            last = max(i for i, v in enumerate(values) if v == got)
+            assert first - 0.01 * n <= target <= last + 0.01 * n, (r.name, q)
