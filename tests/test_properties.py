@@ -124,7 +124,7 @@ def test_sketch_quartiles_within_one_percent_of_rank(spark, mid_dir):
             x[0] for x in read_table(spark, mid_dir, r.dataset).select(F.col(r.name).cast("double")).dropna().collect()
         )
         n = len(values)
-        assert r.count == n
+        assert r["count"] == n
         for q, got in ((0.25, r.q25), (0.5, r.median), (0.75, r.q75)):
             target = q * (n - 1)
             first = next(i for i, v in enumerate(values) if v == got)
