@@ -4,7 +4,8 @@ Sampling must give exactly ``n`` keys, the same keys for the same seed whatever
 partitioning, and must never rank a whole table in one task.  The building block is
 ``dense_index``: rows get a 0-based position in a total order by
 
-1. cutting the order into coarse, order-preserving buckets (hash prefixes, or hours),
+1. cutting the order into coarse, order-preserving buckets (hash prefixes, or hours,
+   with any hour heavier than a fixed bound cut further by second),
 2. counting rows per bucket (a tiny table, broadcast back as running offsets), and
 3. ranking only inside each bucket, every bucket in its own task.
 
@@ -41,10 +42,32 @@ def hash_bucket(priority: Column, bits: int = HASH_BUCKET_BITS) -> Column:
     return F.shiftright(priority, 64 - bits)
 
 
-def recency_bucket(ts: Column) -> Column:
-    """Order-preserving bucket for 'latest first': negative hour number, nulls last."""
-    wall_hours = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint") * 24 + F.hour(ts)
-    return F.coalesce(-wall_hours, F.lit(2**62)).cast("bigint")
+# An hour holding more keys than this is ranked by second instead of as one bucket.
+HEAVY_BUCKET_ROWS = 1_000_000
+_NULL_BUCKET = 2**62
+
+
+def _wall_hours(ts: Column) -> Column:
+    return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint") * 24 + F.hour(ts)
+
+
+def recency_bucket(ts: Column, heavy_hours: list[int] | None = None) -> Column:
+    """Order-preserving bucket for 'latest first', nulls last: one bucket per hour, or
+    per second inside the listed heavy hours (negative hour numbers)."""
+    hour = -_wall_hours(ts)
+    scaled = hour * 3600
+    if heavy_hours:
+        second_of_hour = F.minute(ts) * 60 + F.second(ts).cast("int")
+        scaled = F.when(hour.isin(heavy_hours), scaled + (3599 - second_of_hour)).otherwise(scaled)
+    return F.coalesce(scaled, F.lit(_NULL_BUCKET)).cast("bigint")
+
+
+def heavy_hours(df: DataFrame, ts: str, group: list[str] | None = None) -> list[int]:
+    """Hours (as bucket keys) holding more than ``HEAVY_BUCKET_ROWS`` rows; the per-hour
+    counts are bounded by the number of hours spanned."""
+    hour = (-_wall_hours(F.col(ts))).alias("_hour")
+    counts = df.groupBy(*(group or []), hour).agg(F.count(F.lit(1)).alias("_n"))
+    return sorted({r["_hour"] for r in counts.where(F.col("_n") > HEAVY_BUCKET_ROWS).collect() if r["_hour"] is not None})
 
 
 def dense_index(
@@ -95,8 +118,8 @@ def random_order(pool: DataFrame, key: str, seed: int) -> tuple[Column, list[Col
     return hash_bucket(pr), [pr, F.col(key)]
 
 
-def recent_order(ts: str, key: str) -> tuple[Column, list[Column]]:
-    return recency_bucket(F.col(ts)), [F.col(ts).desc_nulls_last(), F.col(key).asc()]
+def recent_order(ts: str, key: str, heavy: list[int] | None = None) -> tuple[Column, list[Column]]:
+    return recency_bucket(F.col(ts), heavy), [F.col(ts).desc_nulls_last(), F.col(key).asc()]
 
 
 def sample_random(pool: DataFrame, key: str, n: int, seed: int) -> DataFrame:
@@ -110,7 +133,7 @@ def sample_recent(pool: DataFrame, key: str, ts: str, n: int) -> DataFrame:
     """The ``n`` keys with the latest ``ts``, ties by key ascending; (key, ts, idx)."""
     if n <= 0:
         return pool.select(key, ts, F.lit(0).cast("bigint").alias("idx")).limit(0)
-    bucket, order = recent_order(ts, key)
+    bucket, order = recent_order(ts, key, heavy_hours(pool, ts))
     return dense_index(pool.select(key, ts), bucket, order, limit=n)
 
 

@@ -130,3 +130,15 @@ def test_sketch_quartiles_within_one_percent_of_rank(spark, mid_dir):
             first = next(i for i, v in enumerate(values) if v == got)
             last = max(i for i, v in enumerate(values) if v == got)
             assert first - 0.01 * n <= target <= last + 0.01 * n, (r.name, q)
+
+
+def test_recency_split_of_heavy_hours_keeps_the_order(spark, monkeypatch):
+    base = dt.datetime(2025, 5, 5, 10)
+    rows = [(f"k{i:04d}", base + dt.timedelta(seconds=(i * 7) % 3600)) for i in range(300)]
+    rows += [(f"z{i:03d}", base - dt.timedelta(hours=1 + i % 5)) for i in range(50)]
+    pool = spark.createDataFrame(rows, "k string, ts timestamp_ntz")
+    monkeypatch.setattr(keys, "HEAVY_BUCKET_ROWS", 100)
+    assert keys.heavy_hours(pool, "ts")
+    got = [r.k for r in keys.sample_recent(pool, "k", "ts", 320).orderBy("idx").collect()]
+    want = [k for k, _ in sorted(rows, key=lambda r: (-r[1].timestamp(), r[0]))[:320]]
+    assert got == want
