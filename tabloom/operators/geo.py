@@ -59,18 +59,25 @@ def enrich_region(
     salt = salt if salt is not None else F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
     one = _level(table, 1, "r1")
     two = _level(table, 2, "r2")
-    default = table.filter((F.col("prefix_digits") == 1) & (F.col("prefix") == DEFAULT_REGION)).select(
-        F.lit(1).alias("_rd_key"), F.struct("state", "cities").alias("_rd")
+    # The fallback region is one row: carried as a literal rather than joined.
+    fallback = table.filter((F.col("prefix_digits") == 1) & (F.col("prefix") == DEFAULT_REGION)).first()
+    default = (
+        F.struct(
+            F.lit(fallback["state"]).alias("state"),
+            F.array(*[F.struct(F.lit(c["city"]).alias("city"), F.lit(c["lat"]).alias("lat"), F.lit(c["lng"]).alias("lng"))
+                      for c in fallback["cities"]]).alias("cities"),
+        )
+        if fallback is not None
+        else F.lit(None)
     )
     out = (
         df.withColumn("_p", prefix.cast("bigint"))
         .withColumn("_salt", salt)
         .withColumn("_r1_key", F.floor(F.col("_p") / 10000).cast("bigint"))
         .withColumn("_r2_key", F.floor(F.col("_p") / 1000).cast("bigint"))
-        .withColumn("_rd_key", F.lit(1))
         .join(one, "_r1_key", "left")
         .join(two, "_r2_key", "left")
-        .join(F.broadcast(default), "_rd_key", "left")
+        .withColumn("_rd", default)
     )
     order = ["_r2", "_r1", "_rd"] if most_specific_first else ["_r1", "_r2", "_rd"]
     region = F.coalesce(*[F.col(c) for c in order])
@@ -86,5 +93,5 @@ def enrich_region(
         .withColumn("city", F.col("_city.city"))
         .withColumn("lat", F.round(F.col("_city.lat") + jitter_lat, COORD_DECIMALS))
         .withColumn("lng", F.round(F.col("_city.lng") + jitter_lng, COORD_DECIMALS))
-        .drop("_p", "_salt", "_r1_key", "_r2_key", "_rd_key", "_r1", "_r2", "_rd", "_region", "_city")
+        .drop("_p", "_salt", "_r1_key", "_r2_key", "_r1", "_r2", "_rd", "_region", "_city")
     )

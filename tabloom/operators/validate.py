@@ -58,27 +58,29 @@ def key_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
 
 
+def _key_sides(left: DataFrame, lk: str, right: DataFrame, rk: str) -> DataFrame:
+    """Distinct keys of both sides with their row counts, matched exactly and null-safely
+    by one full outer join of the two (already de-duplicated, so a hot key is one row)."""
+    lc = key_counts(left, [lk]).select(F.col(lk).alias("_lk"), F.col("_rows").alias("_lrows"))
+    rc = key_counts(right, [rk]).select(F.col(rk).alias("_rk"), F.col("_rows").alias("_rrows"))
+    return lc.join(rc, lc["_lk"].eqNullSafe(rc["_rk"]), "full_outer")
+
+
 def check_referential(child: DataFrame, fk: str, parent: DataFrame, pk: str, child_name: str, parent_name: str) -> DataFrame:
     """Rows and distinct keys on both sides and the distinct child keys with no parent
-    (exact, null-safe).  The anti join runs on distinct keys, so a hot key costs one row."""
-    ck = key_counts(child, [fk])
-    pk_df = key_counts(parent, [pk]).select(F.col(pk).alias("_pk"))
-    orphans = ck.join(pk_df, ck[fk].eqNullSafe(pk_df["_pk"]), "left_anti")
-    keys = {"child": child_name, "foreign_key": fk, "parent": parent_name}
-    folded = _fold(
-        [
-            ("child_rows", _metric(ck, keys, "child_rows", F.sum("_rows"))),
-            ("child_keys", _metric(ck, keys, "child_keys", F.count(F.lit(1)))),
-            ("parent_rows", _metric(key_counts(parent, [pk]), keys, "parent_rows", F.sum("_rows"))),
-            ("parent_keys", _metric(key_counts(parent, [pk]), keys, "parent_keys", F.count(F.lit(1)))),
-            ("orphan_keys", _metric(orphans, keys, "orphan_keys", F.count(F.lit(1)))),
-        ],
-        list(keys),
+    (exact, null-safe), all from one join and one aggregate."""
+    in_child, in_parent = F.col("_lrows").isNotNull(), F.col("_rrows").isNotNull()
+    return _key_sides(child, fk, parent, pk).agg(
+        F.coalesce(F.sum("_lrows"), F.lit(0)).cast("bigint").alias("child_rows"),
+        F.count_if(in_child).cast("bigint").alias("child_keys"),
+        F.coalesce(F.sum("_rrows"), F.lit(0)).cast("bigint").alias("parent_rows"),
+        F.count_if(in_parent).cast("bigint").alias("parent_keys"),
+        F.count_if(in_child & ~in_parent).cast("bigint").alias("orphan_keys"),
+    ).select(
+        F.lit(child_name).alias("child"), F.lit(fk).alias("foreign_key"), F.lit(parent_name).alias("parent"),
+        "child_rows", "child_keys", "parent_rows", "parent_keys", "orphan_keys",
+        (F.col("orphan_keys") == 0).alias("passed"),
     )
-    return folded.select(
-        "child", "foreign_key", "parent",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("child_rows", "child_keys", "parent_rows", "parent_keys", "orphan_keys")],
-    ).withColumn("passed", F.col("orphan_keys") == 0)
 
 
 def check_fanout(child: DataFrame, parent: DataFrame, child_name: str) -> DataFrame:
@@ -109,26 +111,17 @@ def coverage_rating(pct: Column) -> Column:
 
 def check_coverage(left: DataFrame, lk: str, right: DataFrame, rk: str) -> DataFrame:
     """Distinct values per side (null is a value), the values on both sides, and their
-    share of the right side's values."""
-    lv = left.select(F.col(lk).alias("k")).distinct()
-    rv = right.select(F.col(rk).alias("k")).distinct()
-    common = lv.intersect(rv)
-    keys = {"check": "coverage"}
-    folded = _fold(
-        [
-            ("left_keys", _metric(lv, keys, "left_keys", F.count(F.lit(1)))),
-            ("right_keys", _metric(rv, keys, "right_keys", F.count(F.lit(1)))),
-            ("common_keys", _metric(common, keys, "common_keys", F.count(F.lit(1)))),
-        ],
-        ["check"],
+    share of the right side's values, from one join and one aggregate."""
+    in_left, in_right = F.col("_lrows").isNotNull(), F.col("_rrows").isNotNull()
+    counts = _key_sides(left, lk, right, rk).agg(
+        F.count_if(in_left).cast("bigint").alias("left_keys"),
+        F.count_if(in_right).cast("bigint").alias("right_keys"),
+        F.count_if(in_left & in_right).cast("bigint").alias("common_keys"),
     )
     pct = F.when(F.col("right_keys") == 0, F.lit(0.0)).otherwise(F.col("common_keys") / F.col("right_keys") * 100.0)
-    return folded.select(
-        F.col("left_keys").cast("bigint"),
-        F.col("right_keys").cast("bigint"),
-        F.col("common_keys").cast("bigint"),
-        pct.alias("coverage_pct"),
-    ).withColumn("rating", coverage_rating(F.col("coverage_pct")))
+    return counts.select("left_keys", "right_keys", "common_keys", pct.alias("coverage_pct")).withColumn(
+        "rating", coverage_rating(F.col("coverage_pct"))
+    )
 
 
 def check_unique(df: DataFrame, keys: Sequence[str], dataset: str) -> DataFrame:
