@@ -6,7 +6,7 @@ partitioning, and must never rank a whole table in one task.  The building block
 
 1. cutting the order into coarse, order-preserving buckets (hash prefixes, or hours,
    with any hour heavier than a fixed bound cut further by second),
-2. counting rows per bucket (a tiny table, broadcast back as running offsets), and
+2. counting rows per bucket (a small table, joined back as running offsets), and
 3. ranking only inside each bucket, every bucket in its own task.
 
 A uniform random n-subset is then "the first n keys by a seeded hash", the most recent
@@ -82,8 +82,10 @@ def dense_index(
     of it), counted separately within each ``group`` if given.  With ``limit``, only rows
     at positions below it are kept, and buckets wholly past the limit are never ranked.
 
-    The bucket-count table (groups x buckets rows) is small by construction and is
-    broadcast back; each (group, bucket) is ranked in its own task."""
+    The bucket-count table (groups x buckets rows) is small, but it is joined back on the
+    bucket keys without a broadcast hint: the ranking window needs the rows partitioned by
+    those same keys, so the join shares that one shuffle whatever the table's size.  Each
+    (group, bucket) is ranked in its own task."""
     group = list(group or [])
     keys = [*group, "_bucket"]
     b = df.withColumn("_bucket", bucket)
@@ -94,7 +96,7 @@ def dense_index(
         offsets = offsets.filter(F.col("_offset") < F.lit(limit))
     within = Window.partitionBy(*keys).orderBy(*order)
     out = (
-        b.join(F.broadcast(offsets), keys)
+        b.join(offsets, keys)
         .withColumn(index_col, (F.col("_offset") + F.row_number().over(within) - 1).cast("bigint"))
         .drop("_bucket", "_offset")
     )

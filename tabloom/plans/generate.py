@@ -19,6 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabloom.concurrency import map_concurrently
 from tabloom.functions.rand import uniform, uniform_index
 from tabloom.operators.keys import (
     BROADCAST_POOL_ROWS,
@@ -32,7 +33,7 @@ from tabloom.operators.keys import (
 )
 from tabloom.operators.profile import FOR_GENERATION, profile_rows, profile_table
 from tabloom.operators.synth import RowCoords, synth_columns, synth_table
-from tabloom.plans.catalog import BACKFILL_RATIOS, MARKETPLACE, ORDER_TABLES, ORDER_TS, DatasetSpec
+from tabloom.plans.catalog import BACKFILL_RATIOS, MARKETPLACE, ORDER_TABLES, ORDER_TS, DatasetSpec, by_level
 from tabloom.plans.ledger import append_ledger_rows, effective_runs, read_ledger, record_run, status_of
 from tabloom.sources.parquet import write_daily_batch
 
@@ -175,30 +176,43 @@ def synth_related_tables(
     datasets: Sequence[str] = ORDER_TABLES,
 ) -> DataFrame:
     """One day of orders and their children, parents first, every foreign key drawn from
-    the generated parents of this run.  A failure is reported per dataset; a failed
-    parent does not stop unrelated tables."""
+    the generated parents of this run.
+
+    Datasets of one dependency level are independent, so they are generated and written
+    side by side; their ledger rows are appended one by one after their writes.  A
+    failure is reported per dataset and does not stop unrelated tables.
+    """
     rows = dict(rows or {})
-    out = []
-    run_day = None  # undated children land with the orders of this run
-    for name in datasets:
+    results: dict[str, tuple] = {}
+    run_day: list[dt.date] = []  # undated children land with the orders of this run
+    ledger = read_ledger(spark, zone.ledger_path)
+
+    def run(name: str):
         spec = MARKETPLACE[name]
         n = rows.get(name, spec.daily_rows)
         try:
-            ledger = read_ledger(spark, zone.ledger_path)
             st = status_of(spark, ledger, history.get(name), spec, today)
             if not st["can_generate_today"]:
-                out.append((name, "skipped", 0, st["next_date"], None))
-                continue
-            day = st["next_date"] if spec.dated else (run_day or today)
-            run_day = run_day or (day if name == "shop_orders" else None)
+                return (name, "skipped", 0, st["next_date"], None), None
+            day = st["next_date"] if spec.dated else (run_day[0] if run_day else today)
             df = generate_day(spark, spec, history, n, day, seed, zone, run_tag=executed_at.isoformat())
             path = write_batch(df, zone, spec, day)
-            record_run(spark, zone.ledger_path, name, day if spec.dated else None, executed_at, n, path)
-            out.append((name, "success", n, day, None))
+            return (name, "success", n, day, None), (name, day if spec.dated else None, n, path)
         except Exception as exc:
             log.exception("generation of %s failed", name)
-            out.append((name, "failed", 0, None, str(exc).splitlines()[0][:500]))
-    return spark.createDataFrame(out, RELATED_SCHEMA)
+            return (name, "failed", 0, None, str(exc).splitlines()[0][:500]), None
+
+    ordered = by_level(datasets)
+    for level in sorted({MARKETPLACE[n].level for n in ordered}):
+        names = [n for n in ordered if MARKETPLACE[n].level == level]
+        for (row, done) in map_concurrently(run, names):
+            results[row[0]] = row
+            if done is not None:
+                name, day, n, path = done
+                record_run(spark, zone.ledger_path, name, day, executed_at, n, path)
+                if name == "shop_orders" and row[3] is not None:
+                    run_day.append(row[3])
+    return spark.createDataFrame([results[n] for n in datasets], RELATED_SCHEMA)
 
 
 # ----------------------------------------------------------------------------- backfill
