@@ -1,4 +1,4 @@
-"""Each job with a reference SQL statement must return the same bag of rows as DuckDB."""
+"""Each job with a SQL statement of its result must return the same bag of rows in DuckDB."""
 
 import pytest
 
@@ -34,6 +34,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, mid_dir, job, sql):
+def test_matches_its_sql(spark, mid_dir, job, sql):
     ok, why = same_bag(rows_of_spark(job(spark, mid_dir)), rows_of_sql(duck(mid_dir), sql))
     assert ok, why
