@@ -331,7 +331,9 @@ def synth_backfill(
     """
     end = start + dt.timedelta(days=days - 1)
     sizes = backfill_sizes(orders_per_day)
-    profiles = {t: profile_rows(profile_table(history[t], t, FOR_GENERATION)) for t in ORDER_TABLES}
+    profiles = dict(zip(ORDER_TABLES, map_concurrently(
+        lambda t: profile_rows(profile_table(history[t], t, FOR_GENERATION)), ORDER_TABLES
+    )))
     ledger = read_ledger(spark, zone.ledger_path)
     todo = {}
     for t in ORDER_TABLES:
