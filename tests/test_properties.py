@@ -142,3 +142,28 @@ def test_recency_split_of_heavy_hours_keeps_the_order(spark, monkeypatch):
     got = [r.k for r in keys.sample_recent(pool, "k", "ts", 320).orderBy("idx").collect()]
     want = [k for k, _ in sorted(rows, key=lambda r: (-r[1].timestamp(), r[0]))[:320]]
     assert got == want
+
+
+def test_region_enrichment_matches_a_brute_force_lookup(spark, small_dir):
+    from tabloom.plans import parents
+
+    regions = read_table(spark, small_dir, "postal_regions").collect()
+    by_key = {}
+    for r in regions:
+        by_key.setdefault((r.prefix_digits, r.prefix), []).append(r)
+
+    def expected_region(p, specific_first):
+        order = [(2, p // 1000), (1, p // 10000)] if specific_first else [(1, p // 10000), (2, p // 1000)]
+        for key in order + [(1, 1)]:
+            if key in by_key:
+                return by_key[key]
+
+    for specific, job in ((False, parents.enrich_region), (True, parents.enrich_region_specific_first)):
+        rows = job(spark, small_dir).collect()
+        customers = read_table(spark, small_dir, "customers").count()
+        assert 0 < len(rows) <= customers
+        for r in rows:
+            cities = expected_region(r.zip_prefix, specific)
+            assert r.state == cities[0].state
+            match = [c for c in cities if c.city == r.city]
+            assert match and abs(r.lat - match[0].lat) <= 0.1 + 1e-9 and abs(r.lng - match[0].lng) <= 0.1 + 1e-9
