@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 256
-# Columns with at most this many distinct values are ranked in one task each.
+# Columns (or buckets) with at most this many distinct values are ranked in one task.
 DIRECT_RANK_MAX = 200_000
+# Bucketing levels before a bucket is ranked whatever its size.
+MAX_LEVELS = 4
 
 
 def long_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -44,14 +46,18 @@ def _bucket_of(bounds_by_name: dict[str, list[float]]) -> Column:
     return expr.otherwise(F.lit(0))
 
 
-def values_at_ranks(vc: DataFrame, targets: dict[str, list[int]], buckets: int = BUCKETS) -> dict[tuple[str, int], float]:
+def values_at_ranks(
+    vc: DataFrame, targets: dict[str, list[int]], buckets: int = BUCKETS, depth: int = 0
+) -> dict[tuple[str, int], float]:
     """Exact value at each wanted 0-based rank, by bucketed running totals.
 
     ``vc`` holds (name, value, cnt) distinct value counts, persisted by the caller;
-    ``targets`` maps a column name to its wanted ranks.  Three shallow jobs: approximate
-    bucket boundaries, per-bucket masses (both bounded by columns x buckets, collected),
-    then an exact ranking of only the few buckets that hold a wanted rank, each bucket in
-    its own task.  Returns {(name, rank): value}.
+    ``targets`` maps a column name to its wanted ranks.  Approximate boundaries cut each
+    column's distinct values into buckets of equal size; per-bucket masses (bounded by
+    columns x buckets) locate each wanted rank.  A located bucket holding at most
+    ``DIRECT_RANK_MAX`` distinct values is ranked exactly in its own task; a larger one is
+    cut again the same way, so no task ranks more than that many values.  Returns
+    {(name, rank): value}.
     """
     probs = [i / buckets for i in range(1, buckets)]
     bounds = {
@@ -59,22 +65,35 @@ def values_at_ranks(vc: DataFrame, targets: dict[str, list[int]], buckets: int =
         for r in vc.groupBy("name").agg(F.percentile_approx("value", probs, 20 * buckets).alias("bounds")).collect()
     }
     bucketed = vc.withColumn("bucket", _bucket_of(bounds))
-    mass = {(r["name"], r["bucket"]): r["mass"] for r in bucketed.groupBy("name", "bucket").agg(F.sum("cnt").alias("mass")).collect()}
+    stats = {
+        (r["name"], r["bucket"]): (r["mass"], r["values"])
+        for r in bucketed.groupBy("name", "bucket").agg(F.sum("cnt").alias("mass"), F.count(F.lit(1)).alias("values")).collect()
+    }
     starts: dict[tuple[str, int], int] = {}
     wanted: dict[tuple[str, int], list[int]] = {}
     for name, ranks in targets.items():
         running = 0
-        for b in sorted(k[1] for k in mass if k[0] == name):
-            m = mass[(name, b)]
+        for b in sorted(k[1] for k in stats if k[0] == name):
+            m = stats[(name, b)][0]
             starts[(name, b)] = running
             hits = [k for k in ranks if running <= k < running + m]
             if hits:
                 wanted[(name, b)] = hits
             running += m
-    if not wanted:
-        return {}
+    found: dict[tuple[str, int], float] = {}
+    direct = {}
+    for (name, b), hits in wanted.items():
+        base = starts[(name, b)]
+        if stats[(name, b)][1] > DIRECT_RANK_MAX and depth < MAX_LEVELS:
+            part = bucketed.where((F.col("name") == name) & (F.col("bucket") == b)).drop("bucket")
+            inner = values_at_ranks(part, {name: [k - base for k in hits]}, buckets, depth + 1)
+            found.update({(name, k): inner[(name, k - base)] for k in hits})
+        else:
+            direct[(name, b)] = hits
+    if not direct:
+        return found
     keys = F.struct(F.col("name"), F.col("bucket"))
-    chosen = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(b).alias("bucket")) for n, b in wanted])
+    chosen = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(b).alias("bucket")) for n, b in direct])
     within = Window.partitionBy("name", "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     ranked = (
         bucketed.where(F.array_contains(chosen, keys))
@@ -82,15 +101,14 @@ def values_at_ranks(vc: DataFrame, targets: dict[str, list[int]], buckets: int =
         .withColumn("lo", F.col("hi") - F.col("cnt"))
     )
     conds = None
-    for (name, b), hits in wanted.items():
+    for (name, b), hits in direct.items():
         base = starts[(name, b)]
         for k in hits:
             c = (F.col("name") == name) & (F.col("bucket") == b) & (F.col("lo") <= k - base) & (F.col("hi") > k - base)
             conds = c if conds is None else conds | c
-    found = {}
     for r in ranked.where(conds).select("name", "bucket", "value", "lo", "hi").collect():
         base = starts[(r["name"], r["bucket"])]
-        for k in wanted[(r["name"], r["bucket"])]:
+        for k in direct[(r["name"], r["bucket"])]:
             if r["lo"] <= k - base < r["hi"]:
                 found[(r["name"], k)] = r["value"]
     return found

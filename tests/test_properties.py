@@ -167,3 +167,18 @@ def test_region_enrichment_matches_a_brute_force_lookup(spark, small_dir):
             assert r.state == cities[0].state
             match = [c for c in cities if c.city == r.city]
             assert match and abs(r.lat - match[0].lat) <= 0.1 + 1e-9 and abs(r.lng - match[0].lng) <= 0.1 + 1e-9
+
+
+def test_bucketed_quartiles_recurse_into_large_buckets(spark, monkeypatch):
+    from tabloom.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "DIRECT_RANK_MAX", 50)
+    rnd = random.Random(8)
+    values = [round(rnd.expovariate(0.1), 3) for _ in range(20000)] + [3.0] * 7000
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    r = describe_numeric(df).first()
+    s = sorted(values)
+    n = len(s)
+    assert r.q25 == s[int(np.floor((n - 1) * 0.25 + 0.5))]
+    assert r.q75 == s[int(np.floor((n - 1) * 0.75 + 0.5))]
+    assert abs(r.median - float(np.median(values))) < 1e-9
