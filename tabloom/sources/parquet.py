@@ -118,6 +118,19 @@ def _plain_path(col):
     return F.regexp_replace(col, "^file:/+", "/")
 
 
+def zone_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """Every table of an output zone: each sub-folder (or ``NAME.parquet`` entry) of
+    ``root``, by name; hidden and underscore entries are skipped, as Spark skips them."""
+    from tabloom.sources.files import list_names
+
+    out = {}
+    for name in list_names(spark, root):
+        if name.startswith((".", "_")):
+            continue
+        out[name[: -len(".parquet")] if name.endswith(".parquet") else name] = f"{root.rstrip('/')}/{name}"
+    return out
+
+
 def file_inventory(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """Rows, columns and MiB per Parquet data file of the given tables, plus a total row.
 

@@ -111,3 +111,13 @@ def test_stream_ingest_survives_a_restart(spark, scratch, small_dir):
     streaming.start_ingest(spark, landing, table, ckpt).awaitTermination()
     got = spark.read.schema(streaming.ORDERS_SCHEMA).parquet(table)
     assert sorted(got.collect()) == sorted(orders.collect())
+
+
+def test_zone_tables_finds_every_table(spark, scratch):
+    for name in ("a", "b"):
+        spark.createDataFrame([(1,)], "x int").write.parquet(f"{scratch}/zone/{name}")
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{scratch}/zone/c.parquet")
+    found = pq.zone_tables(spark, f"{scratch}/zone")
+    assert sorted(found) == ["a", "b", "c"]
+    total = [r for r in pq.file_inventory(spark, found).collect() if r.file_path is None][0]
+    assert total.rows == 3
