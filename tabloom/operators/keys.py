@@ -5,7 +5,8 @@ partitioning, and must never rank a whole table in one task.  The building block
 ``dense_index``: rows get a 0-based position in a total order by
 
 1. cutting the order into coarse, order-preserving buckets (hash prefixes, or hours,
-   with any hour heavier than a fixed bound cut further by second),
+   with any hour heavier than a fixed bound cut by second, and any such second by exact
+   timestamp and key prefix),
 2. counting rows per bucket (a small table, joined back as running offsets), and
 3. ranking only inside each bucket, every bucket in its own task.
 
@@ -42,8 +43,10 @@ def hash_bucket(priority: Column, bits: int = HASH_BUCKET_BITS) -> Column:
     return F.shiftright(priority, 64 - bits)
 
 
-# An hour holding more keys than this is ranked by second instead of as one bucket.
+# An hour (or second) holding more keys than this is split further for ranking.
 HEAVY_BUCKET_ROWS = 1_000_000
+# Characters of the key that split one exact timestamp shared by very many keys.
+KEY_PREFIX_CHARS = 3
 _NULL_BUCKET = 2**62
 
 
@@ -51,9 +54,7 @@ def _wall_hours(ts: Column) -> Column:
     return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint") * 24 + F.hour(ts)
 
 
-def recency_bucket(ts: Column, heavy_hours: list[int] | None = None) -> Column:
-    """Order-preserving bucket for 'latest first', nulls last: one bucket per hour, or
-    per second inside the listed heavy hours (negative hour numbers)."""
+def _second_bucket(ts: Column, heavy_hours: list[int] | None) -> Column:
     hour = -_wall_hours(ts)
     scaled = hour * 3600
     if heavy_hours:
@@ -62,6 +63,24 @@ def recency_bucket(ts: Column, heavy_hours: list[int] | None = None) -> Column:
     return F.coalesce(scaled, F.lit(_NULL_BUCKET)).cast("bigint")
 
 
+def recency_bucket(
+    ts: Column, heavy_hours: list[int] | None = None, heavy_seconds: list[int] | None = None, key: Column | None = None
+) -> Column:
+    """Order-preserving bucket for 'latest first, then key', nulls last.
+
+    One bucket per hour; inside heavy hours one per second; inside heavy seconds one per
+    exact timestamp and key prefix, which splits even a single timestamp shared by a
+    third of all keys."""
+    second = _second_bucket(ts, heavy_hours)
+    micros = F.lit(0).cast("bigint")
+    prefix = F.lit("")
+    if heavy_seconds and key is not None:
+        hot = second.isin(heavy_seconds)
+        micros = F.when(hot, -F.unix_micros(ts.cast("timestamp"))).otherwise(micros)
+        prefix = F.when(hot, F.substring(key, 1, KEY_PREFIX_CHARS)).otherwise(prefix)
+    return F.struct(second.alias("s"), micros.alias("u"), prefix.alias("k"))
+
+
 def heavy_hours(df: DataFrame, ts: str, group: list[str] | None = None) -> list[int]:
     """Hours (as bucket keys) holding more than ``HEAVY_BUCKET_ROWS`` rows; the per-hour
     counts are bounded by the number of hours spanned."""
@@ -70,6 +89,19 @@ def heavy_hours(df: DataFrame, ts: str, group: list[str] | None = None) -> list[
     return sorted({r["_hour"] for r in counts.where(F.col("_n") > HEAVY_BUCKET_ROWS).collect() if r["_hour"] is not None})
 
 
+def heavy_seconds(df: DataFrame, ts: str, hours: list[int], group: list[str] | None = None) -> list[int]:
+    """Second buckets inside the given heavy hours that still hold too many rows."""
+    if not hours:
+        return []
+    second = _second_bucket(F.col(ts), hours).alias("_second")
+    counts = (
+        df.where((-_wall_hours(F.col(ts))).isin(hours))
+        .groupBy(*(group or []), second)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return sorted({r["_second"] for r in counts.where(F.col("_n") > HEAVY_BUCKET_ROWS).collect()})
+
+
 def dense_index(
     df: DataFrame,
     bucket: Column,
@@ -120,8 +152,17 @@ def random_order(pool: DataFrame, key: str, seed: int) -> tuple[Column, list[Col
     return hash_bucket(pr), [pr, F.col(key)]
 
 
-def recent_order(ts: str, key: str, heavy: list[int] | None = None) -> tuple[Column, list[Column]]:
-    return recency_bucket(F.col(ts), heavy), [F.col(ts).desc_nulls_last(), F.col(key).asc()]
+def recent_order(
+    ts: str, key: str, heavy: list[int] | None = None, hot_seconds: list[int] | None = None
+) -> tuple[Column, list[Column]]:
+    bucket = recency_bucket(F.col(ts), heavy, hot_seconds, F.col(key))
+    return bucket, [F.col(ts).desc_nulls_last(), F.col(key).asc()]
+
+
+def recency_split(df: DataFrame, ts: str, group: list[str] | None = None) -> tuple[list[int], list[int]]:
+    """Heavy hours and, inside them, heavy seconds of a pool (usually both empty)."""
+    hours = heavy_hours(df, ts, group)
+    return hours, heavy_seconds(df, ts, hours, group)
 
 
 def sample_random(pool: DataFrame, key: str, n: int, seed: int) -> DataFrame:
@@ -135,7 +176,7 @@ def sample_recent(pool: DataFrame, key: str, ts: str, n: int) -> DataFrame:
     """The ``n`` keys with the latest ``ts``, ties by key ascending; (key, ts, idx)."""
     if n <= 0:
         return pool.select(key, ts, F.lit(0).cast("bigint").alias("idx")).limit(0)
-    bucket, order = recent_order(ts, key, heavy_hours(pool, ts))
+    bucket, order = recent_order(ts, key, *recency_split(pool, ts))
     return dense_index(pool.select(key, ts), bucket, order, limit=n)
 
 

@@ -25,11 +25,11 @@ from tabloom.operators.keys import (
     BROADCAST_POOL_ROWS,
     EmptyPoolError,
     dense_index,
-    heavy_hours,
     index_pool,
     key_pool,
     pick_keys,
     recent_order,
+    recency_split,
 )
 from tabloom.operators.profile import FOR_GENERATION, profile_rows, profile_table
 from tabloom.operators.synth import RowCoords, synth_columns, synth_table
@@ -261,7 +261,7 @@ def _generated_orders(spark, profile, start, day_indexes, r, customers: DataFram
                            overrides={"customer_id": F.col("_fk_customer_id"), spec.batch_column: F.col("day")},
                            keep=["day_idx"])
     # Rank each day's orders latest first; ranking runs per (day, hour), not per day.
-    bucket, order = recent_order(ORDER_TS, "order_id", heavy_hours(orders, ORDER_TS, ["day_idx"]))
+    bucket, order = recent_order(ORDER_TS, "order_id", *recency_split(orders, ORDER_TS, ["day_idx"]))
     return dense_index(orders, bucket, order, index_col="_rank", group=["day_idx"])
 
 

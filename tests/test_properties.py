@@ -182,3 +182,17 @@ def test_bucketed_quartiles_recurse_into_large_buckets(spark, monkeypatch):
     assert r.q25 == s[int(np.floor((n - 1) * 0.25 + 0.5))]
     assert r.q75 == s[int(np.floor((n - 1) * 0.75 + 0.5))]
     assert abs(r.median - float(np.median(values))) < 1e-9
+
+
+def test_recency_split_of_one_shared_timestamp_keeps_the_order(spark, monkeypatch):
+    stamp = dt.datetime(2025, 5, 5, 0, 0, 0)
+    rows = [(f"{i:04x}", stamp) for i in range(400)]
+    rows += [(f"late{i}", stamp + dt.timedelta(seconds=1 + i)) for i in range(20)]
+    rows += [(f"early{i}", stamp - dt.timedelta(minutes=1 + i)) for i in range(20)]
+    pool = spark.createDataFrame(rows, "k string, ts timestamp_ntz")
+    monkeypatch.setattr(keys, "HEAVY_BUCKET_ROWS", 100)
+    hours, seconds = keys.recency_split(pool, "ts")
+    assert hours and seconds
+    got = [r.k for r in keys.sample_recent(pool, "k", "ts", 430).orderBy("idx").collect()]
+    want = [k for k, _ in sorted(rows, key=lambda r: (-r[1].timestamp(), r[0]))[:430]]
+    assert got == want
