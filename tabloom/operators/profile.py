@@ -1,7 +1,8 @@
 """Column profiles: the statistics that drive look-alike generation.
 
 A profile has one row per column (schema in ``PROFILE_SCHEMA``).  It is built from
-three kinds of distributed work, all lazy and all shared where possible:
+three kinds of distributed work, each a few short jobs whose results are bounded by the
+number of columns and are collected as soon as they are ready:
 
 * one wide aggregate over the table for fixed-size statistics (counts, nulls, min, max,
   mean, std, mean length, true counts);
@@ -26,7 +27,6 @@ from tabloom.functions.dates import is_datetime_type, wallclock
 from tabloom.operators.quantiles import exact_quartiles, long_numeric
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
-INTEGER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 # Classification thresholds for string columns.
 ID_DISTINCT_RATIO = 0.95
@@ -206,7 +206,7 @@ def _classify(kind: Column, total: Column, nulls: Column, n_unique: Column, name
 def profile_table(
     df: DataFrame, dataset: str, parts: ProfileParts = ALL_PARTS, type_overrides: dict[str, str] | None = None
 ) -> DataFrame:
-    """Profile every column of ``df`` into ``PROFILE_SCHEMA`` rows, as one lazy plan.
+    """Profile every column of ``df`` into ``PROFILE_SCHEMA`` rows.
 
     ``type_overrides`` forces the semantic type of named string columns (say, treating a
     near-unique comment column as free text rather than as an id)."""

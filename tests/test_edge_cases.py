@@ -153,3 +153,11 @@ def test_coverage_boundaries(spark, common, rating):
 def test_duplicates_count_nulls_as_one_key(spark):
     df = spark.createDataFrame([("a",), ("a",), (None,), (None,)], "k string")
     assert validate.check_unique(df, ["k"], "t").first().duplicates == 2
+
+
+def test_profile_has_the_documented_schema(spark):
+    from tabloom.operators.profile import PROFILE_SCHEMA
+
+    df = spark.createDataFrame([(1, "a", True, dt.datetime(2025, 1, 1))], "n int, s string, b boolean, t timestamp_ntz")
+    prof = profile_table(df, "t")
+    assert [(f.name, f.dataType) for f in prof.schema.fields] == [(f.name, f.dataType) for f in PROFILE_SCHEMA.fields]
