@@ -34,6 +34,35 @@ KEY_CONCENTRATION_SQL = " UNION ALL ".join(
 )
 
 
+def _postal_sql(c: str) -> str:
+    return (
+        f"CASE WHEN {c} IS NULL THEN 'null' WHEN {c} BETWEEN 1000 AND 9999 THEN 'lost_leading_zero' "
+        f"WHEN {c} BETWEEN 10000 AND 99999 THEN 'five_digit' WHEN {c} BETWEEN 10000000 AND 99999999 THEN 'eight_digit' "
+        "ELSE 'impossible' END"
+    )
+
+
+def _state_sql(c: str) -> str:
+    return (
+        f"CASE WHEN {c} IS NULL THEN 'null' WHEN regexp_matches({c}, '^[A-Z]{{2}}$') THEN 'valid' "
+        f"WHEN trim({c}) <> {c} THEN 'padded' WHEN upper({c}) <> {c} THEN 'lower_case' ELSE 'other' END"
+    )
+
+
+def _city_sql(c: str) -> str:
+    return (
+        f"CASE WHEN {c} IS NULL THEN 'null' WHEN trim({c}) <> {c} THEN 'padded' "
+        f"WHEN upper({c}) = {c} THEN 'upper_case' ELSE 'plain' END"
+    )
+
+
+DIRTY_VALUE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS dataset, '{col}' AS column, {kind} AS kind, count(*) AS rows FROM {t} GROUP BY 1, 2, 3"
+    for t, (z, st, ci) in PLACES.items()
+    for col, kind in ((z, _postal_sql(z)), (st, _state_sql(st)), (ci, _city_sql(ci)))
+)
+
+
 def key_concentration(spark: SparkSession, tables_dir: str, top: int = TOP_KEYS) -> DataFrame:
     """The ``top`` heaviest values of each foreign key with their rows and share of rows.
 

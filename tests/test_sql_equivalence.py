@@ -30,6 +30,7 @@ CASES = [
     (checks.orphan_order_lines, checks.ORPHAN_ORDER_LINES_SQL),
     (checks.late_arrivals, checks.LATE_ARRIVALS_SQL),
     (quality.key_concentration, quality.KEY_CONCENTRATION_SQL),
+    (quality.dirty_value_report, quality.DIRTY_VALUE_REPORT_SQL),
 ]
 
 
