@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.operators import validate as v
+from tabloom.plans.exploration import wallclock_sql
 from tabloom.plans.catalog import DATASETS, ORDER_TS, specs_for_names
 from tabloom.plans.ledger import dataset_status as status_table
 from tabloom.plans.ledger import history_max_dates, next_batch_dates, read_ledger
@@ -113,6 +114,40 @@ GROUP BY ALL
 """
 
 
+_LEDGER_SQL = """
+WITH datasets(dataset, dated) AS (VALUES {datasets}),
+resets AS (SELECT dataset, max(executed_at) AS reset_at FROM generation_runs WHERE event = 'reset' GROUP BY dataset),
+runs AS (
+  SELECT DISTINCT g.* FROM generation_runs g LEFT JOIN resets r ON g.dataset = r.dataset
+  WHERE g.event = 'run' AND (r.reset_at IS NULL OR g.executed_at > r.reset_at)),
+last AS (
+  SELECT dataset, max(synthetic_date) AS last_synthetic_date, max(execution_date) AS last_execution_date,
+         count(*) AS run_count
+  FROM runs GROUP BY dataset),
+hist AS (
+  SELECT 'shop_orders' AS dataset, max(CAST(order_purchase_timestamp AS DATE)) AS history_max_date FROM shop_orders
+  UNION ALL
+  SELECT 'order_items', max(CAST({shipping} AS DATE)) FROM order_items),
+status AS (
+  SELECT d.dataset, d.dated, l.last_synthetic_date, l.last_execution_date, coalesce(l.run_count, 0) AS run_count,
+         h.history_max_date,
+         CASE WHEN d.dated THEN coalesce(l.last_synthetic_date, h.history_max_date) + 1 END AS next_date
+  FROM datasets d LEFT JOIN last l ON d.dataset = l.dataset LEFT JOIN hist h ON d.dataset = h.dataset)
+""".format(
+    datasets=", ".join(f"('{s.name}', {'true' if s.dated else 'false'})" for s in specs_for_names(DATASETS)),
+    shipping=wallclock_sql("shipping_limit_date"),
+)
+
+NEXT_BATCH_DATE_SQL = _LEDGER_SQL + "SELECT dataset, last_synthetic_date, history_max_date, next_date FROM status"
+
+DATASET_STATUS_SQL = _LEDGER_SQL + f"""
+SELECT dataset, CASE WHEN run_count = 0 THEN 'never_generated' ELSE 'active' END AS status,
+       last_synthetic_date, last_execution_date, run_count, next_date,
+       (run_count = 0 OR last_execution_date < DATE '{STATUS_DAY.isoformat()}') AS can_generate_today
+FROM status
+"""
+
+
 def _union(frames) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
