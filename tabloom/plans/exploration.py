@@ -75,6 +75,20 @@ SELECT name, count(x) AS count, count(*) - count(x) AS null_count, avg(x) AS mea
 FROM v GROUP BY name
 """
 
+# Spark's simple type names for the SQL engine's type names of the tables' columns.
+SPARK_TYPE_NAMES = {
+    "VARCHAR": "string", "INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double",
+    "DATE": "date", "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean",
+}
+
+TABLE_SHAPE_SQL = """
+SELECT CAST(ordinal_position AS INTEGER) AS ordinal, column_name AS name,
+       CASE data_type {cases} ELSE lower(data_type) END AS type,
+       (SELECT count(*) FROM order_items) AS row_count,
+       CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = 'order_items') AS INTEGER) AS column_count
+FROM information_schema.columns WHERE table_name = 'order_items'
+""".format(cases=" ".join(f"WHEN '{k}' THEN '{v}'" for k, v in SPARK_TYPE_NAMES.items()))
+
 NULL_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS name, count(*) AS total_count, count(*) - count({c}) AS null_count, "
     f"CASE WHEN count(*) = 0 THEN 1.0 ELSE (count(*) - count({c})) / count(*) END AS null_rate FROM shop_orders"

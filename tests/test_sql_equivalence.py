@@ -11,6 +11,7 @@ CASES = [
     (exploration.distinct_purchase_dates, exploration.DISTINCT_PURCHASE_DATES_SQL),
     (exploration.distinct_shipping_dates, exploration.DISTINCT_SHIPPING_DATES_SQL),
     (exploration.normalize_postal, exploration.NORMALIZE_POSTAL_SQL),
+    (exploration.table_shape, exploration.TABLE_SHAPE_SQL),
     (exploration.describe_order_items, exploration.DESCRIBE_ORDER_ITEMS_SQL),
     (exploration.null_profile, exploration.NULL_PROFILE_SQL),
     (exploration.distinct_counts, exploration.DISTINCT_COUNTS_SQL),
