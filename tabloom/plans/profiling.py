@@ -18,7 +18,7 @@ from tabloom.operators.profile import (
 from tabloom.operators.quantiles import approx_quartiles, long_numeric
 from tabloom.plans.catalog import DATASETS
 from tabloom.concurrency import map_concurrently
-from tabloom.plans.exploration import ORDER_COLUMNS, wallclock_sql
+from tabloom.plans.exploration import ORDER_COLUMNS, SPARK_TYPE_NAMES, wallclock_sql
 from tabloom.sources.parquet import read_table
 
 NUMERIC_SOURCES = {
@@ -75,6 +75,65 @@ SELECT 'order_reviews', 'review_creation_date', max(CAST({reviews} AS DATE)) FRO
 """.format(items=wallclock_sql("shipping_limit_date"), reviews=wallclock_sql("review_creation_date"))
 
 
+_NUMERIC_SQL_TYPES = "('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'FLOAT', 'DOUBLE')"
+
+
+def _column_profile_sql(table: str) -> str:
+    """Per column of ``table``: ordinal, Spark type name, semantic type, and the string
+    statistics (distinct values sorted in byte order, mean lengths), in SQL."""
+    type_names = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in SPARK_TYPE_NAMES.items())
+    return f"""
+SELECT '{table}' AS dataset, c.column_name AS name, CAST(c.ordinal_position AS INTEGER) AS ordinal,
+       CASE c.data_type {type_names} ELSE lower(c.data_type) END AS dtype,
+       CASE WHEN t.total = 0 OR coalesce(s.non_null, 0) = 0 THEN 'unknown'
+            WHEN c.data_type IN {_NUMERIC_SQL_TYPES} THEN 'numeric'
+            WHEN c.data_type IN ('DATE', 'TIMESTAMP') THEN 'datetime'
+            WHEN c.data_type = 'BOOLEAN' THEN 'boolean'
+            WHEN c.data_type = 'VARCHAR' THEN
+              CASE WHEN contains(lower(c.column_name), '_id') OR ends_with(lower(c.column_name), 'id') THEN 'id'
+                   WHEN s.n_unique / s.non_null > 0.95 THEN 'id'
+                   WHEN s.n_unique < 100 THEN 'categorical'
+                   ELSE 'text' END
+            ELSE 'unknown' END AS type,
+       s.n_unique, s.sorted_values, s.avg_length
+FROM information_schema.columns c
+CROSS JOIN (SELECT count(*) AS total FROM {table}) t
+LEFT JOIN (
+  SELECT name, count(value) AS non_null, count(DISTINCT value) AS n_unique,
+         list_sort(list(DISTINCT value)) AS sorted_values, avg(length(value)) AS avg_length
+  FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM {table}) ON COLUMNS(*) INTO NAME name VALUE value)
+  GROUP BY name) s ON c.column_name = s.name
+WHERE c.table_name = '{table}'
+"""
+
+
+def _profiles_sql(tables, select: str, where: str) -> str:
+    return " UNION ALL ".join(f"SELECT {select} FROM ({_column_profile_sql(t)}) WHERE {where}" for t in tables)
+
+
+CLASSIFY_COLUMNS_SQL = _profiles_sql(DATASETS, "dataset, name, ordinal, dtype, type", "TRUE")
+
+PROFILE_ID_SQL = _profiles_sql(
+    ["customers", "shop_orders", "order_items", "order_reviews"],
+    "dataset, name, n_unique, "
+    "CASE length(sorted_values[1]) WHEN 32 THEN 'hash32' WHEN 36 THEN 'uuid' WHEN 64 THEN 'hash64' ELSE 'custom' END AS id_pattern, "
+    "sorted_values[1:10] AS sample_ids, list_avg(list_transform(sorted_values[1:100], lambda x: length(x))) AS avg_length",
+    "type = 'id'",
+)
+
+PROFILE_CATEGORICAL_SQL = _profiles_sql(
+    ["customers", "products", "shop_orders", "order_payments", "order_reviews"],
+    "dataset, name, n_unique, sorted_values AS unique_values",
+    "type = 'categorical'",
+)
+
+PROFILE_TEXT_SQL = _profiles_sql(
+    ["customers", "geolocation", "order_reviews"],
+    "dataset, name, n_unique, sorted_values[1:50] AS sample_values, avg_length",
+    "type = 'text'",
+)
+
+
 def _union(frames) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 

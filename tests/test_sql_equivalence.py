@@ -16,6 +16,10 @@ CASES = [
     (exploration.null_profile, exploration.NULL_PROFILE_SQL),
     (exploration.distinct_counts, exploration.DISTINCT_COUNTS_SQL),
     (profiling.profile_numeric, profiling.PROFILE_NUMERIC_SQL),
+    (profiling.classify_columns, profiling.CLASSIFY_COLUMNS_SQL),
+    (profiling.profile_id, profiling.PROFILE_ID_SQL),
+    (profiling.profile_categorical, profiling.PROFILE_CATEGORICAL_SQL),
+    (profiling.profile_text, profiling.PROFILE_TEXT_SQL),
     (profiling.profile_datetime, profiling.PROFILE_DATETIME_SQL),
     (profiling.profile_boolean, profiling.PROFILE_BOOLEAN_SQL),
     (profiling.max_date, profiling.MAX_DATE_SQL),
