@@ -72,7 +72,9 @@ def passages(docs: DataFrame, seeds: DataFrame, reach: int) -> DataFrame:
                 }
             )
 
-    return tables.texts(docs).mapInArrow(find, "doc_id long, begin int, words array<long>, places array<int>, seeds array<long>")
+    found = tables.written(tables.texts(docs).mapInArrow(find, "doc_id long, begin int, words array<long>, places array<int>, seeds array<long>"))
+    known.destroy()
+    return found
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
@@ -101,7 +103,7 @@ def leaks(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE) -> Data
     if longest < SEED_WORDS:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double, first_word int, last_word int")
     runs = items.select("item_id", F.posexplode("seeds").alias("place", "seed"))
-    near = tables.written(passages(docs, runs.select("seed"), longest))
+    near = passages(docs, runs.select("seed"), longest)
     hits = near.select("doc_id", "begin", F.explode(F.arrays_zip("places", "seeds")).alias("s")).select("doc_id", "begin", F.col("s.places").alias("at"), F.col("s.seeds").alias("seed"))
     # the rarest runs of each item; ties go by place
     places = runs.join(hits.groupBy("seed").agg(F.count("*").alias("places")), "seed", "left").fillna({"places": 0})

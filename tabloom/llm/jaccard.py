@@ -2,8 +2,8 @@
 
 The join looks only at the rarest shingles of each document. Two sets that overlap enough
 must share one of those, so documents that share none are never compared. Lengths, the
-places of the shared shingles and how many shingles lie in each half of the hash range rule
-out most other pairs; what is left is compared in full, each pair once.
+places of the shared shingles and how many shingles lie in parts of the hash range rule out
+most other pairs; what is left is compared in full, each pair once.
 """
 
 from __future__ import annotations
@@ -43,10 +43,11 @@ def shingles(part: Slice, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, n, low, same, prefix, places, shingles) of each document.
+    """(doc_id, n, low, odd, same, prefix, places, shingles) of each document.
 
     ``n`` is the size of its set, ``low`` how many lie in the lower half of the hash range,
-    ``same`` a fingerprint of the whole set. ``prefix`` holds those of its rarest shingles that
+    ``odd`` 256 bits that tell which of as many parts of the set have an odd size, and ``same``
+    a fingerprint of the whole set. ``prefix`` holds those of its rarest shingles that
     may occur in other documents, and ``places`` where they stand in the order by rarity. If
     none may, no document is near it, and its set isn't kept.
     """
@@ -65,13 +66,15 @@ def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 shared = own[common[first:last]][: max(0, prefix - rare)]
                 low = int(np.searchsorted(own, np.uint64(1 << 63)))
                 same = int(np.bitwise_xor.reduce(mix(own + np.uint64(n)))) if n else 0
-                rows.append((n, low, same - 2**64 * (same >= 2**63), shared.view(np.int64), np.arange(rare, rare + len(shared)), own.tobytes() if len(shared) else None))
-            n, low, same, prefix, places, sets = zip(*rows)
+                odd = np.packbits(np.bincount(own & np.uint64(255), minlength=256) & 1).view(np.int64)
+                rows.append((n, low, odd, same - 2**64 * (same >= 2**63), shared.view(np.int64), np.arange(rare, rare + len(shared)), own.tobytes() if len(shared) else None))
+            n, low, odd, same, prefix, places, sets = zip(*rows)
             yield pa.record_batch(
                 {
                     "doc_id": pa.array(part.ids, pa.int64()),
                     "n": pa.array(n, pa.int32()),
                     "low": pa.array(low, pa.int32()),
+                    "odd": pa.array(odd, pa.list_(pa.int64())),
                     "same": pa.array(same, pa.int64()),
                     "prefix": pa.array(prefix, pa.list_(pa.int64())),
                     "places": pa.array(places, pa.list_(pa.int32())),
@@ -79,7 +82,9 @@ def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 }
             )
 
-    return docs.mapInArrow(sign, "doc_id long, n int, low int, same long, prefix array<long>, places array<int>, shingles binary")
+    signed = tables.written(docs.mapInArrow(sign, "doc_id long, n int, low int, odd array<long>, same long, prefix array<long>, places array<int>, shingles binary"))
+    seen.destroy()
+    return signed
 
 
 def promising(percent: int):
@@ -89,8 +94,10 @@ def promising(percent: int):
     needed = (percent * total) / (100 + percent) - 1e-6
     after = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
     halves = F.least("x.low", "y.low") + F.least(F.col("x.n") - F.col("x.low"), F.col("y.n") - F.col("y.low"))
+    # an element of one set only changes one bit, so that so many elements at least aren't in both
+    apart = sum((F.bit_count(F.col("x.odd")[i].bitwiseXOR(F.col("y.odd")[i])) for i in range(4)), F.lit(0))
     sizes = 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
-    return sizes & (after >= needed) & (halves >= needed)
+    return sizes & (after >= needed) & (halves >= needed) & (total - apart >= 2 * needed)
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -117,24 +124,26 @@ def near_copies(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -
     without words link with nothing. A null text has no words; rows without a doc_id are left
     out; repeated rows are copies of each other.
 
-    Documents with equal sets count as one. Each other document is first compared with one
-    document for each of its rare shingles, which joins large groups of copies at once. Pairs
+    Documents with equal sets count as one. Each other document is first compared with the
+    one that leads most of its rare shingles, which joins large groups of copies at once. Pairs
     that these links already connect are then left out, so that a group's size doesn't
     count squared; every remaining pair across components is compared.
     """
-    signed = tables.written(signatures(tables.texts(docs), width, percent))
+    signed = signatures(tables.texts(docs), width, percent)
     full = signed.where("n > 0")
     same = full.groupBy("same", "n").agg(F.min("doc_id").alias("first"))
     leads = signed.where("size(prefix) > 0").join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     sets = tables.written(leads.dropDuplicates(["doc_id"]))
-    rows = sets.select("doc_id", "n", "low", F.explode(F.arrays_zip("prefix", "places")).alias("p")).select(
-        "doc_id", "n", "low", F.col("p.prefix").alias("shingle"), F.col("p.places").alias("place")
+    rows = sets.select("doc_id", "n", "low", "odd", F.explode(F.arrays_zip("prefix", "places")).alias("p")).select(
+        "doc_id", "n", "low", "odd", F.col("p.prefix").alias("shingle"), F.col("p.places").alias("place")
     )
-    groups = rows.groupBy("shingle").agg(F.count("*").alias("many"), F.min(F.struct("doc_id", "n", "low", "place")).alias("y")).where("many > 1")
+    groups = rows.groupBy("shingle").agg(F.count("*").alias("many"), F.min(F.struct("doc_id", "n", "low", "odd", "place")).alias("y")).where("many > 1")
     shared = tables.written(rows.join(groups.select("shingle", "y"), "shingle"))
     pair = [F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")]
-    stars = shared.select("y", F.struct("doc_id", "n", "low", "place").alias("x")).where("x.doc_id <> y.doc_id").where(promising(percent))
-    links = tables.written(linked(stars.select(*pair).distinct(), sets, percent))
+    stars = shared.select("y", F.struct("doc_id", "n", "low", "odd", "place").alias("x")).where("x.doc_id <> y.doc_id").where(promising(percent))
+    likely = stars.groupBy("x.doc_id", F.col("y.doc_id").alias("other")).agg(F.count("*").alias("common"))
+    likely = likely.groupBy("doc_id").agg(F.max_by("other", F.struct("common", "other")).alias("other"))
+    links = tables.written(linked(likely.select(F.col("doc_id").alias("a"), F.col("other").alias("b")), sets, percent))
 
     known = graph.components(links)
     placed = shared.drop("y").join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))

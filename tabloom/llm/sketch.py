@@ -63,7 +63,7 @@ def merged(pieces: DataFrame, least: int) -> Broadcast:
     bits = np.zeros((SLOTS, (1 << SLOT_BITS) // 8), np.uint8)
     for row in slots.collect():
         bits[row.slot] = np.frombuffer(row.bits, np.uint8)
-    return pieces.sparkSession.sparkContext.broadcast(bits.tobytes())
+    return pieces.sparkSession.sparkContext.broadcast(bits.ravel())
 
 
 def repeated(docs: DataFrame, fingerprints: Callable[[Slice], np.ndarray]) -> Broadcast:
@@ -94,7 +94,7 @@ def present(fingerprints: DataFrame) -> Broadcast:
     return merged(fingerprints.mapInArrow(count, "slot int, once binary, twice binary"), 1)
 
 
-def marked(sketch: bytes, fingerprints: np.ndarray) -> np.ndarray:
+def marked(sketch: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
     """Whether each fingerprint's bit is set."""
     at = cells(fingerprints)
-    return (np.frombuffer(sketch, np.uint8)[at >> np.uint32(3)] >> (np.uint32(7) - (at & np.uint32(7))).astype(np.uint8)) & 1 > 0
+    return (sketch[at >> np.uint32(3)] >> (np.uint32(7) - (at & np.uint32(7))).astype(np.uint8)) & 1 > 0
