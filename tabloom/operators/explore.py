@@ -141,7 +141,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
                 F.col(p + "count").cast("bigint").alias("count"),
                 F.col(p + "nulls").cast("bigint").alias("null_count"),
                 F.col(p + "mean").alias("mean"),
-                F.when(F.col(p + "count") >= 1, F.coalesce(F.col(p + "std"), F.lit(0.0))).alias("std"),
+                F.coalesce(F.col(p + "std"), F.lit(0.0)).alias("std"),
                 F.col(p + "min").alias("min"),
                 F.col(p + "max").alias("max"),
             )

@@ -2,7 +2,7 @@
 
 The region lookup is a dimension table with one row per (region, city); its size is a
 property of the postal system, not of the data, so it is collapsed to one row per region
-(cities as an array) and broadcast after a size check.  A prefix ``p`` belongs to the
+(cities as an array); Spark broadcasts it while it is small.  A prefix ``p`` belongs to the
 one-digit region ``p div 10000``, else to the two-digit region ``p div 1000``, else to
 one-digit region 1; ``most_specific_first`` tries the two-digit region first.
 """
@@ -18,15 +18,10 @@ from tabloom.functions.rand import uniform, uniform_index
 JITTER_DEGREES = 0.1
 COORD_DECIMALS = 6
 DEFAULT_REGION = 1
-# The lookup is broadcast; a lookup bigger than this is a data error, not a plan choice.
-MAX_LOOKUP_ROWS = 100_000
 
 
 def region_table(regions: DataFrame) -> DataFrame:
     """One row per (prefix_digits, prefix): state and its cities with coordinates."""
-    n = regions.count()
-    if n > MAX_LOOKUP_ROWS:
-        raise ValueError(f"region lookup has {n} rows; more than {MAX_LOOKUP_ROWS} cannot be a postal lookup")
     return regions.groupBy("prefix_digits", "prefix").agg(
         F.min("state").alias("state"),
         F.sort_array(F.collect_list(F.struct("city", "lat", "lng"))).alias("cities"),
@@ -34,11 +29,9 @@ def region_table(regions: DataFrame) -> DataFrame:
 
 
 def _level(table: DataFrame, digits: int, tag: str) -> DataFrame:
-    return F.broadcast(
-        table.filter(F.col("prefix_digits") == digits).select(
-            F.col("prefix").cast("bigint").alias(f"_{tag}_key"),
-            F.struct("state", "cities").alias(f"_{tag}"),
-        )
+    return table.filter(F.col("prefix_digits") == digits).select(
+        F.col("prefix").cast("bigint").alias(f"_{tag}_key"),
+        F.struct("state", "cities").alias(f"_{tag}"),
     )
 
 

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabloom.functions.rand import hash64, uniform, uniform_index
 
@@ -45,8 +46,10 @@ def hash_bucket(priority: Column, bits: int = HASH_BUCKET_BITS) -> Column:
 
 # An hour (or second) holding more keys than this is split further for ranking.
 HEAVY_BUCKET_ROWS = 1_000_000
-# Characters of the key that split one exact timestamp shared by very many keys.
+# What splits one exact timestamp shared by very many keys: leading characters of text
+# keys, ranges of this width for integer ones.
 KEY_PREFIX_CHARS = 3
+KEY_RANGE = 100_000
 _NULL_BUCKET = 2**62
 
 
@@ -64,20 +67,22 @@ def _second_bucket(ts: Column, heavy_hours: list[int] | None) -> Column:
 
 
 def recency_bucket(
-    ts: Column, heavy_hours: list[int] | None = None, heavy_seconds: list[int] | None = None, key: Column | None = None
+    ts: Column, heavy_hours: list[int] | None = None, heavy_seconds: list[int] | None = None, key: Column | None = None, numeric: bool = False
 ) -> Column:
     """Order-preserving bucket for 'latest first, then key', nulls last.
 
     One bucket per hour; inside heavy hours one per second; inside heavy seconds one per
-    exact timestamp and key prefix, which splits even a single timestamp shared by a
-    third of all keys."""
+    exact timestamp and part of the key, which splits even a single timestamp shared by a
+    third of all keys. Rows without a timestamp are split in the same way. The part keeps
+    the order of the key's own type."""
     second = _second_bucket(ts, heavy_hours)
     micros = F.lit(0).cast("bigint")
-    prefix = F.lit("")
+    prefix = F.lit(0).cast("bigint") if numeric else F.lit("")
     if heavy_seconds and key is not None:
         hot = second.isin(heavy_seconds)
-        micros = F.when(hot, -F.unix_micros(ts.cast("timestamp"))).otherwise(micros)
-        prefix = F.when(hot, F.substring(key, 1, KEY_PREFIX_CHARS)).otherwise(prefix)
+        micros = F.when(hot & ts.isNotNull(), -F.unix_micros(ts.cast("timestamp"))).otherwise(micros)
+        part = F.floor(key / KEY_RANGE).cast("bigint") if numeric else F.substring(key, 1, KEY_PREFIX_CHARS)
+        prefix = F.when(hot, part).otherwise(prefix)
     return F.struct(second.alias("s"), micros.alias("u"), prefix.alias("k"))
 
 
@@ -90,12 +95,10 @@ def heavy_hours(df: DataFrame, ts: str, group: list[str] | None = None) -> list[
 
 
 def heavy_seconds(df: DataFrame, ts: str, hours: list[int], group: list[str] | None = None) -> list[int]:
-    """Second buckets inside the given heavy hours that still hold too many rows."""
-    if not hours:
-        return []
+    """Second buckets inside the given heavy hours, and that of rows without a time, that hold too many rows."""
     second = _second_bucket(F.col(ts), hours).alias("_second")
     counts = (
-        df.where((-_wall_hours(F.col(ts))).isin(hours))
+        df.where((-_wall_hours(F.col(ts))).isin(hours) | F.col(ts).isNull())
         .groupBy(*(group or []), second)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
@@ -153,9 +156,9 @@ def random_order(pool: DataFrame, key: str, seed: int) -> tuple[Column, list[Col
 
 
 def recent_order(
-    ts: str, key: str, heavy: list[int] | None = None, hot_seconds: list[int] | None = None
+    ts: str, key: str, heavy: list[int] | None = None, hot_seconds: list[int] | None = None, numeric: bool = False
 ) -> tuple[Column, list[Column]]:
-    bucket = recency_bucket(F.col(ts), heavy, hot_seconds, F.col(key))
+    bucket = recency_bucket(F.col(ts), heavy, hot_seconds, F.col(key), numeric)
     return bucket, [F.col(ts).desc_nulls_last(), F.col(key).asc()]
 
 
@@ -176,7 +179,8 @@ def sample_recent(pool: DataFrame, key: str, ts: str, n: int) -> DataFrame:
     """The ``n`` keys with the latest ``ts``, ties by key ascending; (key, ts, idx)."""
     if n <= 0:
         return pool.select(key, ts, F.lit(0).cast("bigint").alias("idx")).limit(0)
-    bucket, order = recent_order(ts, key, *recency_split(pool, ts))
+    numeric = isinstance(pool.schema[key].dataType, T.NumericType)
+    bucket, order = recent_order(ts, key, *recency_split(pool, ts), numeric)
     return dense_index(pool.select(key, ts), bucket, order, limit=n)
 
 

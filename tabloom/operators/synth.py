@@ -55,14 +55,14 @@ def id_values(prof: Mapping, seed: int, dataset: str, at: RowCoords) -> Column:
 
 
 def numeric_values(prof: Mapping, seed: int, dataset: str, at: RowCoords) -> Column:
-    """Normal(mean, std) clamped to [min, max], rounded like the source type."""
+    """Normal(mean, std), rounded like the source type and then clamped to [min, max]."""
     mean, std = float(prof["mean"]), float(prof["std"] or 0.0)
     if std <= 0.0:
         std = 0.1 * abs(mean) if mean != 0.0 else 1.0
     z = standard_normal(seed, *at.parts(dataset, prof["name"], "value"))
-    v = F.least(F.greatest(F.lit(mean) + F.lit(std) * z, F.lit(float(prof["min"]))), F.lit(float(prof["max"])))
     decimals = 0 if prof["dtype"] in INTEGER_DTYPES else 2
-    return F.round(v, decimals).cast(prof["dtype"])
+    rounded = F.round(F.lit(mean) + F.lit(std) * z, decimals)
+    return F.least(F.greatest(rounded, F.lit(float(prof["min"]))), F.lit(float(prof["max"]))).cast(prof["dtype"])
 
 
 def choice_values(values: Sequence[str] | None, prof: Mapping, seed: int, dataset: str, at: RowCoords) -> Column:

@@ -67,7 +67,7 @@ DESCRIBE_ORDER_ITEMS_SQL = "WITH v AS (" + " UNION ALL ".join(
     f"SELECT '{c}' AS name, CAST({c} AS DOUBLE) AS x FROM order_items" for c in ORDER_ITEM_NUMERIC
 ) + """)
 SELECT name, count(x) AS count, count(*) - count(x) AS null_count, avg(x) AS mean,
-       CASE WHEN count(x) >= 1 THEN coalesce(stddev_samp(x), 0.0) END AS std, min(x) AS min,
+       coalesce(stddev_samp(x), 0.0) AS std, min(x) AS min,
        list_sort(list(x) FILTER (WHERE x IS NOT NULL))[CAST(floor((count(x) - 1) * 0.25 + 0.5) AS BIGINT) + 1] AS q25,
        quantile_cont(x, 0.5) AS median,
        list_sort(list(x) FILTER (WHERE x IS NOT NULL))[CAST(floor((count(x) - 1) * 0.75 + 0.5) AS BIGINT) + 1] AS q75,

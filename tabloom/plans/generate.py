@@ -35,6 +35,7 @@ from tabloom.operators.profile import FOR_GENERATION, profile_rows, profile_tabl
 from tabloom.operators.synth import RowCoords, synth_columns, synth_table
 from tabloom.plans.catalog import BACKFILL_RATIOS, MARKETPLACE, ORDER_TABLES, ORDER_TS, DatasetSpec, by_level
 from tabloom.plans.ledger import append_ledger_rows, effective_runs, read_ledger, record_run, status_of
+from tabloom.sources.files import list_names
 from tabloom.sources.parquet import write_daily_batch
 
 log = logging.getLogger(__name__)
@@ -61,11 +62,15 @@ class Zone:
 
 
 def read_generated(spark: SparkSession, zone: Zone, dataset: str) -> DataFrame | None:
-    """Everything generated so far for a dataset, or None before its first batch."""
-    try:
-        return spark.read.parquet(zone.dataset_root(dataset))
-    except Exception:
+    """Everything generated so far for a dataset, or None before its first batch.
+
+    Only a folder that isn't there, or has no batch yet, counts as none; one that can't be
+    read is an error, as children would otherwise take historical keys instead.
+    """
+    root = zone.dataset_root(dataset)
+    if all(name.startswith((".", "_")) for name in list_names(spark, root)):
         return None
+    return spark.read.parquet(root)
 
 
 def write_batch(df: DataFrame, zone: Zone, spec: DatasetSpec, day: dt.date) -> str:
@@ -174,13 +179,17 @@ def synth_related_tables(
     rows: Mapping[str, int] | None = None,
     seed: int = 0,
     datasets: Sequence[str] = ORDER_TABLES,
+    force: bool = False,
 ) -> DataFrame:
     """One day of orders and their children, parents first, every foreign key drawn from
     the generated parents of this run.
 
     Datasets of one dependency level are independent, so they are generated and written
     side by side; their ledger rows are appended one by one after their writes.  A
-    failure is reported per dataset and does not stop unrelated tables.
+    failure is reported per dataset and does not stop unrelated tables. After a stop, a
+    rerun on the same day gives the missing children the day of the orders that the ledger
+    has, so that it replaces what the stopped run wrote. ``force`` generates another day
+    for datasets that already ran today.
     """
     rows = dict(rows or {})
     results: dict[str, tuple] = {}
@@ -192,7 +201,9 @@ def synth_related_tables(
         n = rows.get(name, spec.daily_rows)
         try:
             st = status_of(spark, ledger, history.get(name), spec, today)
-            if not st["can_generate_today"]:
+            if not st["can_generate_today"] and not force:
+                if name == "shop_orders":
+                    run_day.append(st["last_synthetic_date"])
                 return (name, "skipped", 0, st["next_date"], None), None
             day = st["next_date"] if spec.dated else (run_day[0] if run_day else today)
             df = generate_day(spark, spec, history, n, day, seed, zone, run_tag=executed_at.isoformat())
@@ -200,7 +211,7 @@ def synth_related_tables(
             return (name, "success", n, day, None), (name, day if spec.dated else None, n, path)
         except Exception as exc:
             log.exception("generation of %s failed", name)
-            return (name, "failed", 0, None, str(exc).splitlines()[0][:500]), None
+            return (name, "failed", 0, None, str(exc)), None
 
     ordered = by_level(datasets)
     for level in sorted({MARKETPLACE[n].level for n in ordered}):
@@ -210,7 +221,7 @@ def synth_related_tables(
             if done is not None:
                 name, day, n, path = done
                 record_run(spark, zone.ledger_path, name, day, executed_at, n, path)
-                if name == "shop_orders" and row[3] is not None:
+                if name == "shop_orders":
                     run_day.append(row[3])
     return spark.createDataFrame([results[n] for n in datasets], RELATED_SCHEMA)
 

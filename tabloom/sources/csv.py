@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from tabloom.functions.dates import parse_wallclock_text
 from tabloom.concurrency import map_concurrently
-from tabloom.sources.files import exists, has_data, remove_own_output
+from tabloom.sources.files import exists, list_names, remove_own_output
 from tabloom.sources.parquet import MIB, list_files, write_parquet
 
 log = logging.getLogger(__name__)
@@ -48,13 +49,14 @@ def scan_csv(
     path: str,
     schema: T.StructType | None = None,
     multiline: bool = True,
-    mode: str = "PERMISSIVE",
+    mode: str = "FAILFAST",
 ) -> DataFrame:
     """Read headered CSV, inferring types or applying a declared schema.
 
     With a declared schema, date and timestamp fields are read as text and parsed as
     wall-clock values, so ISO text with 'T' and 'Z' is accepted and junk such as 'n/a'
-    or an impossible date becomes null without dropping its row.
+    or an impossible date becomes null without dropping its row. A row with more fields than
+    the header is an error, since the other modes would cut it.
     """
     reader = _reader(spark, multiline, mode)
     if schema is None:
@@ -100,31 +102,33 @@ INGEST_SCHEMA = T.StructType(
 
 
 def top_level_csv_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the ``*.csv`` files directly inside a folder (sub-folders are ignored)."""
-    try:
-        listing = list_files(spark, f"{folder.rstrip('/')}/*.csv")
-    except Exception:
-        return []
-    return sorted(r.path for r in listing.select("path").collect())
+    """Paths of the ``*.csv`` files directly inside a folder (sub-folders are ignored); a folder that isn't there is an error."""
+    if not exists(spark, folder):
+        raise FileNotFoundError(folder)
+    return [f"{folder.rstrip('/')}/{name}" for name in list_names(spark, folder) if name.endswith(".csv")]
 
 
 def convert_csv_file(spark: SparkSession, csv_path: str, parquet_path: str) -> IngestOutcome:
-    """Convert one CSV file into one Parquet table; a malformed file is reported, not raised."""
+    """Convert one CSV file into one Parquet table; a malformed file is reported, not raised.
+
+    The file is converted beside the table first and replaces it only when all of it could be
+    read, so a bad file leaves the table of the last good one as it was.
+    """
     table = posixpath.splitext(posixpath.basename(csv_path))[0]
-    existed = exists(spark, parquet_path)
+    new = f"{posixpath.dirname(parquet_path)}/_new-{table}-{uuid.uuid4().hex}"
     try:
-        df = scan_csv(spark, csv_path, mode="FAILFAST")
-        write_parquet(df, parquet_path)
+        write_parquet(scan_csv(spark, csv_path), new)
+        write_parquet(spark.read.parquet(new), parquet_path)
         written = spark.read.parquet(parquet_path)
         rows = written.count()
         size = list_files(spark, parquet_path).agg(F.sum("size")).first()[0] or 0
         log.info("converted %s: %d rows, %d columns, %.3f MiB", table, rows, len(written.columns), size / MIB)
         return IngestOutcome(table, "ok", rows, len(written.columns))
     except Exception as exc:
-        log.error("failed to convert %s: %s", table, str(exc).splitlines()[0])
-        if not existed and not has_data(spark, parquet_path):
-            remove_own_output(spark, parquet_path)
-        return IngestOutcome(table, "failed", None, None, str(exc).splitlines()[0])
+        log.error("failed to convert %s: %s", table, exc)
+        return IngestOutcome(table, "failed", None, None, str(exc))
+    finally:
+        remove_own_output(spark, new)
 
 
 def ingest_directory(spark: SparkSession, landing: str, target: str) -> DataFrame:

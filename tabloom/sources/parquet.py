@@ -73,11 +73,11 @@ def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
 
 def read_batches(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Stack many same-schema Parquet batch tables in one scan instead of one plan branch
-    per table; columns are matched by name, so batches written in another column order
-    still line up."""
+    per table. Columns are matched by name; one that only some batches have is kept, and
+    null in the others."""
     if not paths:
         raise ValueError("no batches to read")
-    return spark.read.parquet(*paths)
+    return spark.read.option("mergeSchema", True).parquet(*paths)
 
 
 def batch_row_counts(df: DataFrame, batch_col: str = "batch_date") -> DataFrame:
@@ -136,21 +136,25 @@ def file_inventory(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
 
     ``tables`` maps a table name to its folder.  The listing keeps files with zero rows,
     which a scan alone would never see; the total row has a null path and column count.
+    Columns are those in the file; the ones that its folders spell out aren't counted.
     """
     per_file = []
     for name, folder in tables.items():
-        listing = list_files(spark, folder).filter(F.col("path").endswith(".parquet"))
-        data = spark.read.parquet(folder)
-        counts = data.groupBy(_plain_path(F.col("_metadata.file_path")).alias("file_path")).agg(
-            F.count(F.lit(1)).alias("rows")
+        # both sides name a file in the same encoding, whatever characters its path has
+        listing = (
+            spark.read.format("binaryFile").load(folder)
+            .select(F.col("_metadata.file_path").alias("uri"), "path", F.col("length").alias("size"))
+            .filter(F.col("path").endswith(".parquet"))
         )
+        data = spark.read.parquet(folder)
+        counts = data.groupBy(F.col("_metadata.file_path").alias("uri")).agg(F.count(F.lit(1)).alias("rows"))
+        stored = sum((F.when(F.col("path").contains(f"/{c}="), 0).otherwise(1) for c in data.columns), F.lit(0))
         per_file.append(
-            listing.select(_plain_path(F.col("path")).alias("file_path"), "size")
-            .join(counts, "file_path", "left")
+            listing.join(counts, "uri", "left")
             .select(
-                "file_path",
+                _plain_path(F.col("path")).alias("file_path"),
                 F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-                F.lit(len(data.columns)).cast("int").alias("columns"),
+                stored.cast("int").alias("columns"),
                 (F.col("size") / F.lit(MIB)).alias("size_mib"),
             )
         )

@@ -33,7 +33,13 @@ ORDERS_SCHEMA = T.StructType(
 
 
 def landing_stream(spark: SparkSession, landing: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.format("parquet").schema(schema)
+    """Files of a landing folder as they arrive, each read once however old it is.
+
+    Spark would forget files that are a week older than the newest one, and so skip late
+    ones and read repeated ones twice. The list of files seen therefore grows with the
+    folder; it lives in the checkpoint, compacted by Spark.
+    """
+    reader = spark.readStream.format("parquet").schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(landing)
