@@ -38,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session that runs in a single process may do without that setting; it gets a
     temporary folder, which it keeps.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder is None:
         if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
