@@ -64,7 +64,7 @@ def pack(
     length, one at least. All batches of a bucket are full but its last. Every row is kept;
     the histogram has at most one entry for each length up to the context.
     """
-    spark = sequences.sparkSession
+    sequences = tables.written(sequences)  # else each of the three passes would count tokens anew
     counts = {r.n_tokens: r["count"] for r in sequences.groupBy("n_tokens").count().collect()}
     edges = boundaries(counts, buckets)
     if not edges:
