@@ -21,7 +21,7 @@ from tabloom.llm.scan import Slice, slices
 CELL_BITS, SLOT_BITS = 29, 16
 SLOTS = 1 << (CELL_BITS - SLOT_BITS)
 FLUSH = 1 << 22
-MERGERS = 64
+MERGERS = 16
 
 
 def cells(fingerprints: np.ndarray) -> np.ndarray:
@@ -61,7 +61,7 @@ def merged(pieces: DataFrame, least: int) -> Broadcast:
 
     slots = pieces.repartition(MERGERS, F.col("slot")).mapInArrow(merge, "slot int, bits binary")
     bits = np.zeros((SLOTS, (1 << SLOT_BITS) // 8), np.uint8)
-    for row in slots.collect():
+    for row in slots.toLocalIterator():  # a part at a time, as the driver holds the bit map besides
         bits[row.slot] = np.frombuffer(row.bits, np.uint8)
     return pieces.sparkSession.sparkContext.broadcast(bits.ravel())
 
