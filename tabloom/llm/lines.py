@@ -36,7 +36,7 @@ def segment(text: Column, length: int | Column, k: int, i: int, shift: int = 0)
 
 
 def keys(text: Column, length: Column, k: int) -> tuple[Column, Column]:
-    """The keys a line is filed under, and those it is looked up under among lines no longer than it.
+    """The keys a line is filed under, and the others it is looked up under among lines no longer than it.
 
     With i segments before the shared one and k - i after it, the edits before it can't exceed i
     nor those after it k - i, if the first or the last untouched segment counts; this bounds the shift.
@@ -46,7 +46,8 @@ def keys(text: Column, length: Column, k: int) -> tuple[Column, Column]:
     for less in range(k + 1):
         for i in range(k + 1):
             shifts = range(max(-i, less - (k - i)), min(i, less + (k - i)) + 1)
-            asked += [segment(text, length - less, k, i, shift) for shift in shifts]
+            # lines of one length that share a segment in place already meet where both are filed
+            asked += [segment(text, length - less, k, i, shift) for shift in shifts if less or shift]
     return filed, F.array(*asked)
 
 
@@ -59,15 +60,15 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     role = lambda c, asks: F.transform(c, lambda k: F.struct(k.alias("key"), F.lit(asks).alias("asks")))
     rows = once.select("id", "at", F.inline(F.concat(role("filed", False), role("asked", True))))
     each = Window.partitionBy("key")
-    met = rows.withColumn("both", F.min("asks").over(each) != F.max("asks").over(each)).withColumn("many", F.min("id").over(each) != F.max("id").over(each))
-    met = tables.written(met.where("both and many").select("key", "asks", "id", "at").distinct())
+    met = rows.withColumn("filed", ~F.min("asks").over(each)).withColumn("many", F.min("id").over(each) != F.max("id").over(each))
+    met = tables.written(met.where("filed and many").select("key", "asks", "id", "at").distinct())
     texts = lines.select("doc_id", "no", "line").join(met.select("at.*").distinct(), ["doc_id", "no"], "left_semi")
     texts = tables.written(texts.select(F.struct("doc_id", "no").alias("at"), "line"))
     rows = met.join(texts, "at")
     near = (F.col("x.key") == F.col("y.key")) & (F.col("x.at") > F.col("y.at")) & (F.levenshtein("x.line", "y.line", edits) >= 0)
     files, asks = rows.where("not asks"), rows.where("asks")
     later = lambda x, y: x.alias("x").join(y.alias("y"), near, "left_semi").select("id")
-    return later(files, asks).union(later(asks, files)).distinct()
+    return later(files, rows).union(later(asks, files)).distinct()
 
 
 def repeats(docs: DataFrame, edits: int = EDITS) -> DataFrame:
