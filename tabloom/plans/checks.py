@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tabloom.operators import validate as v
 from tabloom.plans.exploration import wallclock_sql
 from tabloom.plans.catalog import DATASETS, ORDER_TS, specs_for_names
+from tabloom.plans.generate import Zone, read_generated
 from tabloom.plans.ledger import dataset_status as status_table
 from tabloom.plans.ledger import history_max_dates, next_batch_dates, read_ledger
 from tabloom.sources.parquet import file_inventory, read_table, table_path
@@ -265,3 +267,13 @@ def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     for row in status:
         log.info("ledger: %s %s next %s", row["dataset"], row["status"], row["next_date"])
     return report_rows(tables)
+
+
+def zone_report(spark: SparkSession, zone: Zone, history: Mapping[str, DataFrame]) -> DataFrame:
+    """One verdict row per check and subject over everything generated in a zone.
+
+    Tables that the zone lacks are taken from history, as generated rows then refer to those.
+    """
+    specs = specs_for_names(DATASETS)
+    generated = {s.name: read_generated(spark, zone, s.name) for s in specs}
+    return report_rows({name: history[name] if df is None else df for name, df in generated.items()})

@@ -162,16 +162,19 @@ def approx_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def eda_report(spark: SparkSession, tables_dir: str, table: str = "order_items") -> DataFrame:
     """One exploratory report of a table: per column its position, type, nulls, distinct
-    count, numeric summary and semantic type, with the row count and the first rows as
-    text.  ``print_report`` prints it together with the preview."""
+    count, numeric summary and semantic type, with the row count and its values in the first
+    rows as text.  ``print_report`` prints it together with the preview."""
     df = read_table(spark, tables_dir, table)
     prof = profile_table(df, table)
     counts = explore.distinct_counts(df).withColumnRenamed("n_unique", "distinct_values")
+    cells = F.array(*(F.struct(F.lit(c).alias("name"), F.coalesce(F.col(c).cast("string"), F.lit("null")).alias("value")) for c in df.columns))
+    preview = df.limit(PREVIEW_ROWS).select(F.inline(cells)).groupBy("name").agg(F.collect_list("value").alias("preview"))
     return (
         prof.join(counts, "name", "left")
+        .join(preview, "name", "left")
         .select(
             F.lit(table).alias("table"), "ordinal", "name", "dtype", "type", F.col("total_count").alias("rows"),
-            "null_count", "null_rate", "distinct_values", "min", "q25", "median", "q75", "max", "mean", "std",
+            "null_count", "null_rate", "distinct_values", "min", "q25", "median", "q75", "max", "mean", "std", "preview",
         )
         .orderBy("ordinal")
     )

@@ -14,6 +14,7 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -268,29 +269,42 @@ def _generated_orders(spark, profile, start, day_indexes, r, customers: DataFram
     frame = _attach_pool(frame, customers.select(link.parent_key).where(F.col(link.parent_key).isNotNull()).distinct(),
                          link.parent_key, "_fk_customer_id", r, seed + 1, "customer_id")
     at = RowCoords(F.col("slot"), F.col("day").cast("string"), F.col("day"))
-    orders = synth_columns(frame, profile, seed, spec.name, at,
-                           overrides={"customer_id": F.col("_fk_customer_id"), spec.batch_column: F.col("day")},
-                           keep=["day_idx"])
-    # Rank each day's orders latest first; ranking runs per (day, hour), not per day.
-    bucket, order = recent_order(ORDER_TS, "order_id", *recency_split(orders, ORDER_TS, ["day_idx"]))
-    return dense_index(orders, bucket, order, index_col="_rank", group=["day_idx"])
+    return synth_columns(frame, profile, seed, spec.name, at,
+                         overrides={"customer_id": F.col("_fk_customer_id"), spec.batch_column: F.col("day")})
 
 
-def _generated_children(spark, name, profile, start, day_indexes, per_day, r, orders_ranked, history, seed) -> DataFrame:
-    """Children of the generated orders: slot j of day k takes the j-th most recent order
-    generated up to day k, or a uniform draw among them when a day needs more keys than
+def _written_orders(spark: SparkSession, zone: Zone, start: dt.date, days: int) -> tuple[DataFrame, list[int]]:
+    """(_fk_order_id, _age) of the orders that the zone holds for these days, and how many it has up to each day.
+
+    ``_age`` counts from the oldest order. Ranking runs per day and hour, so no day is one task.
+    """
+    stored = read_generated(spark, zone, "shop_orders").select("order_id", ORDER_TS, F.datediff("batch_date", F.lit(start)).alias("day_idx"))
+    stored = stored.where(F.col("day_idx").between(0, days - 1) & F.col("order_id").isNotNull())
+    counts = {r.day_idx: r["count"] for r in stored.groupBy("day_idx").count().collect()}
+    upto = list(accumulate(counts.get(i, 0) for i in range(days)))
+    bucket, order = recent_order(ORDER_TS, "order_id", *recency_split(stored, ORDER_TS, ["day_idx"]))
+    ranked = dense_index(stored, bucket, order, index_col="_rank", group=["day_idx"])
+    return ranked.select(F.col("order_id").alias("_fk_order_id"), (_of_day(upto) - 1 - F.col("_rank")).alias("_age")), upto
+
+
+def _of_day(values: Sequence[int]) -> Column:
+    """The value that belongs to the row's day."""
+    return F.element_at(F.array(*[F.lit(v).cast("bigint") for v in values]), (F.col("day_idx") + 1).cast("int"))
+
+
+def _generated_children(spark, name, profile, start, day_indexes, per_day, orders, upto, history, seed) -> DataFrame:
+    """Children of the written orders: slot j of day k takes the j-th most recent order
+    up to day k, or a uniform draw among them when a day needs more keys than
     there are orders so far; product and seller keys come from the source tables."""
     spec = MARKETPLACE[name]
     frame = _days_frame(spark, day_indexes, per_day, start)
-    pool_k = (F.col("day_idx") + 1) * F.lit(r)
-    pos = F.when(F.lit(per_day) <= pool_k, F.col("slot")).otherwise(
-        uniform_index(uniform(seed, name, "order", F.col("day_idx"), F.col("slot")), pool_k)
+    if not all(upto[i] for i in day_indexes):
+        raise EmptyPoolError(f"no order for the first day of {name}")
+    pool = _of_day(upto)
+    pos = F.when(F.lit(per_day) <= pool, F.col("slot")).otherwise(
+        uniform_index(uniform(seed, name, "order", F.col("day_idx"), F.col("slot")), pool)
     )
-    frame = frame.withColumn("_src_day", F.col("day_idx") - F.floor(pos / r)).withColumn("_src_rank", pos % r)
-    parents = orders_ranked.select(
-        F.col("day_idx").alias("_src_day"), F.col("_rank").alias("_src_rank"), F.col("order_id").alias("_fk_order_id")
-    )
-    frame = frame.join(parents, ["_src_day", "_src_rank"])
+    frame = frame.withColumn("_age", pool - 1 - pos).join(orders, "_age")
     overrides: dict[str, Column] = {"order_id": F.col("_fk_order_id")}
     for i, link in enumerate(spec.parents[1:]):
         dep = link.dependency
@@ -337,7 +351,8 @@ def synth_backfill(
     write; rows are rebalanced on the date, so each day lands in right-sized files and
     needs no later merge.  Days already in the ledger are skipped, so a stopped backfill
     resumes where it stopped, and a partly written day is rewritten whole.  Children take
-    their order keys from orders generated by the backfill on that day or before.
+    their order keys from the orders that the zone holds for that day or before, whichever run
+    wrote them.
     Returns (dataset, batch_date, rows) as written.
     """
     end = start + dt.timedelta(days=days - 1)
@@ -350,37 +365,30 @@ def synth_backfill(
     for t in ORDER_TABLES:
         done = recorded_days(ledger, t, start, end)
         todo[t] = [i for i in range(days) if start + dt.timedelta(days=i) not in done]
-    needed_orders = max((max(v) for v in todo.values() if v), default=-1)
-    if needed_orders >= 0:
-        orders = _generated_orders(spark, profiles["shop_orders"], start, list(range(needed_orders + 1)),
-                                   sizes["shop_orders"], history["customers"], seed)
-        # Every child table joins the ranked orders; keep them instead of regenerating
-        # them per table (a lost block is regenerated identically, the values are hashes).
-        orders = orders.persist(StorageLevel.MEMORY_AND_DISK)
+    if todo["shop_orders"]:
+        orders = _generated_orders(spark, profiles["shop_orders"], start, todo["shop_orders"], sizes["shop_orders"], history["customers"], seed)
+        _write_backfill_table(spark, zone, "shop_orders", orders, start, todo["shop_orders"], sizes, executed_at)
+    children = [t for t in ORDER_TABLES if t != "shop_orders" and todo[t]]
+    if children:
+        orders, upto = _written_orders(spark, zone, start, days)
+        orders = orders.persist(StorageLevel.MEMORY_AND_DISK)  # every child table joins them
         try:
-            _write_backfill_tables(spark, history, zone, start, todo, sizes, profiles, orders, executed_at, seed)
+            for t in children:
+                df = _generated_children(spark, t, profiles[t], start, todo[t], sizes[t], orders, upto, history, seed)
+                _write_backfill_table(spark, zone, t, df.drop("day_idx"), start, todo[t], sizes, executed_at)
         finally:
             orders.unpersist()
     return backfill_counts(spark, zone, start, end)
 
 
-def _write_backfill_tables(spark, history, zone, start, todo, sizes, profiles, orders, executed_at, seed) -> None:
-    """One partitioned write per table, then that table's ledger rows."""
-    for t in ORDER_TABLES:
-        if not todo[t]:
-            continue
-        if t == "shop_orders":
-            df = orders.where(F.col("day_idx").isin(todo[t]))
-        else:
-            df = _generated_children(spark, t, profiles[t], start, todo[t], sizes[t], sizes["shop_orders"],
-                                     orders, history, seed)
-        spec = MARKETPLACE[t]
-        write_daily_batch(df.drop("day_idx", "_rank"), zone.dataset_root(t), spec.batch_column)
-        written = [start + dt.timedelta(days=i) for i in todo[t]]
-        append_ledger_rows(
-            spark, zone.ledger_path,
-            [(t, "run", d, executed_at.date(), executed_at, sizes[t], zone.batch_path(t, d)) for d in written],
-        )
+def _write_backfill_table(spark, zone, name, df, start, day_indexes, sizes, executed_at) -> None:
+    """One partitioned write of a table's days, then their ledger rows."""
+    write_daily_batch(df, zone.dataset_root(name), MARKETPLACE[name].batch_column)
+    written = [start + dt.timedelta(days=i) for i in day_indexes]
+    append_ledger_rows(
+        spark, zone.ledger_path,
+        [(name, "run", d, executed_at.date(), executed_at, sizes[name], zone.batch_path(name, d)) for d in written],
+    )
 
 
 def backfill_counts(spark: SparkSession, zone: Zone, start: dt.date, end: dt.date) -> DataFrame:

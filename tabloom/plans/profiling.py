@@ -225,5 +225,6 @@ def approx_quantile_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     frames = []
     for ds, cols in NUMERIC_SOURCES.items():
         df = read_table(spark, tables_dir, ds)
-        frames.append(approx_quartiles(long_numeric(df, cols)).select(F.lit(ds).alias("dataset"), "*"))
+        names = spark.createDataFrame([(c,) for c in cols], "name string")  # a column without values has a row too
+        frames.append(names.join(approx_quartiles(long_numeric(df, cols)), "name", "left").fillna(0, "count").select(F.lit(ds).alias("dataset"), "*"))
     return _union(frames).select("dataset", "name", F.col("count").cast("bigint"), "q25", "median", "q75")

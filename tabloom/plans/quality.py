@@ -1,7 +1,7 @@
 """Data-quality reports over the landed marketplace tables.
 
 ``key_concentration`` shows the hot keys (one seller, one product) that skew joins and
-key sampling; ``dirty_value_report`` counts each kind of dirty postal, state and city
+key sampling, ``seller_concentration`` how far the lines pile up on few of them; ``dirty_value_report`` counts each kind of dirty postal, state and city
 value before generation learns from it.
 """
 
@@ -33,6 +33,14 @@ KEY_CONCENTRATION_SQL = " UNION ALL ".join(
     for k in cols
 )
 
+SELLER_CONCENTRATION_SQL = " UNION ALL ".join(
+    f"""SELECT '{kind}' AS kind, {kind}_id AS key, count(*) AS lines,
+       count(*) / sum(count(*)) OVER () AS share, rank() OVER (ORDER BY count(*) DESC) AS rank,
+       sum(count(*)) OVER (ORDER BY count(*) DESC) / sum(count(*)) OVER () AS cumulative_share
+FROM order_items GROUP BY {kind}_id"""
+    for kind in ("seller", "product")
+)
+
 
 def _postal_sql(c: str) -> str:
     return (
@@ -135,3 +143,25 @@ def dirty_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select(F.lit(table).alias("dataset"), "column", "kind", "rows")
         )
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def seller_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every seller and product, their share and rank, and the share held down to that rank.
+
+    Keys with equally many lines share a rank. Only the different line counts are put in
+    order, and there are far fewer of those than keys.
+    """
+    lines = read_table(spark, tables_dir, "order_items")
+    count = lambda kind: lines.groupBy(F.col(f"{kind}_id").alias("key")).agg(F.count("*").alias("lines")).select(F.lit(kind).alias("kind"), "key", "lines")
+    keys = count("seller").union(count("product"))
+    levels = keys.groupBy("kind", "lines").agg(F.count("*").alias("keys"))
+    down = Window.partitionBy("kind").orderBy(F.desc("lines"))
+    total = F.sum(F.col("keys") * F.col("lines")).over(Window.partitionBy("kind"))
+    placed = levels.select(
+        "kind",
+        "lines",
+        (F.col("lines") / total).alias("share"),
+        (F.sum("keys").over(down) - F.col("keys") + 1).alias("rank"),
+        (F.sum(F.col("keys") * F.col("lines")).over(down) / total).alias("cumulative_share"),
+    )
+    return keys.join(placed, ["kind", "lines"]).select("kind", "key", "lines", "share", "rank", "cumulative_share")

@@ -36,6 +36,7 @@ CASES = [
     (checks.late_arrivals, checks.LATE_ARRIVALS_SQL),
     (quality.key_concentration, quality.KEY_CONCENTRATION_SQL),
     (quality.dirty_value_report, quality.DIRTY_VALUE_REPORT_SQL),
+    (quality.seller_concentration, quality.SELLER_CONCENTRATION_SQL),
     (checks.next_batch_date, checks.NEXT_BATCH_DATE_SQL),
     (checks.dataset_status, checks.DATASET_STATUS_SQL),
 ]
