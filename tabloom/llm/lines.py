@@ -17,6 +17,8 @@ from tabloom.llm import tables
 EDITS = 2
 #: Shorter lines are only compared exactly: a few edits make another word of them.
 LEAST_LENGTH = 20
+#: Masks of the filter that picks lines to compare.
+MASKS = 1 << 19
 BLANK = "\t\n\x0b\f\r "
 
 
@@ -51,6 +53,17 @@ def keys(text: Column, length: Column, k: int) -> tuple[Column, Column]:
     return filed, F.array(*asked)
 
 
+def probable(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All lines whose (doc_id, no) is wanted, and few others, found without a shuffle of their text.
+
+    The wanted places set bits in ``MASKS`` masks of 64 bits, the most that is ever broadcast.
+    """
+    place = F.xxhash64("doc_id", "no")
+    mask, bit = F.pmod(F.shiftright(place, 6), F.lit(MASKS)), place.bitwiseAND(F.lit(63)).cast("int")
+    bits = wanted.select(mask.alias("mask"), bit.alias("bit")).groupBy("mask").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    return lines.withColumn("mask", mask).join(F.broadcast(bits), "mask").where(F.getbit("bits", bit) == 1).select(lines.columns)
+
+
 def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     """(id) of the different lines that are within some edits of a line that comes first at an earlier place."""
     filed, asked = keys(F.col("line"), F.col("length"), edits)
@@ -62,7 +75,8 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     each = Window.partitionBy("key")
     met = rows.withColumn("filed", ~F.min("asks").over(each)).withColumn("many", F.min("id").over(each) != F.max("id").over(each))
     met = tables.written(met.where("filed and many").select("key", "asks", "id", "at").distinct())
-    texts = lines.select("doc_id", "no", "line").join(met.select("at.*").distinct(), ["doc_id", "no"], "left_semi")
+    wanted = met.select("at.*").distinct()
+    texts = probable(lines.select("doc_id", "no", "line"), wanted).join(wanted, ["doc_id", "no"], "left_semi")
     texts = tables.written(texts.select(F.struct("doc_id", "no").alias("at"), "line"))
     rows = met.join(texts, "at")
     near = (F.col("x.key") == F.col("y.key")) & (F.col("x.at") > F.col("y.at")) & (F.levenshtein("x.line", "y.line", edits) >= 0)
