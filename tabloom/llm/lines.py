@@ -76,7 +76,7 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     met = rows.withColumn("filed", ~F.min("asks").over(each)).withColumn("many", F.min("id").over(each) != F.max("id").over(each))
     met = tables.written(met.where("filed and many").select("key", "asks", "id", "at").distinct())
     wanted = met.select("at.*").distinct()
-    texts = probable(lines.select("doc_id", "no", "line"), wanted).join(wanted, ["doc_id", "no"], "left_semi")
+    texts = probable(lines.select("doc_id", "no", "line"), wanted).join(wanted, ["doc_id", "no"])  # a semi-join would be moved before the filter
     texts = tables.written(texts.select(F.struct("doc_id", "no").alias("at"), "line"))
     rows = met.join(texts, "at")
     near = (F.col("x.key") == F.col("y.key")) & (F.col("x.at") > F.col("y.at")) & (F.levenshtein("x.line", "y.line", edits) >= 0)
