@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -26,19 +26,24 @@ MATCH, MISS, GAP = 1.0, -0.5, 0.5
 PUNCTUATION = byte_set(bytes(i for i in range(128) if not chr(i).isalnum()))
 
 
+def plain(text: Column) -> Column:
+    """The text in lower case, letters beyond ASCII included; null is empty."""
+    return F.lower(F.coalesce(text, F.lit("")))
+
+
 def item_words(items: DataFrame) -> DataFrame:
     """(item_id, words, seeds): the fingerprints of each item's words and runs of words, in order."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            words = Words(part, PUNCTUATION, lower=True)
+            words = Words(part, PUNCTUATION)
             at, h = words.grams(SEED_WORDS)
             cuts = np.searchsorted(words.doc[at], np.arange(len(part) + 1))
             lists = lambda x, cuts: pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(x.view(np.int64)))
             yield pa.record_batch({"item_id": pa.array(part.ids, pa.int64()), "words": lists(words.hash, words.first), "seeds": lists(h, cuts)})
 
-    plain = items.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("text", F.lit("")).alias("text")).where("item_id is not null")
-    return plain.mapInArrow(read, "item_id long, words array<long>, seeds array<long>")
+    rows = items.select(F.col("item_id").cast("long").alias("item_id"), plain(F.col("text")).alias("text")).where("item_id is not null")
+    return rows.mapInArrow(read, "item_id long, words array<long>, seeds array<long>")
 
 
 def passages(docs: DataFrame, seeds: DataFrame, reach: int) -> DataFrame:
@@ -50,7 +55,7 @@ def passages(docs: DataFrame, seeds: DataFrame, reach: int) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            words = Words(part, PUNCTUATION, lower=True)
+            words = Words(part, PUNCTUATION)
             at, h = words.grams(SEED_WORDS)
             hit = sketch.marked(known.value, h)
             at, h = at[hit], h[hit]
@@ -72,7 +77,8 @@ def passages(docs: DataFrame, seeds: DataFrame, reach: int) -> DataFrame:
                 }
             )
 
-    found = tables.written(tables.texts(docs).mapInArrow(find, "doc_id long, begin int, words array<long>, places array<int>, seeds array<long>"))
+    texts = tables.texts(docs).withColumn("text", plain(F.col("text")))
+    found = tables.written(texts.mapInArrow(find, "doc_id long, begin int, words array<long>, places array<int>, seeds array<long>"))
     known.destroy()
     return found
 
@@ -94,8 +100,7 @@ def leaks(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE) -> Data
     """(doc_id, item_id, score, first_word, last_word) of the best copy of each item in each document that has one.
 
     The score is the alignment's, relative to that of the item with itself. Words are runs of
-    ASCII letters and digits and of all other characters beyond ASCII, and case counts only
-    beyond ASCII. Items with fewer than four words are too short to tell and match nothing, as
+    ASCII letters and digits and of all characters beyond ASCII; case doesn't count. Items with fewer than four words are too short to tell and match nothing, as
     do null texts; rows without an id are left out; repeated rows count once.
     """
     items = tables.written(item_words(items))
