@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tabloom.llm import sketch, tables
-from tabloom.llm.scan import WHITE, Words, slices
+from tabloom.llm.scan import BASE, WHITE, Words, mix, slices
 
 WIDTH = 13
 
@@ -44,8 +44,8 @@ def later_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
             new[1:] = h[1:] != h[:-1]
             least = ids[np.flatnonzero(new)][np.cumsum(new) - 1] if len(h) else ids
             later = ids > least
-            # settled windows need no partner: their own place, mixed, spreads them over the tasks
-            h[later] = at[later].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            # settled windows need no partner: document and place, mixed, spread them over the tasks
+            h[later] = mix(ids[later].astype(np.uint64) * np.uint64(BASE) + at[later].astype(np.uint64))
             yield pa.record_batch({"h": h.view(np.int64), "doc_id": ids, "at": at.astype(np.int32), "later": later})
 
     rows = docs.mapInArrow(candidates, "h long, doc_id long, at int, later boolean")
