@@ -19,15 +19,20 @@ def keep_sound(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that an earlier document or line has; a document left without text goes."""
-    left = lines.drop_repeats(docs).where(F.size("removed") > 0).select("doc_id", F.col("text").alias("rest"))
-    changed = docs.join(left, "doc_id", "left").withColumn("text", F.coalesce("rest", "text"))
-    changed = changed.withColumn("n_chars", F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return changed.where("rest is null or trim(rest) <> ''").select(docs.columns)
+    same = F.col("doc.doc_id") == F.col("gone.doc_id")
+    joined = docs.alias("doc").join(lines.removed_lines(docs).alias("gone"), same, "left")
+    # a struct keeps the documents' own columns apart, whatever their names
+    left = joined.select(F.struct("doc.*").alias("doc"), F.when(F.col("gone.removed").isNotNull(), lines.rest(F.col("doc.text"), F.col("gone.removed"))).alias("rest"))
+    left = left.where(F.col("rest").isNull() | (F.btrim("rest", F.lit(lines.BLANK)) != ""))
+    new = {"text": F.coalesce("rest", "doc.text"), "n_chars": F.coalesce(F.length("rest"), "doc.n_chars")}
+    return left.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return docs.join(jaccard.near_copies(docs).where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near copies, and one of rows that repeat it."""
+    kept = tables.written(jaccard.near_copies(docs).where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("copies")))
+    chosen = lambda condition: docs.join(kept.where(condition).select("doc_id"), "doc_id", "left_semi")
+    return chosen("copies = 1").union(chosen("copies > 1").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

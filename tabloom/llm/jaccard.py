@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tabloom.llm import graph, sketch, tables
 from tabloom.llm.scan import BASE, WHITE, Slice, Words, mix, slices
 
-SHINGLE, PERCENT = 4, 85
+#: Words of a shingle, and the least overlap of near copies in percent.
+SHINGLE, PERCENT = 5, 80
 
 
 def shingles(part: Slice, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -164,5 +165,5 @@ def near_copies(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The group of near copies that each row of the documents table belongs to."""
-    return near_copies(tables.read(spark, folder, "documents"))
+    """The group that each row of the documents table belongs to, by runs of four words and an overlap of 85 %."""
+    return near_copies(tables.read(spark, folder, "documents"), width=4, percent=85)

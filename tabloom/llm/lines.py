@@ -102,18 +102,29 @@ def repeats(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     )
 
 
+def removed_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
+    """(doc_id, removed) of each document with repeated lines: their numbers, ascending."""
+    return repeats(docs, edits).groupBy("doc_id").agg(F.array_sort(F.collect_set("no")).alias("removed"))
+
+
+def rest(text: Column, removed: Column) -> Column:
+    """The text without the lines of these numbers."""
+    left = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+    return tables.let(F.split(text, "\n", -1), lambda lines: F.array_join(F.transform(left(lines), lambda i: lines[i]), "\n"))
+
+
 def drop_repeats(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """(doc_id, n_lines, removed, text) of every document: the lines removed, and the text of the others.
 
     Blank lines stay. A null text is empty; rows without a doc_id are left out. Repeated rows
     share their places, so none of them counts as the earlier one.
     """
-    gone = repeats(docs, edits).groupBy("doc_id").agg(F.array_sort(F.collect_set("no")).alias("removed"))
-    joined = tables.texts(docs).join(gone, "doc_id", "left").withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
-    lines = F.split("text", "\n", -1)
-    rest = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("removed", i)), "\n")
+    joined = tables.texts(docs).join(removed_lines(docs, edits), "doc_id", "left")
     return joined.select(
-        "doc_id", F.size(lines).alias("n_lines"), "removed", F.when(F.size("removed") == 0, F.col("text")).otherwise(rest).alias("text")
+        "doc_id",
+        F.size(F.split("text", "\n", -1)).alias("n_lines"),
+        F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
+        F.when(F.col("removed").isNull(), F.col("text")).otherwise(rest(F.col("text"), F.col("removed"))).alias("text"),
     )
 
 

@@ -95,6 +95,27 @@ def test_batches_hold_every_token(table, prose, odd_rows):
     assert packing.pack(packing.segments(table([]))).count() == 0
 
 
+def test_benchmark_items_in_capitals(spark, table):
+    item = "ñandú über straße élan çok señor ångström école größe niño"
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [r.score for r in contamination.leaks(table([(1, f"a b {item.title()} c")]), items).collect()] == [1.0]
+
+
+def test_stages_keep_columns_and_repeated_rows(spark, small_dir, table, prose, odd_rows):
+    rows = odd_rows + [(20, f"{prose(90, 30)}\n{prose(91, 30)}"), (21, f"{prose(92, 30)}\n{prose(91, 30)}\n"), (21, f"{prose(92, 30)}\n{prose(91, 30)}\n"), (22, f"\n{prose(91, 30)}\n")]
+    docs = table(rows)
+    for name in ("removed", "rest", "doc", "gone", "kept", "copies", "component_id", "score"):
+        docs = docs.withColumn(name, docs.lang)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs, small_dir).columns == docs.columns
+        assert stage(spark, docs.limit(0), small_dir).count() == 0
+    lines_left = sorted((r.doc_id, r.text, r.n_chars) for r in corpus_pipeline.drop_repeated_lines(spark, docs.where("doc_id >= 20"), small_dir).collect())
+    once = f"{prose(92, 30)}\n"
+    assert lines_left == [(20, rows[-4][1], len(rows[-4][1])), (21, once, len(once)), (21, once, len(once))]
+    left = [r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, small_dir).collect()]
+    assert sorted(left) == [1, 2, 3, 4, 5, 6, 8, 20, 21, 22]
+
+
 def test_pipeline(spark, small_dir):
     out = corpus_pipeline.run(spark, small_dir)
     assert 50 < out.select("doc_id").distinct().count() < 200

@@ -47,18 +47,19 @@ def test_strings_found_twice_go(table, rows):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want and len(got) == len(want)
 
 
-def test_near_copies_share_a_component(table, rows):
+@pytest.mark.parametrize("width, percent", [(4, 85), (5, 80)])
+def test_near_copies_share_a_component(table, rows, width, percent):
     sets = {}
     for i, t in rows:
         ws = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
-        sets[i] = {tuple(ws[j : j + 4]) for j in range(max(1, len(ws) - 3))} if ws else set()
+        sets[i] = {tuple(ws[j : j + width]) for j in range(max(1, len(ws) - width + 1))} if ws else set()
     name = {i: i for i in sets}
     for _ in sets:
         for a, x in sets.items():
             for b, y in sets.items():
-                if x & y and 100 * len(x & y) >= 85 * len(x | y):
+                if x & y and 100 * len(x & y) >= percent * len(x | y):
                     name[a] = name[b] = min(name[a], name[b])
-    got = jaccard.near_copies(table(rows + [(None, "lost")])).collect()
+    got = jaccard.near_copies(table(rows + [(None, "lost")]), width, percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), name[i]) for i, s in sets.items()}
 
 
