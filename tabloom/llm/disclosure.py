@@ -3,8 +3,10 @@
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. A word that
 stands near such an entity can reveal it even after the entity itself is blanked. How far it
 does is measured over the whole corpus, as pointwise mutual information of word and entity,
-relative to the information in the entity: 0 if the word says nothing of it, 1 if the word
-occurs nowhere else. Words over the threshold are removed along with the entities.
+relative to the information in the entity: 0 if the word says nothing of it, near 1 if the
+word occurs nowhere else. Rare entities are judged too, by smoothed counts and together with
+others of their mail domain or number range. Words over the threshold are removed along with
+the entities, wherever they stand in a document that holds the entity.
 """
 
 from __future__ import annotations
@@ -24,12 +26,15 @@ PATTERNS = {
 }
 #: What a removed span leaves behind.
 MASKS = {**{kind: f"[{kind.upper()}]" for kind in PATTERNS}, "term": "[REMOVED]"}
-#: Characters on each side of an entity that count as near, the least letters of a revealing word,
-#: the documents that must hold an entity before its company tells anything, and the threshold.
-NEAR, LEAST_LETTERS, SUPPORT, DISCLOSURE = 60, 4, 3, 0.9
+#: Characters on each side of an entity that count as near, the least letters of a revealing word, and the threshold.
+NEAR, LEAST_LETTERS, DISCLOSURE = 60, 4, 0.9
+#: Documents that a word is taken to have besides those counted, with entities as usual there: little evidence tells less.
+PRIOR = 0.5
+LETTER = r"[\p{L}\p{M}\p{N}]"
+WORD = rf"(?<!{LETTER})[\p{{L}}\p{{M}}]{{{LEAST_LETTERS},}}+(?!\p{{N}})"
 
 
-def spans(text: Column, pattern: str) -> Column:
+def spans(text: Column, pattern: str | Column) -> Column:
     """Matches of a pattern, leftmost first and without overlap: an array of (start, end, value) in code points."""
     found = F.expr("array()").cast("array<struct<start:int,end:int,value:string>>")
 
@@ -84,39 +89,71 @@ def entities(docs: DataFrame) -> DataFrame:
     return tables.texts(docs).select("doc_id", "text", F.concat(*each).alias("entities"))
 
 
-def company(found: DataFrame) -> DataFrame:
-    """(doc_id, entity, term, start, end): the words near each entity, the entities themselves left out."""
-    one = found.where("size(entities) > 0").select("doc_id", "text", "entities", F.explode("entities").alias("e"))
-    begin = F.greatest(F.lit(0), F.col("e.start") - NEAR)
-    near = F.substring("text", begin + 1, F.col("e.end") + NEAR - begin)
-    word = rf"(?<=\s)[\p{{L}}]{{{LEAST_LETTERS},}}(?=[\s.,;:!?])"
-    terms = one.select(
-        "doc_id", "entities", F.concat("e.kind", F.lit(":"), "e.value").alias("entity"), begin.alias("begin"), F.explode(spans(near, word)).alias("t")
+def blanked(text: Column, found: Column) -> Column:
+    """The text with every entity replaced by as many spaces, so that places stay the same."""
+
+    def step(done: Column, s: Column) -> Column:
+        gap = F.repeat(F.lit(" "), s["end"] - F.greatest(done["at"], s["start"]))
+        return F.struct(
+            F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), gap).alias("out"),
+            F.greatest(done["at"], s["end"]).alias("at"),
+        )
+
+    cuts = F.array_sort(F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
+    return F.when(F.size(cuts) == 0, text).otherwise(F.aggregate(cuts, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step, rest))
+
+
+def subjects(entity: Column) -> Column:
+    """What a word can reveal of an entity: its value, and the mail domain, network, card issuer or dialling code it shares with others.
+
+    The kind alone is none of them, since the mask shows it anyway.
+    """
+    value, kind = entity["value"], entity["kind"]
+    group = (
+        F.when(kind == "email", F.lower(F.substring_index(value, "@", -1)))
+        .when(kind == "ip", F.substring_index(value, ".", 2))
+        .otherwise(F.substring(digits(value), 1, 6))
     )
-    start, end = F.col("begin") + F.col("t.start"), F.col("begin") + F.col("t.end")
-    clear = ~F.exists("entities", lambda x: (x["start"] < end) & (x["end"] > start))
-    return terms.where(clear).select("doc_id", "entity", F.lower("t.value").alias("term"), start.alias("start"), end.alias("end"))
+    return F.array(F.concat(kind, F.lit(":"), value), F.concat(kind, F.lit(" of "), group))
+
+
+def company(holders: DataFrame) -> DataFrame:
+    """(doc_id, subject, term): the whole words near each entity, the entities themselves left out."""
+    one = holders.select("doc_id", "text", F.explode("entities").alias("e"))
+    # one character more on each side tells whether the outermost words are whole
+    begin = F.greatest(F.lit(0), F.col("e.start") - NEAR - 1)
+    end = F.col("e.end") + NEAR + 1
+    near = F.substring("text", begin + 1, end - begin)
+    near = F.when(F.col("e.start") > NEAR, F.regexp_replace(near, rf"\A{LETTER}+", "")).otherwise(near)
+    near = F.when(F.length("text") >= end, F.regexp_replace(near, rf"(?<!{LETTER}){LETTER}++\z", "")).otherwise(near)
+    terms = one.select("doc_id", subjects(F.col("e")).alias("subjects"), F.explode(F.array_distinct(F.regexp_extract_all(F.lower(near), F.lit(WORD), F.lit(0)))).alias("term"))
+    return terms.select("doc_id", F.explode("subjects").alias("subject"), "term").distinct()
 
 
-def revealing_terms(found: DataFrame) -> DataFrame:
-    """(doc_id, start, end) of the words that disclose a nearby entity beyond the threshold.
+def revealing_words(found: DataFrame) -> DataFrame:
+    """(doc_id, forms): the words of each document that disclose an entity in it beyond the threshold, as they are spelt there.
 
-    Document counts of words cover the whole corpus and are combined before the shuffle, so
-    that a word in every document costs no more than a rare one.
+    A word is judged by the company it keeps near entities, and listed for every document that
+    holds the entity, wherever it stands. Document counts of words cover the whole corpus and
+    are combined before the shuffle, so that a word in every document costs no more than a rare one.
     """
-    near = tables.written(company(found))
+    holders = tables.written(found.where("size(entities) > 0").select("doc_id", "entities", blanked(F.col("text"), F.col("entities")).alias("text")))
+    near = tables.written(company(holders))
     total = F.lit(found.select("doc_id").count())
-    known = near.select("entity", "doc_id").distinct().groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= SUPPORT)
-    pairs = near.select("entity", "term", "doc_id").distinct().groupBy("entity", "term").agg(F.count("*").alias("n_both")).join(known, "entity")
-    pairs = pairs.where(F.col("n_both") >= SUPPORT).withColumn("word", F.xxhash64("term"))
+    held = holders.select("doc_id", F.explode("entities").alias("e")).select("doc_id", F.explode(subjects(F.col("e"))).alias("subject")).distinct()
+    known = held.groupBy("subject").agg(F.count("*").alias("n_subject"))
+    pairs = near.groupBy("subject", "term").agg(F.count("*").alias("n_both")).join(known, "subject").withColumn("word", F.xxhash64("term"))
     everywhere = (
-        found.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
+        found.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
         .groupBy(F.xxhash64("term").alias("word"))
         .agg(F.count("*").alias("n_term"))
     )
-    shared = F.log(F.col("n_both") * total / (F.col("n_entity") * F.col("n_term")))
-    told = pairs.join(everywhere, "word").where(shared >= DISCLOSURE * F.log(total / F.col("n_entity"))).select("entity", "term")
-    return near.join(told, ["entity", "term"]).select("doc_id", "start", "end").distinct()
+    usual = F.col("n_subject") / total
+    given = (F.col("n_both") + PRIOR * usual) / (F.col("n_term") + PRIOR)
+    told = pairs.join(everywhere, "word").where((given > usual) & (F.log(given / usual) >= -DISCLOSURE * F.log(usual))).select("subject", "term")
+    spelt = holders.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))).alias("form")).withColumn("term", F.lower("form"))
+    return spelt.join(told, "term").join(held, ["doc_id", "subject"]).groupBy("doc_id").agg(F.collect_set("form").alias("forms"))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
@@ -126,8 +163,11 @@ def sanitise(docs: DataFrame) -> DataFrame:
     empty; rows without a doc_id are left out; repeated rows get the same findings each.
     """
     found = entities(docs)
-    terms = revealing_terms(found).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("terms"))
-    both = found.join(terms, "doc_id", "left").withColumn("terms", F.coalesce("terms", F.expr("array()").cast("array<struct<start:int,end:int>>")))
+    both = found.join(revealing_words(found), "doc_id", "left")
+    listed = F.concat(F.lit(rf"(?<!{LETTER})(?:"), F.array_join("forms", "|"), F.lit(rf")(?!{LETTER})"))
+    places = F.transform(spans(blanked(F.col("text"), F.col("entities")), listed), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+    none = F.expr("array()").cast("array<struct<start:int,end:int>>")
+    both = both.withColumn("terms", F.when(F.col("forms").isNull(), none).otherwise(places))
     return both.select("doc_id", "entities", "terms", masked(F.col("text"), F.col("entities"), F.col("terms")).alias("clean"))
 
 

@@ -35,6 +35,17 @@ def test_personal_data_and_the_words_that_reveal_it(table, prose, odd_rows):
     assert disclosure.sanitise(table([])).count() == 0
 
 
+def test_words_that_reveal_rare_entities(table, prose):
+    # names, addresses and numbers are made up for the test
+    rows = [(1, f"{prose(1, 12)} Quandorian bob@one.example.org {prose(2, 12)}")]
+    rows += [(10 + i, f"{prose(20 + i, 12)} Vexalith user{i}@two.example.org {prose(30 + i, 12)}") for i in range(5)]
+    rows += [(200 + i, prose(300 + i, 60)) for i in range(100)]
+    got = {r.doc_id: r.clean for r in disclosure.sanitise(table(rows)).collect()}
+    assert got[1] == dict(rows)[1].replace("Quandorian bob@one.example.org", "[REMOVED] [EMAIL]")
+    assert all(got[10 + i] == dict(rows)[10 + i].replace(f"Vexalith user{i}@two.example.org", "[REMOVED] [EMAIL]") for i in range(5))
+    assert all(got[i] == text for i, text in rows if i >= 200)
+
+
 def test_long_runs_of_digits_and_letters(table):
     rows = [(1, "7" * 200_000), (2, "a" * 100_000), (3, "1." * 50_000)]
     assert [len(r.entities) > 0 for r in disclosure.entities(table(rows)).orderBy("doc_id").collect()] == [False, False, True]
