@@ -46,6 +46,15 @@ def test_words_that_reveal_rare_entities(table, prose):
     assert all(got[i] == text for i, text in rows if i >= 200)
 
 
+def test_revealing_words_go_wherever_they_stand(table, prose):
+    # names and addresses are made up for the test
+    rows = [(i, f"Quandorian ann@one.example.org {prose(i, 40)} (QUANDORIAN) {prose(50 + i, 40)} Quandorian") for i in range(1, 9)]
+    rows += [(9, f"ann@one.example.org {prose(4, 40)} quandorian, {prose(5, 9)}")] + [(200 + i, prose(300 + i, 60)) for i in range(100)]
+    got = {r.doc_id: r for r in disclosure.sanitise(table(rows)).collect()}
+    assert [len(got[i].terms) for i in (1, 8, 9, 200)] == [3, 3, 1, 0]
+    assert not any("quandorian" in r.clean.lower() for r in got.values())
+
+
 def test_long_runs_of_digits_and_letters(table):
     rows = [(1, "7" * 200_000), (2, "a" * 100_000), (3, "1." * 50_000)]
     assert [len(r.entities) > 0 for r in disclosure.entities(table(rows)).orderBy("doc_id").collect()] == [False, False, True]
