@@ -42,8 +42,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Deal the documents into padded batches."""
-    return packing.pack(packing.segments(docs))
+    """Deal the documents into padded batches, each sequence with its text as the stages before left it."""
+    return packing.pack(packing.texts_in_segments(docs))
 
 
 STAGES = [

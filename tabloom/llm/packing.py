@@ -18,11 +18,12 @@ CONTEXT = 4096
 BUCKETS = 16
 BATCH_TOKENS = 65_536
 SHARD_ROWS = 100_000
+TOKEN = r"[\p{L}\p{M}\p{N}]++|[^\s\p{L}\p{M}\p{N}]"
 
 
 def token_count(text: Column) -> Column:
     """Tokens of a text, counted as words and single punctuation marks; null counts as empty."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[\p{L}\p{M}\p{N}]++|[^\s\p{L}\p{M}\p{N}]")), F.lit(0))
+    return F.coalesce(F.regexp_count(text, F.lit(TOKEN)), F.lit(0))
 
 
 def boundaries(histogram: dict[int, int], buckets: int) -> list[int]:
@@ -100,6 +101,21 @@ def segments(docs: DataFrame, context: int = CONTEXT) -> DataFrame:
     )
 
 
+def texts_in_segments(docs: DataFrame, context: int = CONTEXT) -> DataFrame:
+    """The same sequences with their text: (doc_id, segment, n_tokens, text).
+
+    White space stays with the token before it, so a document's segments in order make up its text.
+    """
+    counted = tables.texts(docs).withColumn("total", token_count(F.col("text")))
+    pieces = F.regexp_extract_all("text", F.lit(rf"(?:\A\s++)?(?:{TOKEN})\s*+"), F.lit(0))
+    starts = F.sequence(F.lit(1), F.col("total"), F.lit(context))
+    cut = tables.let(pieces, lambda p: F.transform(starts, lambda at: F.array_join(F.slice(p, at, F.lit(context)), "")))
+    parts = F.when(F.col("total") <= context, F.array("text")).otherwise(cut)
+    return counted.select("doc_id", "total", F.posexplode(parts).alias("segment", "text")).select(
+        "doc_id", "segment", F.least(F.lit(context), F.col("total") - F.col("segment") * context).alias("n_tokens"), "text"
+    )
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Batches of padded sequences for the whole documents table."""
     return pack(segments(tables.read(spark, folder, "documents")))

@@ -136,6 +136,16 @@ def test_stages_keep_columns_and_repeated_rows(spark, small_dir, table, prose, o
     assert sorted(left) == [1, 2, 3, 4, 5, 6, 8, 20, 21, 22]
 
 
+def test_batches_hold_the_cleaned_text(spark, small_dir, table, prose):
+    rows = [(1, f"{prose(90, 30)}\n{prose(91, 30)}"), (2, f"{prose(92, 30)}\n{prose(91, 30)}\n"), (3, f" \n{prose(93, 9000)}, é!  \n"), (4, " \t")]
+    left = corpus_pipeline.drop_repeated_lines(spark, table(rows), small_dir)
+    parts = {}
+    for r in corpus_pipeline.pack(spark, left, small_dir).orderBy("doc_id", "segment").collect():
+        parts.setdefault(r.doc_id, []).append(r.text)
+    assert {i: "".join(p) for i, p in parts.items()} == {r.doc_id: r.text for r in left.collect()}
+    assert parts[2] == [f"{prose(92, 30)}\n"] and len(parts[3]) == 3
+
+
 def test_pipeline(spark, small_dir):
     out = corpus_pipeline.run(spark, small_dir)
     assert 50 < out.select("doc_id").distinct().count() < 200
