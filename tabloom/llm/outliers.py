@@ -1,8 +1,10 @@
 """Quality rules: simple limits, and outliers among the documents of one language and source.
 
-The outlier test fits a minimum covariance determinant (MCD) estimate to each group: from a
-median-based start, it repeatedly refits mean and covariance to the share of documents
-nearest to the present centre, so that junk doesn't shape the picture of what is usual.
+The outlier test fits a minimum covariance determinant (MCD) estimate to each group: mean and
+covariance of the half of its documents that lie closest together, so that junk doesn't shape
+the picture of what is usual. Refits to the nearest half start from several fixed points and
+go on until the determinant no longer falls; the smallest one wins. Small groups lean on the
+estimate of their language, and that on the one of the whole corpus.
 """
 
 from __future__ import annotations
@@ -15,12 +17,15 @@ from pyspark.sql import functions as F
 from tabloom.llm import tables
 from tabloom.llm.tables import let
 
-#: The statistics compared, each a rate, and the spread taken as the least that matters.
-FEATURES = {"word_length": 0.1, "symbol_rate": 0.1, "dup_line_rate": 0.15, "repeat_rate": 0.15}
-#: Share of each group that the estimate is fitted to, and the number of refits.
-CORE, REFITS = 0.75, 2
-#: Squared distance beyond which a document is rejected, and the least group that is judged.
-FAR, LEAST_ROWS = 60.0, 40
+#: The statistics compared, each a rate, and the least spread of each. Over half of all documents
+#: have no symbols or repeats at all, so the nearest half shows no spread of these to go by.
+FEATURES = {"word_length": 0.04, "symbol_rate": 0.04, "dup_line_rate": 0.08, "repeat_rate": 0.04}
+#: Quantiles of the statistics that the fits start from, and the least relative fall of the determinant that calls for another refit.
+STARTS, LEAST_FALL = (0.25, 0.5, 0.75), 1e-3
+#: Ratio of the covariance of normal data in four dimensions to that of its nearest half, and the 99.9 % quantile of chi-square.
+WHOLE, FAR = 2.109, 18.467
+#: Different documents that the estimate of the next larger group counts for in a smaller one.
+WEIGHT = 20
 GRAM = 5
 
 
@@ -76,11 +81,12 @@ def statistics(docs: DataFrame) -> DataFrame:
 
 
 def inverse(matrix: Column, size: int) -> Column:
-    """Inverse of a positive definite matrix, an array of rows, by Gauss-Jordan elimination."""
+    """(inverse, determinant) of a positive definite matrix, an array of rows, by Gauss-Jordan elimination."""
 
-    def pivot(m: Column, k: Column) -> Column:
+    def pivot(done: Column, k: Column) -> Column:
+        m = done["inverse"]
         top = m[k]
-        return F.transform(
+        rows = F.transform(
             m,
             lambda row, i: F.transform(
                 row,
@@ -90,69 +96,91 @@ def inverse(matrix: Column, size: int) -> Column:
                 .otherwise(x - row[k] * top[j] / top[k]),
             ),
         )
+        return F.struct(rows.alias("inverse"), (done["determinant"] * top[k]).alias("determinant"))
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(size - 1)), matrix, pivot)
+    return F.aggregate(F.sequence(F.lit(0), F.lit(size - 1)), F.struct(matrix.alias("inverse"), F.lit(1.0).alias("determinant")), pivot)
 
 
-def squared_distance(x: Column, centre: Column, precision: Column) -> Column:
-    """Squared Mahalanobis distance of a vector."""
-    dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda p, q: p * q), F.lit(0.0), lambda s, v: s + v)
-    return let(F.zip_with(x, centre, lambda p, q: p - q), lambda d: dot(d, F.transform(precision, lambda row: dot(row, d))))
+def squared_distance(n: int) -> Column:
+    """Squared Mahalanobis distance of array ``x`` from ``centre`` by the matrix ``precision``."""
+    off = [F.col("x")[i] - F.col("centre")[i] for i in range(n)]
+    return sum((off[i] * off[j] * F.col("precision")[i][j] * (1 if i == j else 2) for i, j in combinations_with_replacement(range(n), 2)), F.lit(0.0))
 
 
-def distances(rows: DataFrame, groups: list[str], floors: list[float], core: float = CORE, refits: int = REFITS) -> DataFrame:
-    """Add ``distance2``, the squared robust distance of array column ``x`` within its group.
+def nearest_halves(points: DataFrame, floors: list[float]) -> DataFrame:
+    """(key, n, centre, cov): the MCD estimate of each group of different vectors (key, x).
 
-    A spread below its floor counts as the floor, so that a statistic that hardly varies in a
-    group rejects nothing. Groups with a null in their key are groups like any other. Every
-    step is an aggregate by group, combined before it is shuffled.
+    Every step is an aggregate by group, combined before it is shuffled.
     """
     n = len(floors)
-    same = lambda a, b: [a[c].eqNullSafe(b[f"g_{c}"]) for c in groups]
-    named = [F.col(c).alias(f"g_{c}") for c in groups]
-
-    def joined(left: DataFrame, fit: DataFrame) -> DataFrame:
-        return left.join(fit, same(left, fit)).drop(*(f"g_{c}" for c in groups))
-
     each = lambda f: F.array(*(f(i) for i in range(n)))
-    medians = rows.groupBy(*named).agg(each(lambda i: F.percentile_approx(F.col("x")[i], 0.5, 1000)).alias("centre"))
-    off = joined(rows, medians)
-    spread = off.groupBy(*named).agg(
-        F.first("centre").alias("centre"),
-        each(lambda i: F.percentile_approx(F.abs(F.col("x")[i] - F.col("centre")[i]), 0.5, 1000) * 1.4826).alias("sd"),
-        F.count("*").alias("group_rows"),
-    )
-    variance = lambda i: F.pow(F.greatest(F.col("sd")[i], F.lit(floors[i])), 2)
-    fit = spread.select(
-        *(f"g_{c}" for c in groups),
-        "group_rows",
-        "centre",
-        F.array(*(F.array(*(1 / variance(i) if i == j else F.lit(0.0) for j in range(n))) for i in range(n))).alias("precision"),
+    square = lambda f: F.array(*(F.array(*(f(i, j) for j in range(n))) for i in range(n)))
+    quantiles = points.groupBy("key").agg(F.count("*").alias("n"), each(lambda i: F.percentile_approx(F.col("x")[i], list(STARTS), 1000)).alias("q"))
+    spread = lambda i: F.greatest(F.lit(floors[i]), (F.col("q")[i][len(STARTS) - 1] - F.col("q")[i][0]) / 1.349)
+    fit = tables.written(
+        quantiles.select("key", "n", "q", F.explode(F.sequence(F.lit(0), F.lit(len(STARTS) - 1))).alias("start")).select(
+            "key",
+            "start",
+            "n",
+            each(lambda i: F.col("q")[i][F.col("start")]).alias("centre"),
+            square(lambda i, j: F.lit(0.0)).alias("cov"),
+            square(lambda i, j: 1 / F.pow(spread(i), 2) if i == j else F.lit(0.0)).alias("precision"),
+            F.lit(float("inf")).alias("determinant"),
+            F.lit(True).alias("moving"),
+        )
     )
-    distance = squared_distance(F.col("x"), F.col("centre"), F.col("precision"))
-    for _ in range(refits):
-        placed = joined(rows, fit).withColumn("distance2", distance)
-        limit = placed.groupBy(*named).agg(F.percentile_approx("distance2", core, 1000).alias("limit"))
-        near = joined(placed, limit).where("distance2 <= limit")
-        cells = list(combinations_with_replacement(range(n), 2))
-        moments = near.groupBy(*named).agg(
-            F.first("group_rows").alias("group_rows"),
+    cells = list(combinations_with_replacement(range(n), 2))
+    same = ["key", "start"]
+    while not fit.where("moving").isEmpty():
+        placed = points.join(fit.where("moving").select(*same, "centre", "precision"), "key").select(*same, "x", squared_distance(n).alias("distance2"))
+        limit = placed.groupBy(*same).agg(F.percentile_approx("distance2", 0.5, 1000).alias("limit"))
+        moments = placed.join(limit, same).where("distance2 <= limit").groupBy(*same).agg(
             each(lambda i: F.avg(F.col("x")[i])).alias("centre"),
-            F.array(*(F.covar_pop(F.col("x")[i], F.col("x")[j]) for i, j in cells)).alias("cov"),
+            F.array(*(F.covar_pop(F.col("x")[i], F.col("x")[j]) for i, j in cells)).alias("flat"),
         )
-        at = lambda i, j: F.col("cov")[cells.index((min(i, j), max(i, j)))] + (floors[i] ** 2 if i == j else 0.0)
-        matrix = F.array(*(F.array(*(at(i, j) for j in range(n))) for i in range(n)))
-        fit = tables.written(moments.select(*(f"g_{c}" for c in groups), "group_rows", "centre", inverse(matrix, n).alias("precision")))
-    return joined(rows, fit).withColumn("distance2", distance).drop("centre", "precision")
+        at = lambda i, j: F.col("flat")[cells.index((min(i, j), max(i, j)))] * WHOLE + (floors[i] ** 2 if i == j else 0.0)
+        new = moments.select(*same, "centre", square(at).alias("cov")).withColumn("i", inverse(F.col("cov"), n))
+        new = new.select(*same, F.struct("centre", "cov", F.col("i.inverse").alias("precision"), F.col("i.determinant").alias("determinant")).alias("new"))
+        better = F.coalesce(F.col("new.determinant") < F.col("determinant") * (1 - LEAST_FALL), F.lit(False))
+        parts = ["centre", "cov", "precision", "determinant"]
+        fit = tables.written(fit.join(new, same, "left").select(*same, "n", *(F.when(better, F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) for c in parts), better.alias("moving")))
+    best = F.min_by(F.struct("n", "centre", "cov"), F.struct("determinant", "start")).alias("best")
+    return fit.groupBy("key").agg(best).select("key", "best.*")
+
+
+def distances(rows: DataFrame, groups: list[str], floors: list[float]) -> DataFrame:
+    """Add ``distance2``, the squared robust distance of array column ``x`` within its group.
+
+    ``groups`` are columns from the widest to the narrowest. Each group's estimate is averaged
+    with that of the group around it, which counts as much as ``WEIGHT`` documents. Equal vectors
+    count once, so that copies don't pass for what is usual. Groups with a null in their key are
+    groups like any other.
+    """
+    n = len(floors)
+    # the number of columns tells a whole language from its documents without a source
+    key = lambda depth: F.to_json(F.struct(F.lit(depth).alias("depth"), *(F.col(c).alias(f"g{i}") for i, c in enumerate(groups[:depth]))))
+    depths = range(len(groups) + 1)
+    points = tables.written(rows.select(F.explode(F.array(*map(key, depths))).alias("key"), "x").distinct())
+    fits = tables.written(nearest_halves(points, floors))
+    keys = rows.select(*(key(d).alias(f"key{d}") for d in depths)).distinct()
+    mix = lambda old, new: (F.col("n") * new + WEIGHT * old) / (F.col("n") + WEIGHT)
+    for d in depths:
+        keys = keys.join(fits.withColumnRenamed("key", f"key{d}"), f"key{d}")
+        if d:
+            keys = keys.withColumn("centre", F.zip_with("centre0", "centre", mix)).withColumn("cov", F.zip_with("cov0", "cov", lambda a, b: F.zip_with(a, b, mix)))
+        keys = keys.drop("n", "centre0", "cov0")
+        if d < len(groups):
+            keys = keys.withColumnsRenamed({"centre": "centre0", "cov": "cov0"})
+    fit = tables.written(keys.select(F.col(f"key{len(groups)}").alias("key"), "centre", inverse(F.col("cov"), n)["inverse"].alias("precision")))
+    return rows.withColumn("key", key(len(groups))).join(fit, "key").withColumn("distance2", squared_distance(n)).drop("key", "centre", "precision")
 
 
 def judge(docs: DataFrame) -> DataFrame:
     """Every document's counts, whether the limits reject it, its distance, and the verdict.
 
     ``base_failed``: under ten words, or over a fifth of the words repeated. ``kept``: it
-    passed, and lies near the other documents of its language and source that passed. Groups
-    under 40 documents are too small to judge; their documents are kept. Repeated rows are
-    judged alike, each on its own row.
+    passed, and lies near the other documents of its language and source that passed. Repeated
+    rows are judged alike, each on its own row.
     """
     counted = tables.written(statistics(docs))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
@@ -160,13 +188,13 @@ def judge(docs: DataFrame) -> DataFrame:
     vector = F.array(
         F.log(F.greatest(F.lit(1), F.col("word_chars")) / rows),
         F.log1p(F.col("n_symbols") / rows),
-        F.sqrt(F.col("n_dup_lines") / (F.col("n_breaks") + 1)),
-        F.sqrt(F.col("n_repeat_words") / rows),
+        F.col("n_dup_lines") / (F.col("n_breaks") + 1),
+        F.col("n_repeat_words") / rows,
     )
     ready = counted.withColumn("base_failed", failed).withColumn("x", vector)
     placed = distances(ready.where("not base_failed"), ["lang", "source"], list(FEATURES.values()))
     out = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    kept = (F.col("distance2") <= FAR) | (F.col("group_rows") < LEAST_ROWS)
+    kept = F.col("distance2") <= FAR
     return placed.select(*out, kept.alias("kept"), "distance2").unionByName(
         ready.where("base_failed").select(*out, F.lit(False).alias("kept"), F.lit(None).cast("double").alias("distance2"))
     )

@@ -82,6 +82,15 @@ def test_quality_limits_and_outliers(table, prose, odd_rows):
     assert outliers.judge(table([])).count() == 0
 
 
+def test_moderate_junk_is_far(table, prose):
+    # made up for the test: a symbol at every fourth word, and a text with the same word on every second line
+    symbols = " ".join(w + " |" * (i % 4 == 0) for i, w in enumerate(prose(500, 80).split()))
+    repeats = "\nagain\n".join(prose(510 + i, 9) for i in range(12))
+    rows = [(100 + 7 * i + i % 6 + 1, prose(i, 60 + i)) for i in range(80)] + [(50, symbols), (51, repeats)]
+    got = {r.doc_id: r for r in outliers.judge(table(rows)).collect()}
+    assert {i for i, r in got.items() if not r.kept} == {50, 51} and not got[50].base_failed and not got[51].base_failed
+
+
 def test_lists_apply_as_of_the_fetch(spark):
     day = lambda d: dt.datetime(2024, 1, d)
     changes = [("bad", "example.com", True, day(5)), ("bad", "example.com", False, day(10)), ("ads", "www.example.com/x", True, day(1)), (None, "example.org", True, day(1))]
