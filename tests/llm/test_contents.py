@@ -91,6 +91,15 @@ def test_moderate_junk_is_far(table, prose):
     assert {i for i, r in got.items() if not r.kept} == {50, 51} and not got[50].base_failed and not got[51].base_failed
 
 
+def test_junk_in_numbers_is_still_junk(table, prose):
+    junk = lambda seed: " ".join(w + "###" for w in prose(seed, 80).split())
+    good = [(7 * i + 1, prose(i, 60 + i)) for i in range(60)]
+    copies = [(7 * i + 2, junk(500)) for i in range(40)]
+    varied = [(7 * i + 3, junk(600 + i) + " |" * i) for i in range(25)]
+    for bad in (copies, varied):
+        assert {r.doc_id for r in outliers.judge(table(good + bad)).where("kept").collect()} == {i for i, _ in good}
+
+
 def test_lists_apply_as_of_the_fetch(spark):
     day = lambda d: dt.datetime(2024, 1, d)
     changes = [("bad", "example.com", True, day(5)), ("bad", "example.com", False, day(10)), ("ads", "www.example.com/x", True, day(1)), (None, "example.org", True, day(1))]
