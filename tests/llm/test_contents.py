@@ -4,6 +4,7 @@ import datetime as dt
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tabloom.llm import contamination, disclosure, licenses, outliers, packing, urls
@@ -100,6 +101,14 @@ def test_junk_in_numbers_is_still_junk(table, prose):
         assert {r.doc_id for r in outliers.judge(table(good + bad)).where("kept").collect()} == {i for i, _ in good}
 
 
+def test_small_groups_are_judged(table, prose):
+    junk = " ".join(w + "###" for w in prose(500, 80).split())
+    docs = table([(7 * i + 1, prose(i, 60 + i)) for i in range(60)])
+    small = table([(1001, prose(900, 70)), (1002, junk), (1003, prose(901, 90))]).withColumn("source", F.lit("rare"))
+    got = {r.doc_id: r.kept for r in outliers.judge(docs.union(small)).collect()}
+    assert [i for i, kept in got.items() if not kept] == [1002]
+
+
 def test_lists_apply_as_of_the_fetch(spark):
     day = lambda d: dt.datetime(2024, 1, d)
     changes = [("bad", "example.com", True, day(5)), ("bad", "example.com", False, day(10)), ("ads", "www.example.com/x", True, day(1)), (None, "example.org", True, day(1))]
