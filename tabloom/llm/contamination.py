@@ -1,8 +1,7 @@
 """Finding benchmark items in training documents, even when edited.
 
-Runs of a few words from the items are looked for in all documents. The rarest of each
-item's runs, by the number of places that have them, are its seeds. Around every seed, item
-and passage are aligned word by word (Smith-Waterman), so that changed, added and missing
+Runs of a few words from the items are looked for in all documents. Every run found is a
+seed, since an edited copy may have few runs left. Around every seed, item and passage are aligned word by word (Smith-Waterman), so that changed, added and missing
 words lower the score but don't hide a copy.
 """
 
@@ -14,14 +13,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tabloom.llm import sketch, tables
 from tabloom.llm.scan import Words, byte_set, slices
 
 SEED_WORDS = 4
-#: Share of an item's runs that serve as seeds, and the least score of a copy.
-RARE, LEAST_SCORE = 0.5, 0.6
+#: The least score of a copy.
+LEAST_SCORE = 0.6
 MATCH, MISS, GAP = 1.0, -0.5, 0.5
 PUNCTUATION = byte_set(bytes(i for i in range(128) if not chr(i).isalnum()))
 
@@ -110,13 +108,9 @@ def leaks(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE) -> Data
     runs = items.select("item_id", F.posexplode("seeds").alias("place", "seed"))
     near = passages(docs, runs.select("seed"), longest)
     hits = near.select("doc_id", "begin", F.explode(F.arrays_zip("places", "seeds")).alias("s")).select("doc_id", "begin", F.col("s.places").alias("at"), F.col("s.seeds").alias("seed"))
-    # the rarest runs of each item; ties go by place
-    places = runs.join(hits.groupBy("seed").agg(F.count("*").alias("places")), "seed", "left").fillna({"places": 0})
-    order = Window.partitionBy("item_id").orderBy("places", "place")
-    chosen = places.withColumn("rank", F.row_number().over(order)).withColumn("all", F.count("*").over(Window.partitionBy("item_id"))).where(F.col("rank") <= F.ceil(F.col("all") * RARE))
     sizes = items.select("item_id", "words", F.size("words").alias("size"))
     # seeds of one copy lie on about one diagonal: each stretch of an item's length is aligned once
-    starts = hits.join(chosen.select("seed", "item_id", "place"), "seed").join(sizes.select("item_id", "size"), "item_id")
+    starts = hits.join(runs, "seed").join(sizes.select("item_id", "size"), "item_id")
     blocks = starts.select("doc_id", "begin", "item_id", F.floor((F.col("at") - F.col("place")) / F.col("size")).alias("block"), "size").distinct()
     spots = near.select("doc_id", "begin", F.col("words").alias("stretch")).dropDuplicates(["doc_id", "begin"])
     cut = F.greatest(F.lit(0), ((F.col("block") - 0.5) * F.col("size")).cast("int"))

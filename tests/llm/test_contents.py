@@ -74,6 +74,14 @@ def test_edited_benchmark_items(spark, table, prose, odd_rows):
     assert contamination.leaks(table(rows), items.where("item_id = 2")).count() == 0
 
 
+def test_copies_with_many_edits(spark, table, prose):
+    item = prose(5, 40)
+    edited = " ".join("other" if i % 7 == 5 else w for i, w in enumerate(item.split()))
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = contamination.leaks(table([(1, f"{prose(6, 50)} {edited} {prose(7, 20)}"), (2, prose(8, 90))]), items).collect()
+    assert [(r.doc_id, r.score > 0.75) for r in got] == [(1, True)]
+
+
 def test_quality_limits_and_outliers(table, prose, odd_rows):
     good = [(100 + 7 * i + i % 6 + 1, prose(i, 60 + i)) for i in range(80)]
     noisy = [(50, " ".join(w + "###" for w in prose(500, 80).split())), (51, "again and again we say " * 10)]
