@@ -17,7 +17,10 @@ equi-join of ``range(n)`` against the indexed pool.
 
 from __future__ import annotations
 
+import math
+import random
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -215,25 +218,48 @@ class Dependency:
     order_by: str | None = None  # timestamp column of the pool, for 'recent'
 
 
-def pick_keys(
-    spark: SparkSession, pool: DataFrame, dep: Dependency, n: int, seed: int, slot_col: str = "slot"
-) -> DataFrame:
-    """``n`` parent keys for slots 0..n-1 by the dependency's strategy: (slot, key).
+def numbered(pool: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """Distinct pool keys with positions 0..size-1 in the order of their hash, and the size.
 
-    When ``n`` exceeds the pool, every strategy falls back to uniform draws with
-    replacement; otherwise 'recent' takes the n latest keys and 'random' n distinct ones.
+    Only the counts of the hash buckets, a fixed number, reach the driver; they turn places
+    within buckets into positions, without a join.
     """
-    size = pool.count()
-    if size == 0:
-        raise EmptyPoolError(f"no parent key for {dep.foreign_key}")
-    k = dep.parent_key
-    if n > size:
-        picked = draw_with_replacement(spark, pool.select(k), k, n, seed, size, slot_col)
-    elif dep.strategy == "recent":
-        picked = sample_recent(pool, k, dep.order_by, n).select(F.col("idx").alias(slot_col), k)
+    bucket = (hash_bucket(F.xxhash64(key)) + 2 ** (HASH_BUCKET_BITS - 1)).cast("int")
+    placed = pool.select(key).withColumn("_bucket", bucket)
+    counts = dict(placed.groupBy("_bucket").count().collect())
+    before = [0, *accumulate(counts.get(i, 0) for i in range(2**HASH_BUCKET_BITS))]
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(key)) - 1
+    offset = F.split(F.lit(",".join(map(str, before))), ",")[F.col("_bucket")].cast("bigint")
+    return placed.select(key, (offset + within).alias("idx")), before[-1]
+
+
+def shuffled_position(row: Column, size: int, seed: int) -> Column:
+    """A seeded bijection of 0..size-1: different rows get different positions."""
+    step = 1 + random.Random(seed).randrange(min(size, 1 << 20))
+    while math.gcd(step, size) > 1:
+        step += 1
+    return F.pmod(row.cast("bigint") * F.lit(step) + F.lit(random.Random(seed + 1).randrange(size)), F.lit(size).cast("bigint"))
+
+
+def attach_key(rows: DataFrame, row_col: str, n: int, pool: DataFrame, dep: Dependency, seed: int) -> DataFrame:
+    """Fill a dependency's foreign key of ``n`` rows, numbered 0..n-1, by one join on pool positions.
+
+    When ``n`` exceeds the pool, every strategy falls back to uniform draws with replacement;
+    otherwise 'recent' takes the n latest keys and 'random' n distinct ones.
+    """
+    key, row = dep.parent_key, F.col(row_col)
+    if dep.strategy == "recent" and n <= (size := pool.count()):
+        found, position = sample_recent(pool, key, dep.order_by, n), row
+        size = n
     else:
-        picked = sample_random(pool.select(k), k, n, seed).select(F.col("idx").alias(slot_col), k)
-    return picked.withColumnRenamed(k, dep.foreign_key)
+        found, size = numbered(pool, key)
+        if size == 0:
+            raise EmptyPoolError(f"no parent key for {dep.foreign_key}")
+        draw = uniform_index(uniform(seed, "draw", key, row), size)
+        position = shuffled_position(row, size, seed) if n <= size else draw
+    side = found.select(F.col(key).alias(dep.foreign_key), F.col("idx").alias("_position"))
+    side = F.broadcast(side) if size <= BROADCAST_POOL_ROWS else side
+    return rows.drop(dep.foreign_key).withColumn("_position", position.cast("bigint")).join(side, "_position", "left").drop("_position")
 
 
 def assign_foreign_keys(
@@ -242,14 +268,12 @@ def assign_foreign_keys(
     """Fill each dependency's foreign key of ``rows`` (numbered 0..n-1 in ``row_col``).
 
     ``pools`` maps a foreign key to its parent pool (distinct keys, plus the timestamp for
-    'recent').  Each dependency adds one equi-join on the row number.
+    'recent').  Each dependency adds one equi-join.
     """
     n = rows.count()
-    out = rows
     for i, dep in enumerate(deps):
-        picked = pick_keys(spark, pools[dep.foreign_key], dep, n, seed + 7919 * (i + 1), row_col)
-        out = out.drop(dep.foreign_key).join(picked, row_col, "left")
-    return out
+        rows = attach_key(rows, row_col, n, pools[dep.foreign_key], dep, seed + 7919 * (i + 1))
+    return rows
 
 
 def related_rows(df: DataFrame, keys: DataFrame, key: str, columns: list[str]) -> DataFrame:

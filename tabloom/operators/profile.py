@@ -95,22 +95,26 @@ def is_id_name(name: str) -> bool:
 
 @dataclass(frozen=True)
 class ProfileParts:
-    """Which expensive parts to compute; the cheap wide aggregate always runs."""
+    """Which expensive parts to compute; the cheap wide aggregate always runs.
+
+    Without ``ids``, the values of columns that are ids by name aren't counted, so that
+    they are never shuffled."""
 
     strings: bool = True
     samples: bool = True
     quantiles: bool = True
+    ids: bool = True
 
 
 ALL_PARTS = ProfileParts()
-CLASSIFY_ONLY = ProfileParts(strings=True, samples=False, quantiles=False)
-# Generation reads moments, bounds, value sets and samples, never the quartiles.
-FOR_GENERATION = ProfileParts(strings=True, samples=True, quantiles=False)
+CLASSIFY_ONLY = ProfileParts(strings=True, samples=False, quantiles=False, ids=False)
+# Generation reads moments, bounds, value sets, samples and the length of ids, never the quartiles.
+FOR_GENERATION = ProfileParts(strings=True, samples=True, quantiles=False, ids=False)
 
 
 _WIDE_SCHEMA = (
     "total_count bigint, name string, ordinal int, dtype string, kind string, null_count bigint, min double, "
-    "max double, mean double, std double, avg_length double, min_ts timestamp_ntz, max_ts timestamp_ntz, true_count bigint"
+    "max double, mean double, std double, avg_length double, min_length int, max_length int, min_ts timestamp_ntz, max_ts timestamp_ntz, true_count bigint"
 )
 
 
@@ -129,7 +133,7 @@ def _wide_stats(df: DataFrame) -> DataFrame:
             aggs += [F.min(v).alias(p + "min"), F.max(v).alias(p + "max"), F.avg(v).alias(p + "mean"),
                      F.stddev_samp(v).alias(p + "std")]
         elif kind == "string":
-            aggs.append(F.avg(F.length(c)).alias(p + "avg_length"))
+            aggs += [f(F.length(c)).alias(p + name) for name, f in (("avg_length", F.avg), ("min_length", F.min), ("max_length", F.max))]
         elif kind == "datetime":
             w = wallclock(c, f.dataType)
             aggs += [F.min(w).alias(p + "min_ts"), F.max(w).alias(p + "max_ts")]
@@ -144,7 +148,7 @@ def _wide_stats(df: DataFrame) -> DataFrame:
         (
             row["__total"], f.name, i + 1, f.dataType.simpleString(), kind, got(p + "nulls"),
             got(p + "min"), got(p + "max"), got(p + "mean"), got(p + "std"), got(p + "avg_length"),
-            got(p + "min_ts"), got(p + "max_ts"), got(p + "true_count"),
+            got(p + "min_length"), got(p + "max_length"), got(p + "min_ts"), got(p + "max_ts"), got(p + "true_count"),
         )
         for i, f, kind, p in plan
     ]
@@ -212,6 +216,10 @@ def profile_table(
     near-unique comment column as free text rather than as an id)."""
     wide = _wide_stats(df)
     strings = columns_of_kind(df, "string")
+    if not parts.ids:
+        # ids of one length need no sample to tell their pattern
+        told = {r["name"] for r in wide.collect() if is_id_name(r["name"]) and (not parts.samples or r["min_length"] == r["max_length"])}
+        strings = [c for c in strings if c not in told]
     numerics = columns_of_kind(df, "numeric")
     if parts.strings and strings:
         wide = wide.join(_string_stats(df, strings, parts.samples), "name", "left")
@@ -230,7 +238,8 @@ def profile_table(
         ctype = F.when((F.col("name") == col_name) & (ctype != "unknown"), F.lit(forced)).otherwise(ctype)
     head = opt("head", "array<string>")
     value_set = opt("value_set", "array<string>")
-    first_len = F.length(F.element_at(head, 1))
+    same_len = F.when(F.col("min_length") == F.col("max_length"), F.col("min_length"))
+    first_len = F.coalesce(F.length(F.element_at(head, 1)), same_len)
     pattern = F.coalesce(
         *[F.when(first_len == n, F.lit(p)) for n, p in ID_PATTERN_BY_LENGTH.items()], F.lit("custom")
     )
@@ -254,7 +263,7 @@ def profile_table(
         opt("q25", "double").alias("q25"),
         opt("q75", "double").alias("q75"),
         F.when(F.col("kind") == "string", F.coalesce(n_unique, F.lit(0))).cast("bigint").alias("n_unique"),
-        F.when((typed == "id") & head.isNotNull(), pattern).alias("id_pattern"),
+        F.when((typed == "id") & first_len.isNotNull(), pattern).alias("id_pattern"),
         F.when(typed == "id", F.aggregate(head, F.lit(0.0), lambda acc, s: acc + F.length(s)) / F.size(head))
         .when(typed == "text", F.col("avg_length"))
         .alias("avg_length"),

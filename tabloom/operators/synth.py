@@ -177,10 +177,9 @@ def synth_table(
 ) -> DataFrame:
     """``n`` look-alike rows of a profiled dataset.
 
-    With ``day`` (a ``datetime.date``), the main date column falls on that day and the
-    day is part of every hash, so different days never repeat ids; without it, ``run_tag``
-    plays that part.
+    With ``day`` (a ``datetime.date``), the main date column falls on that day.  The day, or
+    ``run_tag`` if given, is part of every hash, so different batches never repeat ids.
     """
-    tag = F.lit(day.isoformat() if day is not None else (run_tag or "undated"))
+    tag = F.lit(run_tag or (day.isoformat() if day is not None else "undated"))
     at = RowCoords(F.col("row_no"), tag, F.lit(day) if day is not None else None)
     return synth_columns(row_frame(spark, n, partitions), profile, seed, dataset, at, overrides, ["row_no"] if keep_row_no else [])

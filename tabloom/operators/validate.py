@@ -139,6 +139,23 @@ def check_unique(df: DataFrame, keys: Sequence[str], dataset: str) -> DataFrame:
     ).withColumn("passed", F.col("duplicates") == 0)
 
 
+def key_usage(columns: Sequence[tuple[str, str, DataFrame, str]]) -> DataFrame:
+    """How often each key occurs in each of some columns: a row per key, a count per column.
+
+    ``columns`` has (kind of key, name of the table, table, column); counts are named
+    ``table.column``. Keys of one kind are compared across tables, exactly, null equal to
+    null. However many columns a table has here, it is read once, and all keys share one shuffle.
+    """
+    parts, names = [], []
+    for name, table in {name: table for _, name, table, _ in columns}.items():
+        own = [(kind, column) for kind, other, _, column in columns if other == name]
+        names += [f"{name}.{column}" for _, column in own]
+        each = [F.struct(F.lit(k).alias("kind"), F.lit(f"{name}.{c}").alias("side"), F.col(c).cast("string").alias("key")) for k, c in own]
+        parts.append(table.select(F.inline(F.array(*each))))
+    long = reduce(lambda a, b: a.unionByName(b), parts)
+    return long.groupBy("kind", "key").agg(*(F.count_if(F.col("side") == n).alias(n) for n in names))
+
+
 def orphan_keys(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Each child key with no parent (exact, null-safe) and how many child rows use it."""
     ck = key_counts(child, [fk])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tabloom.operators import validate as v
 from tabloom.plans.exploration import wallclock_sql
 from tabloom.plans.catalog import DATASETS, ORDER_TS, specs_for_names
-from tabloom.plans.generate import Zone, read_generated
+from tabloom.plans.generate import Zone, read_generated, zone_inventory
 from tabloom.plans.ledger import dataset_status as status_table
 from tabloom.plans.ledger import history_max_dates, next_batch_dates, read_ledger
 from tabloom.sources.parquet import file_inventory, read_table, table_path
@@ -223,36 +223,47 @@ def dataset_status(spark: SparkSession, tables_dir: str, today: dt.date = STATUS
 
 
 def report_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every generation check over the given tables as (check, subject, value, passed, detail)."""
-    t = tables
-    temporal = v.check_temporal(t["shop_orders"], ORDER_TS).select(
+    """Every generation check over the given tables as (check, subject, value, passed, detail).
+
+    Each table's keys are counted once for all checks, so the report takes one pass for
+    dates and one for keys.
+    """
+    temporal = v.check_temporal(tables["shop_orders"], ORDER_TS).select(
         F.lit("temporal").alias("check"), F.col("batch_date").cast("string").alias("subject"),
         F.col("span_days").cast("double").alias("value"), "passed",
         F.concat_ws(" ", F.lit("rows"), F.col("rows").cast("string"), F.lit("first"), F.col("first_date").cast("string"),
                     F.lit("last"), F.col("last_date").cast("string")).alias("detail"),
     )
-    referential = _union(
-        v.check_referential(t[c].select(fk), fk, t[p].select(pk), pk, c, p) for c, fk, p, pk in REFERENCES
-    ).select(
-        F.lit("referential").alias("check"), F.concat("child", F.lit("."), "foreign_key", F.lit("->"), "parent").alias("subject"),
-        F.col("orphan_keys").cast("double").alias("value"), "passed",
-        F.concat_ws(" ", F.lit("child keys"), F.col("child_keys").cast("string"), F.lit("parent keys"),
-                    F.col("parent_keys").cast("string")).alias("detail"),
-    )
-    fanout = _union(v.check_fanout(t[c], t["shop_orders"], c) for c in ORDER_CHILDREN).select(
-        F.lit("fanout").alias("check"), F.col("child").alias("subject"), F.col("ratio").alias("value"),
-        F.lit(None).cast("boolean").alias("passed"),
-        F.concat_ws(" ", F.col("child_rows").cast("string"), F.lit("rows per"), F.col("parent_rows").cast("string")).alias("detail"),
-    )
-    coverage = v.check_coverage(t["customers"], "customer_zip_code_prefix", t["geolocation"], "geolocation_zip_code_prefix").select(
-        F.lit("coverage").alias("check"), F.lit("customers/geolocation").alias("subject"), F.col("coverage_pct").alias("value"),
-        (F.col("rating") == "excellent").alias("passed"), F.col("rating").alias("detail"),
-    )
-    unique = _union(v.check_unique(t[d], [k], d) for d, k in UNIQUE_KEYS).select(
-        F.lit("unique").alias("check"), F.col("dataset").alias("subject"), F.col("duplicates").cast("double").alias("value"),
-        "passed", F.concat_ws(" ", F.lit("key"), F.col("key_column")).alias("detail"),
-    )
-    return _union([temporal, referential, fanout, coverage, unique])
+    places = ("customers", "customer_zip_code_prefix"), ("geolocation", "geolocation_zip_code_prefix")
+    kinds = {(t, k): f"{t}.{k}" for t, k in UNIQUE_KEYS} | dict.fromkeys(places, "postal prefix")
+    kinds |= {(child, fk): kinds[parent, pk] for child, fk, parent, pk in REFERENCES}
+    usage = v.key_usage([(kind, t, tables[t], column) for (t, column), kind in kinds.items()])
+    used = {at: F.col(f"`{at[0]}.{at[1]}`") for at in kinds}
+    count = lambda condition: F.count_if(condition).cast("double")
+    rows = {t: F.coalesce(F.sum(used[t, c]), F.lit(0)).cast("double") for t, c in kinds}
+    keys = {at: count(times > 0) for at, times in used.items()}
+    whole = lambda number: number.cast("long").cast("string")
+
+    def line(check, subject, value, passed, detail):
+        texts = [F.lit(check).alias("check"), F.lit(subject).alias("subject")]
+        return F.struct(*texts, value.alias("value"), passed.cast("boolean").alias("passed"), detail.alias("detail"))
+
+    lines = []
+    for child, fk, parent, pk in REFERENCES:
+        orphans = count((used[child, fk] > 0) & (used[parent, pk] == 0))
+        detail = F.concat_ws(" ", F.lit("child keys"), whole(keys[child, fk]), F.lit("parent keys"), whole(keys[parent, pk]))
+        lines.append(line("referential", f"{child}.{fk}->{parent}", orphans, orphans == 0, detail))
+    for child in ORDER_CHILDREN:
+        detail = F.concat_ws(" ", whole(rows[child]), F.lit("rows per"), whole(rows["shop_orders"]))
+        lines.append(line("fanout", child, F.try_divide(rows[child], rows["shop_orders"]), F.lit(None), detail))
+    left, right = places
+    share = F.coalesce(F.try_divide(count((used[left] > 0) & (used[right] > 0)), keys[right]) * 100, F.lit(0.0))
+    rating = v.coverage_rating(share)
+    lines.append(line("coverage", "customers/geolocation", share, rating == "excellent", rating))
+    for dataset, key in UNIQUE_KEYS:
+        repeats = rows[dataset] - keys[dataset, key]
+        lines.append(line("unique", dataset, repeats, repeats == 0, F.lit(f"key {key}")))
+    return temporal.unionByName(usage.agg(F.array(*lines).alias("lines")).select(F.inline("lines")))
 
 
 def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,10 +281,20 @@ def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_report(spark: SparkSession, zone: Zone, history: Mapping[str, DataFrame]) -> DataFrame:
-    """One verdict row per check and subject over everything generated in a zone.
+    """One verdict row (check, subject, value, passed, detail) per check and subject over a zone's generated rows.
 
-    Tables that the zone lacks are taken from history, as generated rows then refer to those.
+    A failed check doesn't keep the others from running. Datasets that the zone lacks aren't
+    judged; generated rows that refer to one are compared with its history. The zone's files and
+    the state of the ledger are logged alongside.
     """
     specs = specs_for_names(DATASETS)
+    total = zone_inventory(spark, zone).where(F.col("file_path").isNull()).first()
+    log.info("output zone: %s rows in %.3f MiB", total["rows"], total["size_mib"])
+    last = history_max_dates({s.name: history[s.name] for s in specs if s.dated}, specs)
+    for row in status_table(spark, read_ledger(spark, zone.ledger_path), last, specs, dt.date.today()).collect():
+        log.info("ledger: %s %s next %s", row["dataset"], row["status"], row["next_date"])
     generated = {s.name: read_generated(spark, zone, s.name) for s in specs}
-    return report_rows({name: history[name] if df is None else df for name, df in generated.items()})
+    judged = F.regexp_extract(F.regexp_replace("subject", "^customers/", ""), "^[a-z_]+", 0)
+    judged = F.when(F.col("check") == "temporal", "shop_orders").otherwise(judged)
+    report = report_rows({name: history[name] if df is None else df for name, df in generated.items()})
+    return report.where(judged.isin([name for name, df in generated.items() if df is not None]))

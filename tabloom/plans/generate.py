@@ -2,9 +2,11 @@
 
 Profiles are computed on the cluster over the whole history and only the bounded profile
 reaches the driver, where it becomes literal expressions over ``range``.  Foreign keys
-are equi-joins against indexed parent pools.  Outputs are ``batch_date=`` partitions
-written with dynamic overwrite, and the ledger row of a day is appended only after its
-write commits, so a rerun after a crash rewrites the same day and never doubles it.
+are equi-joins against indexed parent pools.
+
+Every batch, dated or not, lies in a folder ``batch_date=<day>/run=<run>``.  The ledger says
+where: a batch exists from the moment its entry is appended, after its files are written.
+What a stopped run left is never read, and its rerun replaces it or writes beside it.
 """
 
 from __future__ import annotations
@@ -25,22 +27,25 @@ from tabloom.functions.rand import uniform, uniform_index
 from tabloom.operators.keys import (
     BROADCAST_POOL_ROWS,
     EmptyPoolError,
+    attach_key,
     dense_index,
     index_pool,
     key_pool,
-    pick_keys,
     recent_order,
     recency_split,
 )
-from tabloom.operators.profile import FOR_GENERATION, profile_rows, profile_table
+from tabloom.operators.profile import FOR_GENERATION, max_calendar_date, profile_rows, profile_table
 from tabloom.operators.synth import RowCoords, synth_columns, synth_table
 from tabloom.plans.catalog import BACKFILL_RATIOS, MARKETPLACE, ORDER_TABLES, ORDER_TS, DatasetSpec, by_level
-from tabloom.plans.ledger import append_ledger_rows, effective_runs, read_ledger, record_run, status_of
-from tabloom.sources.files import list_names
-from tabloom.sources.parquet import write_daily_batch
+from tabloom.plans.ledger import append_ledger_rows, dataset_status, effective_runs, read_ledger, record_run, recorded_batches, status_of
+from tabloom.sources.parquet import file_inventory, union_batches, write_daily_batch
 
 log = logging.getLogger(__name__)
 
+# The folders of a batch, and the run of one that its day alone identifies.
+BATCH_COLUMNS = ["batch_date", "run"]
+DAY_RUN = "day"
+
 RUN_SCHEMA = "dataset string, status string, batch_date date, rows bigint"
 RELATED_SCHEMA = "dataset string, status string, rows bigint, batch_date date, error string"
 
@@ -55,33 +60,53 @@ class Zone:
     def dataset_root(self, dataset: str) -> str:
         return f"{self.output_root.rstrip('/')}/{dataset}"
 
-    def batch_path(self, dataset: str, day: dt.date) -> str:
-        return f"{self.dataset_root(dataset)}/batch_date={day.isoformat()}"
-
-    def run_path(self, dataset: str, at: dt.datetime) -> str:
-        return f"{self.dataset_root(dataset)}/run={at.strftime('%Y%m%d_%H%M%S')}"
+    def batch_path(self, dataset: str, day: dt.date, run: str = DAY_RUN) -> str:
+        return f"{self.dataset_root(dataset)}/batch_date={day.isoformat()}/run={run}"
 
 
 def read_generated(spark: SparkSession, zone: Zone, dataset: str) -> DataFrame | None:
-    """Everything generated so far for a dataset, or None before its first batch.
+    """Everything generated so far for a dataset, or None before its first recorded batch.
 
-    Only a folder that isn't there, or has no batch yet, counts as none; one that can't be
-    read is an error, as children would otherwise take historical keys instead.
+    Each batch is read from the folder that its latest ledger entry names, so that appending
+    an entry moves a batch to another place at once. Batches without an entry don't count.
     """
-    root = zone.dataset_root(dataset)
-    if all(name.startswith((".", "_")) for name in list_names(spark, root)):
-        return None
-    return spark.read.parquet(root)
+    where = recorded_batches(read_ledger(spark, zone.ledger_path), dataset)
+    folders = sorted(r.folder for r in where.select("folder").distinct().collect())
+    parts = [
+        spark.read.parquet(zone.dataset_root(folder)).join(where.where(F.col("folder") == folder), BATCH_COLUMNS, "left_semi")
+        for folder in folders
+    ]
+    return union_batches(parts) if parts else None
 
 
-def write_batch(df: DataFrame, zone: Zone, spec: DatasetSpec, day: dt.date) -> str:
-    """Write one day's rows as that day's batch, replacing only that day."""
-    path = zone.batch_path(spec.name, day)
-    out = df.drop(spec.batch_column) if spec.batch_column in df.columns else df
-    out.write.mode("overwrite").option("compression", "snappy").parquet(path)
+def zone_inventory(spark: SparkSession, zone: Zone) -> DataFrame:
+    """Rows, columns and MiB of each file in the folders that hold batches, and in total."""
+    ledger = read_ledger(spark, zone.ledger_path)
+    folders = {r.folder for name in MARKETPLACE for r in recorded_batches(ledger, name).select("folder").distinct().collect()}
+    return file_inventory(spark, {folder: zone.dataset_root(folder) for folder in sorted(folders)})
+
+
+def write_batch(df: DataFrame, zone: Zone, spec: DatasetSpec, day: dt.date, run: str = DAY_RUN) -> str:
+    """Write one run's rows as its batch, replacing only that batch."""
+    path = zone.batch_path(spec.name, day, run)
+    df.drop(*BATCH_COLUMNS).write.mode("overwrite").option("compression", "snappy").parquet(path)
     return path
 
 
+def run_of(ledger: DataFrame, spec: DatasetSpec, executed_at: dt.datetime) -> str:
+    """Name of a dataset's next run. The day names a dated batch; others go by time and number, so that each is kept."""
+    if spec.dated:
+        return DAY_RUN
+    number = ledger.where((F.col("event") == "run") & (F.col("dataset") == spec.name)).count() + 1
+    return f"at{executed_at:%H%M%S}-{number}"
+
+
+def parent_rows(spark: SparkSession, name: str, history: Mapping[str, DataFrame], zone: Zone | None) -> DataFrame:
+    """The generated rows of a parent if there are any, else its history."""
+    generated = read_generated(spark, zone, name) if zone is not None else None
+    return history[name] if generated is None else generated
+
+
 def parent_pools(
     spark: SparkSession, spec: DatasetSpec, history: Mapping[str, DataFrame], zone: Zone | None
 ) -> dict[str, DataFrame]:
@@ -106,6 +131,11 @@ def parent_pools(
     return pools
 
 
+def collected_profiles(history: Mapping[str, DataFrame], datasets: Sequence[str]) -> dict[str, list]:
+    """What generation needs to know of each dataset's history: a row per column."""
+    return dict(zip(datasets, map_concurrently(lambda t: profile_rows(profile_table(history[t], t, FOR_GENERATION)), datasets)))
+
+
 def generate_day(
     spark: SparkSession,
     spec: DatasetSpec,
@@ -116,26 +146,28 @@ def generate_day(
     zone: Zone | None = None,
     run_tag: str | None = None,
     with_keys: bool = True,
+    profiles: Mapping[str, list] | None = None,
 ) -> DataFrame:
-    """``n`` rows of one dataset for one day (or one undated run), foreign keys filled."""
+    """``n`` rows of one dataset for one day, or for the run that ``run_tag`` names, foreign keys filled.
+
+    ``profiles`` has the collected profiles of datasets that needn't be profiled again.
+    """
     if spec.generator == "postal_region":
         from tabloom.plans.parents import geolocation_rows
 
         link = spec.parents[0]
-        rows = geolocation_rows(spark, history[link.parent], history["postal_regions"], n, seed, link.dependency.parent_key)
+        parent = parent_rows(spark, link.parent, history, zone)
+        rows = geolocation_rows(spark, parent, history["postal_regions"], n, seed, link.dependency.parent_key, history[spec.name])
         return rows.select(*[f.name for f in history[spec.name].schema.fields])
-    profile = profile_rows(profile_table(history[spec.name], spec.name, FOR_GENERATION))
+    profile = (profiles or {}).get(spec.name) or profile_rows(profile_table(history[spec.name], spec.name, FOR_GENERATION))
     rows = synth_table(spark, profile, n, seed, spec.name, day=day, run_tag=run_tag, keep_row_no=True,
                        overrides={spec.batch_column: F.lit(day)} if day is not None else None)
     if with_keys and spec.parents:
         pools = parent_pools(spark, spec, history, zone)
         for i, link in enumerate(spec.parents):
             dep = link.dependency
-            picked = pick_keys(spark, pools[dep.foreign_key], dep, n, seed + 7919 * (i + 1), "row_no")
-            rows = rows.withColumnRenamed(dep.foreign_key, "_old").join(picked, "row_no", "left")
-            rows = rows.withColumn(dep.foreign_key, F.col(dep.foreign_key).cast(rows.schema["_old"].dataType)).drop("_old")
-    cols = [f.name for f in history[spec.name].schema.fields]
-    return rows.select(*cols)
+            rows = attach_key(rows, "row_no", n, pools[dep.foreign_key], dep, seed + 7919 * (i + 1))
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in history[spec.name].schema.fields])
 
 
 def synth_increment(
@@ -152,21 +184,18 @@ def synth_increment(
 ) -> DataFrame:
     """Generate, write and record one dataset's next batch unless it already ran today.
 
-    Dated datasets write under ``batch_date=<next date>``; undated ones under the run's
-    date and time.  Returns one status row (dataset, status, batch_date, rows).
+    The batch of a dated dataset belongs to its next date; that of an undated one to the
+    date and time of the run.  Returns one status row (dataset, status, batch_date, rows).
     """
     n = spec.daily_rows if n is None else n
     ledger = read_ledger(spark, zone.ledger_path)
     st = status_of(spark, ledger, history.get(spec.name), spec, today)
     if not st["can_generate_today"] and not force:
         return spark.createDataFrame([(spec.name, "skipped", None, 0)], RUN_SCHEMA)
-    day = st["next_date"] if spec.dated else None
-    df = generate_day(spark, spec, history, n, day, seed, zone, run_tag=executed_at.isoformat(), with_keys=with_keys)
-    if day is not None:
-        path = write_batch(df, zone, spec, day)
-    else:
-        path = zone.run_path(spec.name, executed_at)
-        df.write.mode("overwrite").option("compression", "snappy").parquet(path)
+    day, run = st["next_date"] if spec.dated else None, run_of(ledger, spec, executed_at)
+    tag = None if spec.dated else f"{executed_at.date()} {run}"
+    df = generate_day(spark, spec, history, n, day, seed, zone, run_tag=tag, with_keys=with_keys)
+    path = write_batch(df, zone, spec, day or executed_at.date(), run)
     record_run(spark, zone.ledger_path, spec.name, day, executed_at, n, path)
     return spark.createDataFrame([(spec.name, "generated", day, n)], RUN_SCHEMA)
 
@@ -181,35 +210,42 @@ def synth_related_tables(
     seed: int = 0,
     datasets: Sequence[str] = ORDER_TABLES,
     force: bool = False,
+    profiles: Mapping[str, list] | None = None,
 ) -> DataFrame:
     """One day of orders and their children, parents first, every foreign key drawn from
     the generated parents of this run.
 
     Datasets of one dependency level are independent, so they are generated and written
-    side by side; their ledger rows are appended one by one after their writes.  A
+    side by side; their ledger rows are appended together after their writes.  A
     failure is reported per dataset and does not stop unrelated tables. After a stop, a
     rerun on the same day gives the missing children the day of the orders that the ledger
-    has, so that it replaces what the stopped run wrote. ``force`` generates another day
-    for datasets that already ran today.
+    has. ``force`` generates another day, or another run of undated datasets, for those that
+    already ran today; earlier batches stay.
     """
     rows = dict(rows or {})
     results: dict[str, tuple] = {}
     run_day: list[dt.date] = []  # undated children land with the orders of this run
     ledger = read_ledger(spark, zone.ledger_path)
+    no_history = spark.createDataFrame([], "dataset string, history_max_date date")
+    states = {r.dataset: r for r in dataset_status(spark, ledger, no_history, [MARKETPLACE[d] for d in datasets], today).collect()}
 
     def run(name: str):
-        spec = MARKETPLACE[name]
+        spec, state = MARKETPLACE[name], states[name]
         n = rows.get(name, spec.daily_rows)
         try:
-            st = status_of(spark, ledger, history.get(name), spec, today)
-            if not st["can_generate_today"] and not force:
+            next_day = state.next_date
+            if spec.dated and next_day is None:
+                next_day = history[name].agg(F.date_add(max_calendar_date(history[name], spec.date_column), 1)).first()[0]
+            if not state.can_generate_today and not force:
                 if name == "shop_orders":
-                    run_day.append(st["last_synthetic_date"])
-                return (name, "skipped", 0, st["next_date"], None), None
-            day = st["next_date"] if spec.dated else (run_day[0] if run_day else today)
-            df = generate_day(spark, spec, history, n, day, seed, zone, run_tag=executed_at.isoformat())
-            path = write_batch(df, zone, spec, day)
-            return (name, "success", n, day, None), (name, day if spec.dated else None, n, path)
+                    run_day.append(state.last_synthetic_date)
+                return (name, "skipped", 0, next_day, None), None
+            day = next_day if spec.dated else (run_day[0] if run_day else today)
+            run = run_of(ledger, spec, executed_at)
+            tag = None if spec.dated else f"{day} {run}"
+            df = generate_day(spark, spec, history, n, day, seed, zone, run_tag=tag, profiles=profiles)
+            path = write_batch(df, zone, spec, day, run)
+            return (name, "success", n, day, None), (name, "run", day if spec.dated else None, executed_at.date(), executed_at, n, path)
         except Exception as exc:
             log.exception("generation of %s failed", name)
             return (name, "failed", 0, None, str(exc)), None
@@ -217,13 +253,11 @@ def synth_related_tables(
     ordered = by_level(datasets)
     for level in sorted({MARKETPLACE[n].level for n in ordered}):
         names = [n for n in ordered if MARKETPLACE[n].level == level]
-        for (row, done) in map_concurrently(run, names):
-            results[row[0]] = row
-            if done is not None:
-                name, day, n, path = done
-                record_run(spark, zone.ledger_path, name, day, executed_at, n, path)
-                if name == "shop_orders":
-                    run_day.append(row[3])
+        done = map_concurrently(run, names)
+        results |= {row[0]: row for row, _ in done}
+        if entries := [entry for _, entry in done if entry is not None]:
+            append_ledger_rows(spark, zone.ledger_path, entries)
+        run_day += [row[3] for row, entry in done if entry is not None and row[0] == "shop_orders"]
     return spark.createDataFrame([results[n] for n in datasets], RELATED_SCHEMA)
 
 
@@ -292,10 +326,10 @@ def _of_day(values: Sequence[int]) -> Column:
     return F.element_at(F.array(*[F.lit(v).cast("bigint") for v in values]), (F.col("day_idx") + 1).cast("int"))
 
 
-def _generated_children(spark, name, profile, start, day_indexes, per_day, orders, upto, history, seed) -> DataFrame:
+def _generated_children(spark, name, profile, start, day_indexes, per_day, orders, upto, others, seed) -> DataFrame:
     """Children of the written orders: slot j of day k takes the j-th most recent order
     up to day k, or a uniform draw among them when a day needs more keys than
-    there are orders so far; product and seller keys come from the source tables."""
+    there are orders so far; ``others`` has the rows of the other parents."""
     spec = MARKETPLACE[name]
     frame = _days_frame(spark, day_indexes, per_day, start)
     if not all(upto[i] for i in day_indexes):
@@ -308,7 +342,7 @@ def _generated_children(spark, name, profile, start, day_indexes, per_day, order
     overrides: dict[str, Column] = {"order_id": F.col("_fk_order_id")}
     for i, link in enumerate(spec.parents[1:]):
         dep = link.dependency
-        pool = history[link.parent].select(dep.parent_key).where(F.col(dep.parent_key).isNotNull()).distinct()
+        pool = others[link.parent].select(dep.parent_key).where(F.col(dep.parent_key).isNotNull()).distinct()
         frame = _attach_pool(frame, pool, dep.parent_key, f"_fk_{dep.foreign_key}", per_day, seed + 31 * (i + 2), dep.foreign_key)
         overrides[dep.foreign_key] = F.col(f"_fk_{dep.foreign_key}")
     at = RowCoords(F.col("slot"), F.col("day").cast("string"), F.col("day"))
@@ -344,6 +378,7 @@ def synth_backfill(
     orders_per_day: int,
     executed_at: dt.datetime,
     seed: int = 0,
+    profiles: Mapping[str, list] | None = None,
 ) -> DataFrame:
     """Generate ``days`` consecutive daily batches of the four order tables.
 
@@ -357,24 +392,24 @@ def synth_backfill(
     """
     end = start + dt.timedelta(days=days - 1)
     sizes = backfill_sizes(orders_per_day)
-    profiles = dict(zip(ORDER_TABLES, map_concurrently(
-        lambda t: profile_rows(profile_table(history[t], t, FOR_GENERATION)), ORDER_TABLES
-    )))
+    profiles = profiles or collected_profiles(history, ORDER_TABLES)
     ledger = read_ledger(spark, zone.ledger_path)
     todo = {}
     for t in ORDER_TABLES:
         done = recorded_days(ledger, t, start, end)
         todo[t] = [i for i in range(days) if start + dt.timedelta(days=i) not in done]
     if todo["shop_orders"]:
-        orders = _generated_orders(spark, profiles["shop_orders"], start, todo["shop_orders"], sizes["shop_orders"], history["customers"], seed)
+        customers = parent_rows(spark, "customers", history, zone)
+        orders = _generated_orders(spark, profiles["shop_orders"], start, todo["shop_orders"], sizes["shop_orders"], customers, seed)
         _write_backfill_table(spark, zone, "shop_orders", orders, start, todo["shop_orders"], sizes, executed_at)
     children = [t for t in ORDER_TABLES if t != "shop_orders" and todo[t]]
     if children:
         orders, upto = _written_orders(spark, zone, start, days)
         orders = orders.persist(StorageLevel.MEMORY_AND_DISK)  # every child table joins them
         try:
+            others = {p: parent_rows(spark, p, history, zone) for p in ("products", "sellers")}
             for t in children:
-                df = _generated_children(spark, t, profiles[t], start, todo[t], sizes[t], orders, upto, history, seed)
+                df = _generated_children(spark, t, profiles[t], start, todo[t], sizes[t], orders, upto, others, seed)
                 _write_backfill_table(spark, zone, t, df.drop("day_idx"), start, todo[t], sizes, executed_at)
         finally:
             orders.unpersist()
@@ -383,7 +418,7 @@ def synth_backfill(
 
 def _write_backfill_table(spark, zone, name, df, start, day_indexes, sizes, executed_at) -> None:
     """One partitioned write of a table's days, then their ledger rows."""
-    write_daily_batch(df, zone.dataset_root(name), MARKETPLACE[name].batch_column)
+    write_daily_batch(df.withColumn("run", F.lit(DAY_RUN)), zone.dataset_root(name), *BATCH_COLUMNS)
     written = [start + dt.timedelta(days=i) for i in day_indexes]
     append_ledger_rows(
         spark, zone.ledger_path,

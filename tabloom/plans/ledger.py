@@ -50,6 +50,16 @@ def effective_runs(ledger: DataFrame) -> DataFrame:
     )
 
 
+def recorded_batches(ledger: DataFrame, dataset: str) -> DataFrame:
+    """(folder, batch_date, run) of each batch of a dataset, by its latest entry that names such a place."""
+    part = lambda i: F.regexp_extract("output_path", "([^/]+)/batch_date=([^/]+)/run=([^/]+)$", i)
+    found = ledger.where((F.col("dataset") == dataset) & F.col("event").isin("run", "merge") & (part(1) != ""))
+    found = found.select(part(1).alias("folder"), part(2).cast("date").alias("batch_date"), part(3).alias("run"), "executed_at", "event")
+    # at the same time, merging comes after writing
+    last = F.max_by("folder", F.struct("executed_at", F.col("event") == "merge"))
+    return found.groupBy("batch_date", "run").agg(last.alias("folder"))
+
+
 def history_max_dates(tables: Mapping[str, DataFrame], specs: Iterable[DatasetSpec]) -> DataFrame:
     """(dataset, history_max_date): latest calendar date of each dated dataset's history."""
     parts = [

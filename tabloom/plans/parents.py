@@ -15,7 +15,6 @@ from tabloom.operators.keys import (
     sample_random,
     sample_recent,
 )
-from tabloom.operators.profile import profile_rows, profile_table
 from tabloom.plans.catalog import MARKETPLACE, ORDER_TS
 from tabloom.sources.parquet import read_table
 
@@ -124,26 +123,24 @@ def enrich_region_specific_first(spark: SparkSession, tables_dir: str, seed: int
     return _customer_regions(spark, tables_dir, True, seed)
 
 
-def postal_pool(spark: SparkSession, customers: DataFrame, key: str) -> DataFrame:
-    """Distinct raw customer postal values; if there are none, the profiled values of a
-    postal-looking column."""
-    pool = customers.select(F.col(key).cast("bigint").alias("zip")).where(F.col("zip").isNotNull()).distinct()
-    if not pool.isEmpty():
-        return pool
-    for prof in profile_rows(profile_table(customers, "customers")):
-        values = prof.get("unique_values") or prof.get("sample_values")
-        if values and any(h in prof["name"].lower() for h in POSTAL_HINTS):
-            return spark.createDataFrame([(v,) for v in values], "zip string").select(
-                normalize_postal(F.col("zip"), customers.schema[prof["name"]].dataType).alias("zip")
-            ).where(F.col("zip").isNotNull())
+def postal_pool(customers: DataFrame, key: str, other: DataFrame | None = None) -> DataFrame:
+    """Distinct raw customer postal values; if there are none, the values of columns that are
+    named like postal codes, in the other table if given."""
+    other = customers if other is None else other
+    columns = [c for c in other.columns if any(h in c.lower() for h in POSTAL_HINTS)]
+    for table, column in [(customers, key), *((other, c) for c in columns)]:
+        pool = table.select(F.col(column).try_cast("bigint").alias("zip")).where(F.col("zip").isNotNull()).distinct()
+        if not pool.isEmpty():
+            return pool
     raise ValueError("no postal values to build geolocation from")
 
 
 def geolocation_rows(spark: SparkSession, customers: DataFrame, regions: DataFrame, n: int, seed: int,
-                     key: str = "customer_zip_code_prefix") -> DataFrame:
+                     key: str = "customer_zip_code_prefix", known: DataFrame | None = None) -> DataFrame:
     """``n`` geolocation rows whose prefixes are drawn from the customers' postal values
-    (without replacement when the pool allows), placed in their postal region."""
-    pool = postal_pool(spark, customers, key)
+    (without replacement when the pool allows), placed in their postal region. If customers
+    have none, those of ``known`` places are drawn."""
+    pool = postal_pool(customers, key, known)
     size = pool.count()
     if n <= size:
         drawn = sample_random(pool, "zip", n, seed).select(F.col("idx").alias("row_no"), "zip")

@@ -47,18 +47,19 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("compression", "snappy").parquet(path)
 
 
-def write_daily_batch(df: DataFrame, root: str, batch_col: str = "batch_date") -> None:
-    """Write rows under their ``batch_col`` partitions, replacing only the dates present.
+def write_daily_batch(df: DataFrame, root: str, *batch_cols: str) -> None:
+    """Write rows under their ``batch_date`` partitions, or those of other columns, replacing only the ones present.
 
-    Rows are rebalanced on the batch column first, so each date lands in a few
+    Rows are rebalanced on the batch columns first, so each date lands in a few
     right-sized files instead of one small file per input partition.
     """
+    batch_cols = batch_cols or ("batch_date",)
     (
-        df.hint("rebalance", batch_col)
+        df.hint("rebalance", *batch_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
-        .partitionBy(batch_col)
+        .partitionBy(*batch_cols)
         .parquet(root)
     )
 

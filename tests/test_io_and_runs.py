@@ -88,7 +88,7 @@ def test_backfill_resumes_without_gaps_or_repeats(spark, scratch, small_dir):
     full = sorted(gen.synth_backfill(spark, tables, whole, start, 4, 20, at, 3).collect())
     resumed = zone("resumed")
     gen.synth_backfill(spark, tables, resumed, start, 2, 20, at, 3)
-    tables["shop_orders"].limit(5).drop("batch_date").write.parquet(f"{resumed.dataset_root('shop_orders')}/batch_date=2025-10-17")
+    tables["shop_orders"].limit(5).drop("batch_date").write.parquet(resumed.batch_path("shop_orders", dt.date(2025, 10, 17)))
     again = sorted(gen.synth_backfill(spark, tables, resumed, start, 4, 20, at, 3).collect())
     assert again == full
     a = spark.read.parquet(whole.dataset_root("order_items")).orderBy("order_id", "order_item_id").collect()
