@@ -24,7 +24,6 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tabloom.functions.rand import hash64, uniform, uniform_index
 
@@ -49,10 +48,8 @@ def hash_bucket(priority: Column, bits: int = HASH_BUCKET_BITS) -> Column:
 
 # An hour (or second) holding more keys than this is split further for ranking.
 HEAVY_BUCKET_ROWS = 1_000_000
-# What splits one exact timestamp shared by very many keys: leading characters of text
-# keys, ranges of this width for integer ones.
-KEY_PREFIX_CHARS = 3
-KEY_RANGE = 100_000
+# Ranges of keys that split one exact timestamp shared by very many of them.
+KEY_RANGES = 256
 _NULL_BUCKET = 2**62
 
 
@@ -70,23 +67,21 @@ def _second_bucket(ts: Column, heavy_hours: list[int] | None) -> Column:
 
 
 def recency_bucket(
-    ts: Column, heavy_hours: list[int] | None = None, heavy_seconds: list[int] | None = None, key: Column | None = None, numeric: bool = False
+    ts: Column, heavy_hours: list[int] | None = None, heavy_seconds: list[int] | None = None, key: Column | None = None, bounds: list | None = None
 ) -> Column:
     """Order-preserving bucket for 'latest first, then key', nulls last.
 
     One bucket per hour; inside heavy hours one per second; inside heavy seconds one per
-    exact timestamp and part of the key, which splits even a single timestamp shared by a
-    third of all keys. Rows without a timestamp are split in the same way. The part keeps
-    the order of the key's own type."""
+    exact timestamp and range of keys, which splits even a single timestamp shared by a
+    third of all keys. Rows without a timestamp are split in the same way."""
     second = _second_bucket(ts, heavy_hours)
-    micros = F.lit(0).cast("bigint")
-    prefix = F.lit(0).cast("bigint") if numeric else F.lit("")
+    micros, part = F.lit(0).cast("bigint"), F.lit(0)
     if heavy_seconds and key is not None:
         hot = second.isin(heavy_seconds)
         micros = F.when(hot & ts.isNotNull(), -F.unix_micros(ts.cast("timestamp"))).otherwise(micros)
-        part = F.floor(key / KEY_RANGE).cast("bigint") if numeric else F.substring(key, 1, KEY_PREFIX_CHARS)
-        prefix = F.when(hot, part).otherwise(prefix)
-    return F.struct(second.alias("s"), micros.alias("u"), prefix.alias("k"))
+        if bounds:
+            part = F.when(hot, F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= key))).otherwise(part)
+    return F.struct(second.alias("s"), micros.alias("u"), part.alias("k"))
 
 
 def heavy_hours(df: DataFrame, ts: str, group: list[str] | None = None) -> list[int]:
@@ -159,16 +154,25 @@ def random_order(pool: DataFrame, key: str, seed: int) -> tuple[Column, list[Col
 
 
 def recent_order(
-    ts: str, key: str, heavy: list[int] | None = None, hot_seconds: list[int] | None = None, numeric: bool = False
+    ts: str, key: str, heavy: list[int] | None = None, hot_seconds: list[int] | None = None, bounds: list | None = None
 ) -> tuple[Column, list[Column]]:
-    bucket = recency_bucket(F.col(ts), heavy, hot_seconds, F.col(key), numeric)
+    bucket = recency_bucket(F.col(ts), heavy, hot_seconds, F.col(key), bounds)
     return bucket, [F.col(ts).desc_nulls_last(), F.col(key).asc()]
 
 
-def recency_split(df: DataFrame, ts: str, group: list[str] | None = None) -> tuple[list[int], list[int]]:
-    """Heavy hours and, inside them, heavy seconds of a pool (usually both empty)."""
+def key_bounds(df: DataFrame, ts: str, key: str, hours: list[int], seconds: list[int]) -> list:
+    """Boundaries that cut the keys of heavy seconds into ranges of about equal size: a fixed number of those keys, by hash."""
+    if not seconds:
+        return []
+    hot = df.where(_second_bucket(F.col(ts), hours).isin(seconds) & F.col(key).isNotNull()).select(key)
+    return sorted({r[0] for r in hot.orderBy(F.xxhash64(key)).limit(KEY_RANGES).collect()})
+
+
+def recency_split(df: DataFrame, ts: str, key: str, group: list[str] | None = None) -> tuple[list[int], list[int], list]:
+    """Heavy hours, heavy seconds inside them, and what splits their keys (usually all empty)."""
     hours = heavy_hours(df, ts, group)
-    return hours, heavy_seconds(df, ts, hours, group)
+    seconds = heavy_seconds(df, ts, hours, group)
+    return hours, seconds, key_bounds(df, ts, key, hours, seconds)
 
 
 def sample_random(pool: DataFrame, key: str, n: int, seed: int) -> DataFrame:
@@ -182,8 +186,7 @@ def sample_recent(pool: DataFrame, key: str, ts: str, n: int) -> DataFrame:
     """The ``n`` keys with the latest ``ts``, ties by key ascending; (key, ts, idx)."""
     if n <= 0:
         return pool.select(key, ts, F.lit(0).cast("bigint").alias("idx")).limit(0)
-    numeric = isinstance(pool.schema[key].dataType, T.NumericType)
-    bucket, order = recent_order(ts, key, *recency_split(pool, ts), numeric)
+    bucket, order = recent_order(ts, key, *recency_split(pool, ts, key))
     return dense_index(pool.select(key, ts), bucket, order, limit=n)
 
 

@@ -1,11 +1,10 @@
 """Exact order statistics without gathering a column into one task.
 
 ``percentile`` keeps every distinct value of a group in one buffer, and a window over a
-whole column runs in a single task.  Instead, values are first reduced to distinct value
-counts (map-side combined, so a hot value costs nothing), cut into buckets of equal
-distinct-value mass by approximate boundaries, and only the buckets that contain a
-wanted rank are ranked exactly, each bucket in its own task.  The value counts are
-persisted for those few shallow passes; only bounded figures reach the driver.
+whole column runs in a single task.  Instead, a mergeable quantile sketch brackets each
+wanted rank between two values, and only the values in the bracket are counted and ranked.
+Equal values are combined map-side, so a hot value costs nothing; only bounded figures
+reach the driver.
 """
 
 from __future__ import annotations
@@ -13,15 +12,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 256
-# Columns (or buckets) with at most this many distinct values are ranked in one task.
+# Cuts of the sketch that brackets ranks.
+CUTS = 256
+# Columns (or brackets) with at most this many distinct values are ranked in one task.
 DIRECT_RANK_MAX = 200_000
-# Bucketing levels before a bucket is ranked whatever its size.
-MAX_LEVELS = 4
 
 
 def long_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -36,82 +33,44 @@ def value_counts(long_df: DataFrame) -> DataFrame:
     return long_df.groupBy("name", "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def _bucket_of(bounds_by_name: dict[str, list[float]]) -> Column:
-    """Bucket number of each value: how many of its column's boundaries lie below it."""
-    expr = None
-    for name, bounds in bounds_by_name.items():
-        arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
-        count = F.size(F.filter(arr, lambda b: b < F.col("value")))
-        expr = (expr.when(F.col("name") == name, count)) if expr is not None else F.when(F.col("name") == name, count)
-    return expr.otherwise(F.lit(0))
-
-
-def values_at_ranks(
-    vc: DataFrame, targets: dict[str, list[int]], buckets: int = BUCKETS, depth: int = 0
-) -> dict[tuple[str, int], float]:
-    """Exact value at each wanted 0-based rank, by bucketed running totals.
-
-    ``vc`` holds (name, value, cnt) distinct value counts, persisted by the caller;
-    ``targets`` maps a column name to its wanted ranks.  Approximate boundaries cut each
-    column's distinct values into buckets of equal size; per-bucket masses (bounded by
-    columns x buckets) locate each wanted rank.  A located bucket holding at most
-    ``DIRECT_RANK_MAX`` distinct values is ranked exactly in its own task; a larger one is
-    cut again the same way, so no task ranks more than that many values.  Returns
-    {(name, rank): value}.
+def values_at_ranks(long_df: DataFrame, targets: dict[str, list[int]]) -> dict[tuple[str, int], float]:
+    """Exact value at each wanted 0-based rank of (name, value) rows: {(name, rank): value}.
+
+    A quantile sketch brackets every rank between two values. Rows in a bracket are sketched
+    again until it holds at most ``DIRECT_RANK_MAX`` distinct values, or one, or stops
+    shrinking; only those are counted and ranked, each bracket in its own task.
     """
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = {
-        r["name"]: sorted(set(r["bounds"] or []))
-        for r in vc.groupBy("name").agg(F.percentile_approx("value", probs, 20 * buckets).alias("bounds")).collect()
-    }
-    bucketed = vc.withColumn("bucket", _bucket_of(bounds))
-    stats = {
-        (r["name"], r["bucket"]): (r["mass"], r["values"])
-        for r in bucketed.groupBy("name", "bucket").agg(F.sum("cnt").alias("mass"), F.count(F.lit(1)).alias("values")).collect()
-    }
-    starts: dict[tuple[str, int], int] = {}
-    wanted: dict[tuple[str, int], list[int]] = {}
-    for name, ranks in targets.items():
-        running = 0
-        for b in sorted(k[1] for k in stats if k[0] == name):
-            m = stats[(name, b)][0]
-            starts[(name, b)] = running
-            hits = [k for k in ranks if running <= k < running + m]
-            if hits:
-                wanted[(name, b)] = hits
-            running += m
-    found: dict[tuple[str, int], float] = {}
-    direct = {}
-    for (name, b), hits in wanted.items():
-        base = starts[(name, b)]
-        if stats[(name, b)][1] > DIRECT_RANK_MAX and depth < MAX_LEVELS:
-            part = bucketed.where((F.col("name") == name) & (F.col("bucket") == b)).drop("bucket")
-            inner = values_at_ranks(part, {name: [k - base for k in hits]}, buckets, depth + 1)
-            found.update({(name, k): inner[(name, k - base)] for k in hits})
-        else:
-            direct[(name, b)] = hits
-    if not direct:
-        return found
-    keys = F.struct(F.col("name"), F.col("bucket"))
-    chosen = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(b).alias("bucket")) for n, b in direct])
-    within = Window.partitionBy("name", "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        bucketed.where(F.array_contains(chosen, keys))
-        .withColumn("hi", F.sum("cnt").over(within))
-        .withColumn("lo", F.col("hi") - F.col("cnt"))
-    )
-    conds = None
-    for (name, b), hits in direct.items():
-        base = starts[(name, b)]
-        for k in hits:
-            c = (F.col("name") == name) & (F.col("bucket") == b) & (F.col("lo") <= k - base) & (F.col("hi") > k - base)
-            conds = c if conds is None else conds | c
-    for r in ranked.where(conds).select("name", "bucket", "value", "lo", "hi").collect():
-        base = starts[(r["name"], r["bucket"])]
-        for k in direct[(r["name"], r["bucket"])]:
-            if r["lo"] <= k - base < r["hi"]:
-                found[(r["name"], k)] = r["value"]
-    return found
+    spark, grid = long_df.sparkSession, [i / CUTS for i in range(CUTS + 1)]
+    wanted = [(name, k, float("-inf"), float("nan")) for name, ranks in targets.items() for k in ranks]  # NaN is above all values
+    narrow = []
+    while wanted:
+        stats = _in_brackets(spark, long_df, wanted).groupBy("name", "k", "lo", "hi").agg(
+            F.count_if(F.col("inside").isNull()).alias("below"),
+            F.count("inside").alias("n"),
+            F.approx_count_distinct("inside", 0.05).alias("distinct"),
+            F.percentile_approx("inside", grid, 20 * CUTS).alias("cuts"),
+        )
+        wanted = []
+        for r in stats.collect():
+            # one cut more on each side covers the sketch's error
+            at = (r.k - r.below) / r.n * CUTS
+            lo, hi = r.cuts[max(0, math.floor(at) - 1)], r.cuts[min(CUTS, math.ceil(at) + 1)]
+            if r.distinct <= DIRECT_RANK_MAX or (lo, hi) == (r.cuts[0], r.cuts[-1]):
+                narrow.append((r.name, r.k, r.lo, r.hi, r.below))
+            else:
+                wanted.append((r.name, r.k, lo, hi))
+    below = {(name, k): before for name, k, _, _, before in narrow}
+    counts = _in_brackets(spark, long_df, [r[:4] for r in narrow]).where("inside is not null").groupBy("name", "k", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    starts = spark.createDataFrame([(name, k, before) for (name, k), before in below.items()], "name string, k long, below long")
+    upto = F.sum("cnt").over(Window.partitionBy("name", "k").orderBy("value")) + F.col("below")
+    ranked = counts.join(F.broadcast(starts), ["name", "k"]).withColumn("upto", upto)
+    return {(r.name, r.k): r.value for r in ranked.where("k < upto and k >= upto - cnt").collect()}
+
+
+def _in_brackets(spark, long_df: DataFrame, brackets: list[tuple]) -> DataFrame:
+    """The rows of each bracketed column up to the bracket's end; ``inside`` is null for those below it. A few brackets for each column."""
+    table = F.broadcast(spark.createDataFrame(brackets, "name string, k long, lo double, hi double"))
+    return long_df.join(table, "name").where("value <= hi").withColumn("inside", F.when(F.col("value") >= F.col("lo"), F.col("value")))
 
 
 def _ranks_directly(vc: DataFrame, targets: dict[str, list[int]]) -> dict[tuple[str, int], float]:
@@ -135,8 +94,8 @@ def exact_quartiles(long_df: DataFrame) -> DataFrame:
     is the middle value or the mean of the two middle ones (1,2,3,4 gives 2, 2.5, 3).
     A first pass counts values and sketches distinct counts.  When every column has at
     most ``DIRECT_RANK_MAX`` distinct values, one ranking pass over the value counts
-    suffices (a task per column, bounded by that limit); otherwise the value counts are
-    persisted and ranked by buckets.  Only bounded figures reach the driver.
+    suffices (a task per column, bounded by that limit); otherwise sketches bracket the
+    wanted ranks first.  Only bounded figures reach the driver.
     """
     spark = long_df.sparkSession
     sizes = long_df.groupBy("name").agg(
@@ -148,17 +107,12 @@ def exact_quartiles(long_df: DataFrame) -> DataFrame:
         m = n - 1
         plan[name] = (math.floor(m * 0.25 + 0.5), math.floor(m / 2), math.ceil(m / 2), math.floor(m * 0.75 + 0.5))
     targets = {k: sorted(set(v)) for k, v in plan.items()}
-    vc = value_counts(long_df)
     if not plan:
         found = {}
     elif all(r["distinct"] <= DIRECT_RANK_MAX for r in sizes):
-        found = _ranks_directly(vc, targets)
+        found = _ranks_directly(value_counts(long_df), targets)
     else:
-        vc = vc.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            found = values_at_ranks(vc, targets)
-        finally:
-            vc.unpersist()
+        found = values_at_ranks(long_df, targets)
     rows = [
         (name, int(counts[name]), found[(name, k25)], (found[(name, a)] + found[(name, b)]) / 2, found[(name, k75)])
         for name, (k25, a, b, k75) in plan.items()

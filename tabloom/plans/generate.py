@@ -316,7 +316,7 @@ def _written_orders(spark: SparkSession, zone: Zone, start: dt.date, days: int)
     stored = stored.where(F.col("day_idx").between(0, days - 1) & F.col("order_id").isNotNull())
     counts = {r.day_idx: r["count"] for r in stored.groupBy("day_idx").count().collect()}
     upto = list(accumulate(counts.get(i, 0) for i in range(days)))
-    bucket, order = recent_order(ORDER_TS, "order_id", *recency_split(stored, ORDER_TS, ["day_idx"]))
+    bucket, order = recent_order(ORDER_TS, "order_id", *recency_split(stored, ORDER_TS, "order_id", ["day_idx"]))
     ranked = dense_index(stored, bucket, order, index_col="_rank", group=["day_idx"])
     return ranked.select(F.col("order_id").alias("_fk_order_id"), (_of_day(upto) - 1 - F.col("_rank")).alias("_age")), upto
 

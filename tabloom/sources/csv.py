@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import posixpath
 import uuid
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,16 +109,21 @@ def top_level_csv_files(spark: SparkSession, folder: str) -> list[str]:
     return [f"{folder.rstrip('/')}/{name}" for name in list_names(spark, folder) if name.endswith(".csv")]
 
 
-def convert_csv_file(spark: SparkSession, csv_path: str, parquet_path: str) -> IngestOutcome:
+def convert_csv_file(
+    spark: SparkSession, csv_path: str, parquet_path: str, schema: T.StructType | None = None, multiline: bool = True
+) -> IngestOutcome:
     """Convert one CSV file into one Parquet table; a malformed file is reported, not raised.
 
+    With a schema the file is parsed once, else once more to infer one. Without ``multiline``, for
+    files whose fields hold no line breaks, many tasks share a file.
+
     The file is converted beside the table first and replaces it only when all of it could be
     read, so a bad file leaves the table of the last good one as it was.
     """
     table = posixpath.splitext(posixpath.basename(csv_path))[0]
     new = f"{posixpath.dirname(parquet_path)}/_new-{table}-{uuid.uuid4().hex}"
     try:
-        write_parquet(scan_csv(spark, csv_path), new)
+        write_parquet(scan_csv(spark, csv_path, schema, multiline), new)
         write_parquet(spark.read.parquet(new), parquet_path)
         written = spark.read.parquet(parquet_path)
         rows = written.count()
@@ -131,15 +137,18 @@ def convert_csv_file(spark: SparkSession, csv_path: str, parquet_path: str) -> I
         remove_own_output(spark, new)
 
 
-def ingest_directory(spark: SparkSession, landing: str, target: str) -> DataFrame:
+def ingest_directory(
+    spark: SparkSession, landing: str, target: str, schemas: Mapping[str, T.StructType] | None = None, one_line: Collection[str] = ()
+) -> DataFrame:
     """Convert every top-level CSV file of ``landing`` into ``target/STEM.parquet``.
 
     Each file is its own job, and several files convert at once; a bad file yields a
-    'failed' row and the rest continue.
+    'failed' row and the rest continue. ``schemas`` declares the schema of tables by name, and
+    ``one_line`` names those without line breaks in fields.
     """
     def convert(path: str) -> IngestOutcome:
         stem = posixpath.splitext(posixpath.basename(path))[0]
-        return convert_csv_file(spark, path, f"{target.rstrip('/')}/{stem}.parquet")
+        return convert_csv_file(spark, path, f"{target.rstrip('/')}/{stem}.parquet", (schemas or {}).get(stem), stem not in one_line)
 
     outcomes = map_concurrently(convert, top_level_csv_files(spark, landing))
     return spark.createDataFrame([(o.table, o.status, o.rows, o.columns) for o in outcomes], INGEST_SCHEMA)

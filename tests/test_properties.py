@@ -169,7 +169,7 @@ def test_region_enrichment_matches_a_brute_force_lookup(spark, small_dir):
             assert match and abs(r.lat - match[0].lat) <= 0.1 + 1e-9 and abs(r.lng - match[0].lng) <= 0.1 + 1e-9
 
 
-def test_bucketed_quartiles_recurse_into_large_buckets(spark, monkeypatch):
+def test_quartiles_from_sketched_brackets(spark, monkeypatch):
     from tabloom.operators import quantiles
 
     monkeypatch.setattr(quantiles, "DIRECT_RANK_MAX", 50)
@@ -191,8 +191,8 @@ def test_recency_split_of_one_shared_timestamp_keeps_the_order(spark, monkeypatc
     rows += [(f"early{i}", stamp - dt.timedelta(minutes=1 + i)) for i in range(20)]
     pool = spark.createDataFrame(rows, "k string, ts timestamp_ntz")
     monkeypatch.setattr(keys, "HEAVY_BUCKET_ROWS", 100)
-    hours, seconds = keys.recency_split(pool, "ts")
-    assert hours and seconds
+    hours, seconds, bounds = keys.recency_split(pool, "ts", "k")
+    assert hours and seconds and len(bounds) > 50, "keys of one time and prefix are split by ranges of their own"
     got = [r.k for r in keys.sample_recent(pool, "k", "ts", 430).orderBy("idx").collect()]
     want = [k for k, _ in sorted(rows, key=lambda r: (-r[1].timestamp(), r[0]))[:430]]
     assert got == want

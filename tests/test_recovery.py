@@ -41,7 +41,7 @@ def test_old_and_repeated_landings_are_read_once(spark, tmp_path):
 
 def test_numeric_keys_of_one_time_keep_their_order(spark, monkeypatch):
     monkeypatch.setattr(keys, "HEAVY_BUCKET_ROWS", 100)
-    monkeypatch.setattr(keys, "KEY_RANGE", 300)
+    monkeypatch.setattr(keys, "KEY_RANGES", 7)
     for when in ("2024-05-01 10:00:00", None):
         pool = spark.range(1, 2001).select("id", F.lit(when).cast("timestamp_ntz").alias("at"))
         got = [r.id for r in keys.sample_recent(pool, "id", "at", 50).orderBy("idx").collect()]
