@@ -11,6 +11,8 @@ the entities, wherever they stand in a document that holds the entity.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,28 +32,73 @@ MASKS = {**{kind: f"[{kind.upper()}]" for kind in PATTERNS}, "term": "[REMOVED]"
 NEAR, LEAST_LETTERS, DISCLOSURE = 60, 4, 0.9
 #: Documents that a word is taken to have besides those counted, with entities as usual there: little evidence tells less.
 PRIOR = 0.5
+#: Elements that are merged at once, and characters that are looked through to reach a place in a text.
+BLOCK, SHEET = 64, 1024
 LETTER = r"[\p{L}\p{M}\p{N}]"
 WORD = rf"(?<!{LETTER})[\p{{L}}\p{{M}}]{{{LEAST_LETTERS},}}+(?!\p{{N}})"
 
 
+def earlier(values: Column, merge: Callable[[Column, Column], Column], levels: int = 2) -> Column:
+    """For each element of an array of numbers, what ``merge`` makes of those before it, starting from 0.
+
+    Blocks are merged first and then their results, so that no array grows by one element
+    for each of very many.
+    """
+    none = F.struct(F.lit(0).alias("total"), F.expr("array()").cast("array<int>").alias("totals"))
+    step = lambda done, x: F.struct(merge(done["total"], x).alias("total"), F.concat(done["totals"], F.array(done["total"])).alias("totals"))
+    inside = lambda part: F.aggregate(part, none, step, lambda done: done["totals"])
+    if not levels:
+        return inside(values)
+    count = F.floor((F.size(values) - 1) / BLOCK).cast("int")
+    parts = F.transform(F.sequence(F.lit(0), count), lambda i: F.slice(values, i * BLOCK + 1, F.lit(BLOCK)))
+
+    def spread(parts: Column) -> Column:
+        starts = earlier(F.transform(parts, lambda part: F.aggregate(part, F.lit(0), merge)), merge, levels - 1)
+        return F.flatten(F.zip_with(parts, starts, lambda part, start: F.transform(inside(part), lambda x: merge(start, x))))
+
+    return let(parts, spread)
+
+
 def spans(text: Column, pattern: str | Column) -> Column:
     """Matches of a pattern, leftmost first and without overlap: an array of (start, end, value) in code points."""
-    found = F.expr("array()").cast("array<struct<start:int,end:int,value:string>>")
+    none = F.expr("array()").cast("array<struct<start:int,end:int,value:string>>")
 
     def placed(both: Column) -> Column:
-        def add(done: Column, i: Column) -> Column:
-            start = done["at"] + F.length(both["between"][i])
-            value = both["values"][i]
-            end = start + F.length(value)
-            span = F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
-            return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
-
-        none = F.struct(F.lit(0).alias("at"), found.alias("found"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(both["values"]) - 1), none, add, lambda a: a["found"])
+        steps = F.zip_with(both["values"], F.slice(both["between"], F.lit(1), F.size(both["values"])), lambda value, gap: F.length(value) + F.length(gap))
+        span = lambda at, i: F.struct(
+            (at + F.length(both["between"][i])).alias("start"),
+            (at + F.length(both["between"][i]) + F.length(both["values"][i])).alias("end"),
+            both["values"][i].alias("value"),
+        )
+        return F.transform(earlier(steps, lambda a, b: a + b), span)
 
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     both = lambda values: F.struct(values.alias("values"), F.split(text, pattern, -1).alias("between"))
-    return let(matches, lambda values: F.when(F.size(values) == 0, found).otherwise(let(both(values), placed)))
+    return let(matches, lambda values: F.when(F.size(values) == 0, none).otherwise(let(both(values), placed)))
+
+
+def sheets(text: Column) -> Column:
+    """The text in pieces of ``SHEET`` characters, so that a place far into it is found at once."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{SHEET}}}"), F.lit(0))
+
+
+def between(pieces: Column, start: Column, end: Column) -> Column:
+    """The characters of a text, given by its sheets, from a place up to another."""
+    first = F.floor(start / SHEET).cast("int")
+    covering = F.slice(pieces, first + 1, F.floor(end / SHEET).cast("int") - first + 1)
+    return F.substring(F.array_join(covering, ""), start - first * SHEET + 1, F.greatest(end - start, F.lit(0)))
+
+
+def replaced(text: Column, cuts: Column, substitute: Callable[[Column, Column], Column]) -> Column:
+    """The text with each of some sorted spans replaced by ``substitute(span, end of all earlier spans)``."""
+
+    def joined(pieces: Column) -> Column:
+        ends = F.transform(F.concat(cuts, F.array(cuts[0])), lambda s: s["end"])  # the last element only makes room for the rest of the text
+        piece = lambda s, at: F.concat(between(pieces, at, F.greatest(at, s["start"])), substitute(s, at))
+        body = lambda ats: F.array_join(F.zip_with(cuts, F.slice(ats, F.lit(1), F.size(cuts)), piece), "")
+        return let(earlier(ends, lambda a, b: F.greatest(a, b)), lambda ats: F.concat(body(ats), between(pieces, ats[F.size(cuts)], F.length(text))))
+
+    return F.when(F.size(cuts) == 0, text).otherwise(let(sheets(text), joined))
 
 
 def digits(value: Column) -> Column:
@@ -91,17 +138,9 @@ def entities(docs: DataFrame) -> DataFrame:
 
 def blanked(text: Column, found: Column) -> Column:
     """The text with every entity replaced by as many spaces, so that places stay the same."""
-
-    def step(done: Column, s: Column) -> Column:
-        gap = F.repeat(F.lit(" "), s["end"] - F.greatest(done["at"], s["start"]))
-        return F.struct(
-            F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), gap).alias("out"),
-            F.greatest(done["at"], s["end"]).alias("at"),
-        )
-
     cuts = F.array_sort(F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
-    rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(cuts) == 0, text).otherwise(F.aggregate(cuts, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step, rest))
+    gap = lambda s, at: F.repeat(F.lit(" "), s["end"] - F.greatest(at, s["start"]))
+    return let(cuts, lambda cuts: replaced(text, cuts, gap))
 
 
 def subjects(entity: Column) -> Column:
@@ -120,14 +159,20 @@ def subjects(entity: Column) -> Column:
 
 def company(holders: DataFrame) -> DataFrame:
     """(doc_id, subject, term): the whole words near each entity, the entities themselves left out."""
-    one = holders.select("doc_id", "text", F.explode("entities").alias("e"))
-    # one character more on each side tells whether the outermost words are whole
-    begin = F.greatest(F.lit(0), F.col("e.start") - NEAR - 1)
-    end = F.col("e.end") + NEAR + 1
-    near = F.substring("text", begin + 1, end - begin)
-    near = F.when(F.col("e.start") > NEAR, F.regexp_replace(near, rf"\A{LETTER}+", "")).otherwise(near)
-    near = F.when(F.length("text") >= end, F.regexp_replace(near, rf"(?<!{LETTER}){LETTER}++\z", "")).otherwise(near)
-    terms = one.select("doc_id", subjects(F.col("e")).alias("subjects"), F.explode(F.array_distinct(F.regexp_extract_all(F.lower(near), F.lit(WORD), F.lit(0)))).alias("term"))
+
+    def words(e: Column, pieces: Column, length: Column) -> Column:
+        # one character more on each side tells whether the outermost words are whole
+        end = F.least(e["end"] + NEAR + 1, length)
+        near = between(pieces, F.greatest(F.lit(0), e["start"] - NEAR - 1), end)
+        near = F.when(e["start"] > NEAR, F.regexp_replace(near, rf"\A{LETTER}+", "")).otherwise(near)
+        near = F.when(length >= e["end"] + NEAR + 1, F.regexp_replace(near, rf"(?<!{LETTER}){LETTER}++\z", "")).otherwise(near)
+        return F.struct(subjects(e).alias("subjects"), F.array_distinct(F.regexp_extract_all(F.lower(near), F.lit(WORD), F.lit(0))).alias("terms"))
+
+    # the text stays behind before entities get rows of their own
+    within = lambda pieces, length: F.transform("entities", lambda e: words(e, pieces, length))
+    each = let(sheets(F.col("text")), lambda pieces: let(F.length("text"), lambda length: within(pieces, length)))
+    found = holders.select("doc_id", each.alias("found")).select("doc_id", F.explode("found").alias("e"))
+    terms = found.select("doc_id", F.col("e.subjects").alias("subjects"), F.explode("e.terms").alias("term"))
     return terms.select("doc_id", F.explode("subjects").alias("subject"), "term").distinct()
 
 
@@ -177,12 +222,8 @@ def masked(text: Column, found: Column, terms: Column) -> Column:
     cuts = F.array_sort(F.concat(F.transform(found, lambda s: cut(s, s["kind"])), F.transform(terms, lambda s: cut(s, F.lit("term")))))
     mask = F.create_map(*(F.lit(x) for pair in MASKS.items() for x in pair))
 
-    def step(done: Column, s: Column) -> Column:
-        new = F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), mask[s["kind"]])
-        return F.struct(F.when(s["start"] >= done["at"], new).otherwise(done["out"]).alias("out"), F.greatest(done["at"], s["end"]).alias("at"))
-
-    rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(cuts) == 0, text).otherwise(F.aggregate(cuts, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step, rest))
+    label = lambda s, at: F.when(s["start"] >= at, mask[s["kind"]]).otherwise("")
+    return let(cuts, lambda cuts: replaced(text, cuts, label))
 
 
 def private_documents(spark: SparkSession, folder: str) -> DataFrame:

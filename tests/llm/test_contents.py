@@ -184,3 +184,14 @@ def test_batches_hold_the_cleaned_text(spark, small_dir, table, prose):
 def test_pipeline(spark, small_dir):
     out = corpus_pipeline.run(spark, small_dir)
     assert 50 < out.select("doc_id").distinct().count() < 200
+
+
+def test_one_text_with_very_many_findings(table):
+    # addresses are made up for the test; some texts have none, or end with one
+    many = [f"user{i}@mail{i % 7}.example.org" for i in range(5_000)]
+    text = "Ünï " + " and ".join(many)
+    got = disclosure.sanitise(table([(1, text), (2, "no data"), (3, "x 1.2.3.4")])).collect()
+    one = next(r for r in got if r.doc_id == 1)
+    assert [e.value for e in one.entities] == many
+    assert all(text[e.start : e.end] == e.value for e in one.entities)
+    assert one.clean == "Ünï " + " and ".join(["[EMAIL]"] * len(many))
