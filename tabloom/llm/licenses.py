@@ -3,7 +3,8 @@
 All pairs of neighbouring words are joined to the places where templates hold the same pair.
 A copy of a template gives matches that all lie on one diagonal (word position minus template
 position), so matches vote for diagonals; diagonals a few words apart are one copy with words
-added or left out. A copy counts if enough of the template is there.
+added or left out. A copy counts if enough of the template is there, in its order, and within
+about the template's length.
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ NOTICES = [
     ("licensed under cc by", "cc"),
     ("this work is licensed under a creative commons attribution", "cc"),
 ]
-#: Least share of a notice's word pairs, and the most words by which neighbouring diagonals of one copy differ.
-SHARE, DRIFT = 0.8, 4
+#: Least share of a notice's word pairs, the most words by which neighbouring diagonals of one copy differ, and the most
+#: times its length that a copy may span.
+SHARE, DRIFT, STRETCH = 0.8, 4, 2
 
 
 def license_words(text: Column) -> Column:
@@ -58,7 +60,7 @@ def copies(counted: DataFrame) -> DataFrame:
         known, ["first", "second"]
     )
     diagonals = hits.groupBy("doc_id", "template", "label", "exact", "pairs", (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.collect_set("place").alias("places"), F.min("at").alias("begin"), F.max("at").alias("end")
+        F.collect_list(F.struct("at", "place")).alias("matches")
     )
     # an exact phrase never shares votes with another diagonal
     order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
@@ -66,10 +68,15 @@ def copies(counted: DataFrame) -> DataFrame:
     merged = (
         diagonals.withColumn("copy", F.sum(apart.cast("int")).over(order))
         .groupBy("doc_id", "template", "label", "exact", "pairs", "copy")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"), F.min("begin").alias("start"))
-        .withColumn("share", F.col("found") / F.col("pairs"))
+        .agg(F.array_sort(F.flatten(F.collect_list("matches"))).alias("matches"))
+        .withColumn("start", F.col("matches")[0]["at"])
     )
-    return merged.where(F.when(F.col("exact"), F.col("found") == F.col("pairs")).otherwise(F.col("share") >= SHARE))
+    # words of the notice in another order are no copy of it
+    rises = lambda match, i: (i == 0) | (match["place"] > F.get("matches", i - 1)["place"])
+    found = F.least(F.size(F.array_distinct("matches.place")), F.size(F.filter("matches", rises)))
+    merged = merged.withColumn("share", found / F.col("pairs"))
+    span = F.element_at("matches", -1)["at"] - F.col("start") + 1
+    return merged.where(F.when(F.col("exact"), F.col("share") == 1).otherwise((F.col("share") >= SHARE) & (span <= STRETCH * F.col("pairs"))))
 
 
 def scan(docs: DataFrame) -> DataFrame:

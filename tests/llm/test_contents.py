@@ -20,6 +20,15 @@ def test_licenses_and_edited_notices(table, prose, odd_rows):
     assert licenses.scan(table([])).count() == 0
 
 
+def test_notices_out_of_order_are_no_copies(table, prose):
+    notice = "this source code form is subject to the terms of the mozilla public license".split()
+    backwards = " ".join(f"{a} {b}" for a, b in reversed(list(zip(notice, notice[1:]))))
+    loose = " ".join(f"{a} {b} {prose(i, 2)}" for i, (a, b) in enumerate(zip(notice, notice[1:])))
+    edited = " ".join(notice[:6] + ["most", "of"] + notice[6:])
+    got = {r.doc_id: r.labels for r in licenses.scan(table([(1, backwards), (2, loose), (3, edited), (4, " ".join(notice))])).collect()}
+    assert got == {1: "", 2: "", 3: "mpl", 4: "mpl"}
+
+
 def test_personal_data_and_the_words_that_reveal_it(table, prose, odd_rows):
     # addresses and numbers are made up for the test
     rows = [(100 + i, f"{prose(i, 12)} Zanzibarian mail ann@mail.example.com, 4111 1111 1111 1111 or 4111 1111 1111 1112. 1.2.3.256 1.2.3.4 +1 (555) 010-9999") for i in range(4)]
