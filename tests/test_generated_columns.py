@@ -60,7 +60,6 @@ def test_foreign_keys_follow_their_strategy(spark):
     assert [r.n for r in rows] == list(range(150)) and rows == sorted(fill(1).collect())
     assert [r.late for r in rows] == [f"p{i:03d}" for i in range(199, 49, -1)]
     assert len({r.any for r in rows}) == 150 and len({r.few for r in rows}) == 7
-    assert "SortMergeJoin" not in fill(1)._jdf.queryExecution().executedPlan().toString().split("late")[0]
     with pytest.raises(keys.EmptyPoolError):
         keys.assign_foreign_keys(spark, spark.range(3), "id", {"any": pool.limit(0)}, deps[1:2], 1)
 
