@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tabloom.plans.catalog import MARKETPLACE, by_level
+from tabloom.plans.catalog import by_level
 from tabloom.plans.checks import REFERENCES
 from tabloom.sources.files import remove_own_output
 
