@@ -49,22 +49,33 @@ def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
     ``n`` is the size of its set, ``low`` how many lie in the lower half of the hash range,
     ``odd`` 256 bits that tell which of as many parts of the set have an odd size, and ``same``
     a fingerprint of the whole set. ``prefix`` holds those of its rarest shingles that
-    may occur in other documents, and ``places`` where they stand in the order by rarity. If
-    none may, no document is near it, and its set isn't kept.
+    may occur in other documents, and ``places`` where they stand in the order by rarity: first
+    those that occur once, then by level of frequency, then by fingerprint. If none may, no
+    document is near it, and its set isn't kept.
     """
     seen = sketch.repeated(docs, lambda part: shingles(part, width)[1])
 
+    def shared_shingles(part: Slice) -> np.ndarray:
+        h = shingles(part, width)[1]
+        return h[sketch.marked(seen.value, h)]
+
+    often = sketch.levels(docs, shared_shingles)
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             doc, h = shingles(part, width)
             common = sketch.marked(seen.value, h)
+            level = often.value[sketch.level_cells(h)]
             cuts = np.searchsorted(doc, np.arange(len(part) + 1))
             rows = []
             for first, last in zip(cuts, cuts[1:]):
                 own, n = h[first:last], int(last - first)
                 rare = n - int(np.count_nonzero(common[first:last]))
                 prefix = n - -(-percent * n // 100) + 1 if n else 0
-                shared = own[common[first:last]][: max(0, prefix - rare)]
+                shared = own[:0]
+                if prefix > rare:
+                    shared, by = own[common[first:last]], level[first:last][common[first:last]]
+                    shared = shared[np.argsort(by, kind="stable")[: prefix - rare]]
                 low = int(np.searchsorted(own, np.uint64(1 << 63)))
                 same = int(np.bitwise_xor.reduce(mix(own + np.uint64(n)))) if n else 0
                 odd = np.packbits(np.bincount(own & np.uint64(255), minlength=256) & 1).view(np.int64)
@@ -85,6 +96,7 @@ def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     signed = tables.written(docs.mapInArrow(sign, "doc_id long, n int, low int, odd array<long>, same long, prefix array<long>, places array<int>, shingles binary"))
     seen.destroy()
+    often.destroy()
     return signed
 
 

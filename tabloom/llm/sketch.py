@@ -21,7 +21,10 @@ from tabloom.llm.scan import Slice, slices
 CELL_BITS, SLOT_BITS = 29, 16
 SLOTS = 1 << (CELL_BITS - SLOT_BITS)
 FLUSH = 1 << 22
-MERGERS = 16
+#: Parts in which the driver fetches the bit map, and the least number of tasks that merge it.
+PARTS = 16
+#: Cells that tell common fingerprints from rare ones, and how many of them make a row when they are added up.
+LEVELS, LEVEL_ROW = 1 << 18, 1 << 10
 
 
 def cells(fingerprints: np.ndarray) -> np.ndarray:
@@ -59,7 +62,9 @@ def merged(pieces: DataFrame, least: int) -> Broadcast:
             if (have >= least).any():
                 yield pa.record_batch({"slot": pa.array([slot], pa.int32()), "bits": pa.array([np.packbits(have >= least).tobytes()], pa.binary())})
 
-    slots = pieces.repartition(MERGERS, F.col("slot")).mapInArrow(merge, "slot int, bits binary")
+    # partial counts grow with the corpus, so they are merged by as many tasks as any shuffle has
+    tasks = max(PARTS, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    slots = pieces.repartition(tasks, "slot").mapInArrow(merge, "slot int, bits binary").repartition(PARTS, "slot")
     bits = np.zeros((SLOTS, (1 << SLOT_BITS) // 8), np.uint8)
     for row in slots.toLocalIterator():  # a part at a time, as the driver holds the bit map besides
         bits[row.slot] = np.frombuffer(row.bits, np.uint8)
@@ -98,3 +103,37 @@ def marked(sketch: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
     """Whether each fingerprint's bit is set."""
     at = cells(fingerprints)
     return (sketch[at >> np.uint32(3)] >> (np.uint32(7) - (at & np.uint32(7))).astype(np.uint8)) & 1 > 0
+
+
+def levels(docs: DataFrame, fingerprints: Callable[[Slice], np.ndarray]) -> Broadcast:
+    """How common fingerprints are: for each of ``LEVELS`` cells, the binary logarithm of how many fall into it.
+
+    A common fingerprint always has a high level; a rare one may share its cell. Each task adds
+    up its own documents first and passes on 1 MB at most.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hits = np.zeros(LEVELS, np.int64)
+        for part in slices(batches):
+            hits += np.bincount(level_cells(fingerprints(part)), minlength=LEVELS)
+        rows = hits.reshape(-1, LEVEL_ROW)
+        used = np.flatnonzero(rows.any(axis=1))
+        yield pa.record_batch({"row": pa.array(used, pa.int32()), "hits": pa.array([rows[r].astype(np.uint32).tobytes() for r in used], pa.binary())})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for row, hits in zip(*(c.to_pylist() for c in batch.columns)):
+                total[row] = total.get(row, 0) + np.frombuffer(hits, np.uint32).astype(np.int64)
+        logs = [np.frexp(hits.astype(float))[1].astype(np.uint8).tobytes() for hits in total.values()]
+        yield pa.record_batch({"row": pa.array(list(total), pa.int32()), "levels": pa.array(logs, pa.binary())})
+
+    counted = docs.mapInArrow(count, "row int, hits binary").repartition("row").mapInArrow(add, "row int, levels binary")
+    out = np.zeros((LEVELS // LEVEL_ROW, LEVEL_ROW), np.uint8)
+    for row in counted.collect():  # a byte a cell
+        out[row.row] = np.frombuffer(row.levels, np.uint8)
+    return docs.sparkSession.sparkContext.broadcast(out.ravel())
+
+
+def level_cells(fingerprints: np.ndarray) -> np.ndarray:
+    return (fingerprints & np.uint64(LEVELS - 1)).astype(np.int64)
