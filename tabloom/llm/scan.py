@@ -43,9 +43,10 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 class Slice:
-    """Some documents in a row: ids, their bytes one after the other, and where each begins."""
+    """Some documents in a row: ids, their bytes one after the other, where each begins, and any further columns."""
 
-    def __init__(self, ids: pa.Array, texts: pa.Array):
+    def __init__(self, ids: pa.Array, texts: pa.Array, *others: pa.Array):
+        self.others = others
         texts = texts.cast(pa.large_binary())
         ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         self.ids = np.asarray(ids)
@@ -58,7 +59,7 @@ class Slice:
 
 
 def slices(batches: Iterator[pa.RecordBatch], most: int = SLICE_BYTES) -> Iterator[Slice]:
-    """Cut batches of (doc_id, text) into slices of at most so many bytes, or one longer document."""
+    """Cut batches of (doc_id, text, ...) into slices of at most so many bytes, or one longer document."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -66,7 +67,7 @@ def slices(batches: Iterator[pa.RecordBatch], most: int = SLICE_BYTES) -> Iterat
         first = 0
         while first < len(whole):
             last = max(first + 1, int(np.searchsorted(whole.bounds, whole.bounds[first] + most, "right")) - 1)
-            yield Slice(batch.column(0).slice(first, last - first), batch.column(1).slice(first, last - first))
+            yield Slice(*(c.slice(first, last - first) for c in batch.columns))
             first = last
 
 

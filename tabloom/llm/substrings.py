@@ -171,10 +171,13 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Each byte covered by a string of ``length`` bytes that also starts anywhere else is removed;
     ``n_spans`` counts the runs of removed bytes, and ``kept`` is what is left, in bytes, since
     a cut can fall inside a character. Strings are judged on the input. A null text is empty;
-    rows without a doc_id are left out; repeated rows are copies of each other.
+    rows without a doc_id are left out; repeated rows are copies of each other, and other rows
+    that share a doc_id are documents of their own.
     """
-    docs = tables.texts(docs)
-    cuts = repeated_runs(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("at", "more")).alias("cuts"))
+    own = F.when(F.col("version") == 0, F.col("doc_id")).otherwise(F.xxhash64("doc_id", "version"))
+    docs = tables.told_apart(docs).select("doc_id", "text", own.alias("row"))
+    runs = repeated_runs(docs.select(F.col("row").alias("doc_id"), "text"), length)
+    cuts = runs.groupBy(F.col("doc_id").alias("row")).agg(F.collect_list(F.struct("at", "more")).alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,7 +196,7 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.record_batch([batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.join(cuts, "doc_id", "left").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return docs.join(cuts, "row", "left").select("doc_id", "text", "cuts").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def distinct_substrings(spark: SparkSession, folder: str) -> DataFrame:

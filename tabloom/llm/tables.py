@@ -22,6 +22,17 @@ def texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, version) as ``texts`` gives them; rows of one doc_id differ in version if they do in text.
+
+    The version is 0 throughout when no doc_id has two texts, so that it costs next to nothing to carry along.
+    """
+    docs = texts(docs)
+    version = F.hash("text")
+    clashes = docs.groupBy("doc_id").agg(F.min(version).alias("least"), F.max(version).alias("most")).where("least <> most")
+    return docs.withColumn("version", F.lit(0) if clashes.isEmpty() else version)
+
+
 def words(text: Column) -> Column:
     """The runs of characters other than ASCII white space."""
     return F.array_remove(F.split(text, SPACE), "")

@@ -23,8 +23,9 @@ WIDTH = 13
 
 
 def later_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
-    """(doc_id, at) of each window of words whose sequence also starts in a document with a smaller id.
+    """(doc_id, version, at) of each window of words whose sequence also starts in a document with a smaller id.
 
+    ``docs`` has the columns doc_id, text and version, which tells rows of one doc_id apart.
     Equal windows that meet within a slice of documents are settled there, and only the one in
     the smallest document goes on, so that a window in a third of all documents is grouped as
     one row for each slice.
@@ -37,20 +38,22 @@ def later_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
             at, h = words.grams(width)
             maybe = sketch.marked(seen.value, h)
             at, h = at[maybe], h[maybe]
-            ids, at = part.ids[words.doc[at]], at - words.first[words.doc[at]]
-            order = np.lexsort((ids, h))
-            at, h, ids = at[order], h[order], ids[order]
+            order = np.lexsort((part.ids[words.doc[at]], h))
+            at, h = at[order], h[order]
+            doc = words.doc[at]
+            ids, at = part.ids[doc], at - words.first[doc]
             new = np.ones(len(h), bool)
             new[1:] = h[1:] != h[:-1]
             least = ids[np.flatnonzero(new)][np.cumsum(new) - 1] if len(h) else ids
             later = ids > least
             # settled windows need no partner: document and place, mixed, spread them over the tasks
             h[later] = mix(ids[later].astype(np.uint64) * np.uint64(BASE) + at[later].astype(np.uint64))
-            yield pa.record_batch({"h": h.view(np.int64), "doc_id": ids, "at": at.astype(np.int32), "later": later})
+            versions = part.others[0].to_numpy()[doc]
+            yield pa.record_batch({"h": h.view(np.int64), "doc_id": ids, "version": versions, "at": at.astype(np.int32), "later": later})
 
-    rows = docs.mapInArrow(candidates, "h long, doc_id long, at int, later boolean")
+    rows = docs.mapInArrow(candidates, "h long, doc_id long, version int, at int, later boolean")
     first = F.min("doc_id").over(Window.partitionBy("h", "later"))
-    return rows.withColumn("first", first).where("later or first < doc_id").select("doc_id", "at")
+    return rows.withColumn("first", first).where("later or first < doc_id").select("doc_id", "version", "at")
 
 
 def keep_first(docs: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -58,11 +61,11 @@ def keep_first(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 
     Words are runs of characters other than ASCII white space; those kept are joined by one
     space. Windows are judged on the input, not on what is left. A null text has no words;
-    rows without a doc_id are left out. Repeated rows don't count against each other, as
-    none has the smaller id.
+    rows without a doc_id are left out. Rows of one doc_id, equal or not, don't count against
+    each other, as none has the smaller id.
     """
-    docs = tables.texts(docs)
-    cuts = later_windows(docs, width).groupBy("doc_id").agg(F.collect_list("at").alias("cuts"))
+    docs = tables.told_apart(docs)
+    cuts = later_windows(docs, width).groupBy("doc_id", "version").agg(F.collect_list("at").alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,7 +89,7 @@ def keep_first(docs: DataFrame, width: int = WIDTH) -> DataFrame:
                 {"doc_id": batch.column(0), "n_words": pa.array(n, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "text": pa.array(kept, pa.binary()).cast(pa.string())}
             )
 
-    return docs.join(cuts, "doc_id", "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
+    return docs.join(cuts, ["doc_id", "version"], "left").select("doc_id", "text", "cuts").mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
 
 
 def distinct_windows(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Operators on repeated text, against plain versions that compare everything."""
 
+import random
 import re
 from collections import Counter
 
@@ -63,6 +64,18 @@ def test_near_copies_share_a_component(table, rows, width, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), name[i]) for i, s in sets.items()}
 
 
+def test_rows_of_one_id_with_different_texts(table, prose):
+    shared = prose(5, 60)
+    rows = [(1, f"{prose(6, 30)} {shared}"), (1, prose(7, 5)), (1, None), (2, shared), (2, f"{prose(8, 9)} {shared} {prose(9, 200)}"), (2, "few words")]
+    earlier = {(1, 90, 0), (1, 5, 0), (1, 0, 0), (2, 60, 60), (2, 269, 60), (2, 2, 0)}
+    assert {(r.doc_id, r.n_words, r.n_removed) for r in windows.keep_first(table(rows)).collect()} == earlier
+    got = {(r.doc_id, r.n_bytes): r.n_removed for r in substrings.drop_repeats(table(rows)).collect()}
+    size = len(shared)
+    assert size > 200 and len(got) == 6 and got[2, size] == size
+    assert all(got[i, len(t or "")] == (0 if shared not in (t or "") else got[i, len(t)]) for i, t in rows)
+    assert got[1, len(rows[0][1])] >= size and got[2, len(rows[4][1])] >= size
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 51), (7, 7), (None, 3)], "a long, b long")
     assert {r.node: r.component for r in graph.components(links).collect()} == {**dict.fromkeys(range(1, 41), 1), 50: 50, 51: 50}
@@ -94,6 +107,23 @@ def test_lines_within_two_edits_of_an_earlier_one_go(table, prose):
     assert kept[11] == kept[12] == kept[13] == "" and len(kept) == len(texts)
 
 
+@pytest.mark.parametrize("crowd", [0, 3])
+def test_lines_that_share_their_beginning(table, monkeypatch, crowd):
+    monkeypatch.setattr(lines, "CROWD", crowd)
+    pick = random.Random(4)
+    line = lambda: "2024-05-06 server replied to " + "".join(pick.choice("abcdefgh") for _ in range(pick.randint(3, 24)))
+    def edited(text):
+        for _ in range(pick.randint(1, 3)):
+            at = pick.randrange(len(text))
+            text = text[:at] + pick.choice(["", "x", text[at] + "y"]) + text[at + 1 :]
+        return text
+    texts = [line() for _ in range(120)]
+    texts += [edited(pick.choice(texts)) for _ in range(120)]
+    pick.shuffle(texts)
+    want = {i for i, t in enumerate(texts) if any(distance(t, other) <= 2 for other in texts[:i])}
+    assert {r.doc_id for r in lines.repeats(table(list(enumerate(texts)))).collect()} == want and 40 < len(want) < 200
+
+
 @pytest.mark.parametrize("operator", [windows.keep_first, substrings.drop_repeats, jaccard.near_copies, lines.drop_repeats])
 def test_empty_and_repeated_rows(table, odd_rows, operator):
     assert operator(table([])).count() == 0
