@@ -111,7 +111,8 @@ def start_temporal_check(
     state = temporal_state(stream, date_col, schema[date_col].dataType)
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        finish_temporal(batch).coalesce(1).write.mode("overwrite").parquet(result)
+        # a shuffle, since coalescing would work out all partitions of the state in the memory of one task
+        finish_temporal(batch).repartition(1).write.mode("overwrite").parquet(result)
 
     writer = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, available_now).start()

@@ -5,6 +5,7 @@ import os
 import time
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabloom.operators import keys
 from tabloom.operators.explore import describe_numeric
@@ -39,6 +40,18 @@ def test_old_and_repeated_landings_are_read_once(spark, tmp_path):
     assert ingest() == 17
 
 
+def test_temporal_check_spreads_its_state_over_tasks(spark, tmp_path):
+    schema = T.StructType([T.StructField("at", T.TimestampNTZType()), T.StructField("batch_date", T.DateType())])
+    day = dt.datetime(2025, 3, 1, 12)
+    spark.createDataFrame([(day, day.date())], schema).coalesce(1).write.parquet(str(tmp_path / "landing"))
+    query = batches.start_temporal_check(spark, str(tmp_path / "landing"), str(tmp_path / "days"), str(tmp_path / "state"), schema, "at")
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spark.read.parquet(str(tmp_path / "days")).first().passed
+
+
 def test_numeric_keys_of_one_time_keep_their_order(spark, monkeypatch):
     monkeypatch.setattr(keys, "HEAVY_BUCKET_ROWS", 100)
     monkeypatch.setattr(keys, "KEY_RANGES", 7)
