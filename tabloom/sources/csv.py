@@ -1,15 +1,15 @@
 """CSV landing zone: headered CSV in, Snappy Parquet out.
 
-CSV values may hold commas, doubled quotes and line breaks inside quotes, so files are
-parsed in multi-line mode by default.  That makes a single file unsplittable; a landing
-zone of many files still converts in parallel, and ``multiline=False`` restores
-splitting for files known to be single-line.
+CSV values may hold commas, doubled quotes and line breaks inside quotes.  Many tasks share
+a file even so: its records are found first and then parsed one by one.  ``multiline=False``
+saves that step for files known to be single-line.
 """
 
 from __future__ import annotations
 
 import logging
 import posixpath
+import re
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
@@ -20,8 +20,9 @@ from pyspark.sql import types as T
 
 from tabloom.functions.dates import parse_wallclock_text
 from tabloom.concurrency import map_concurrently
-from tabloom.sources.files import exists, list_names, remove_own_output
+from tabloom.sources.files import exists, line_end, list_names, remove_own_output
 from tabloom.sources.parquet import MIB, list_files, write_parquet
+from tabloom.sources.records import csv_records
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,27 @@ def _reader(spark: SparkSession, multiline: bool, mode: str):
     )
 
 
+def _read(spark: SparkSession, path: str, schema: T.StructType | None, multiline: bool, mode: str) -> DataFrame:
+    """The rows of a CSV file, with inferred types if there is no schema.
+
+    Spark's own reader gives a file with line breaks in its fields to one task. It is left to
+    read folders, patterns and files whose lines end in a bare carriage return.
+    """
+    reader = _reader(spark, multiline, mode)
+    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
+    end = line_end(spark, path) if multiline and not re.search(r"[,*?{}\[\]\\]", path) else ""
+    if not end.endswith("\n"):
+        return reader.csv(path)
+    records = csv_records(spark, path, end)
+    reader = reader.option("lineSep", "\n")
+    if schema:
+        return reader.option("header", False).csv(records)
+    names = _reader(spark, multiline, mode).csv(path).columns
+    # Spark drops each record that equals the header, so a header that no record equals stands in for it
+    header = ",".join(f"{uuid.uuid4().hex}-{i}" for i in range(len(names)))
+    return reader.csv(spark.sparkContext.parallelize([header], 1).union(records)).toDF(*names)
+
+
 def _zoned_to_wallclock(df: DataFrame) -> DataFrame:
     """Inferred zoned timestamps become ``timestamp_ntz`` with the same wall-clock value."""
     cols = [
@@ -59,9 +81,8 @@ def scan_csv(
     or an impossible date becomes null without dropping its row. A row with more fields than
     the header is an error, since the other modes would cut it.
     """
-    reader = _reader(spark, multiline, mode)
     if schema is None:
-        return _zoned_to_wallclock(reader.option("inferSchema", True).csv(path))
+        return _zoned_to_wallclock(_read(spark, path, None, multiline, mode))
     as_text = T.StructType(
         [
             T.StructField(f.name, T.StringType(), True)
@@ -70,7 +91,7 @@ def scan_csv(
             for f in schema.fields
         ]
     )
-    raw = reader.schema(as_text).csv(path)
+    raw = _read(spark, path, as_text, multiline, mode)
     cols = []
     for f in schema.fields:
         c = F.col(f.name)

@@ -50,3 +50,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def make_dirs(spark: SparkSession, folder: str) -> None:
     fs, p = _fs(spark, folder)
     fs.mkdirs(p)
+
+
+def line_end(spark: SparkSession, path: str) -> str:
+    """What ends the first line of a file; empty for a folder and for a file of one line without an end."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p) or fs.getFileStatus(p).isDirectory():
+        return ""
+    jvm = spark.sparkContext._jvm
+    stream, line = fs.open(p), jvm.org.apache.hadoop.io.Text()
+    try:
+        taken = jvm.org.apache.hadoop.util.LineReader(stream).readLine(line)
+        stream.seek(line.getLength())
+        return "".join(chr(stream.read()) for _ in range(taken - line.getLength()))
+    finally:
+        stream.close()
