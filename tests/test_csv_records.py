@@ -1,6 +1,9 @@
 """CSV files that many tasks read together, cut anywhere. All texts are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 from tabloom.sources import csv, records
 
 
@@ -16,3 +19,11 @@ def test_ingested_file_is_shared_by_tasks(spark, tmp_path, small_parts):
     assert (done.status, done.rows, done.columns) == ("ok", 100, 2)
     rows = csv.scan_csv(spark, str(tmp_path / "in" / "t.csv"))
     assert rows.rdd.getNumPartitions() > 10 and rows.dtypes == [("n", "int"), ("text", "string")]
+
+
+def test_declared_schema_is_read_by_many_tasks(spark, tmp_path, small_parts):
+    path = tmp_path / "t.csv"
+    path.write_text("n,day\n" + "".join(f"{i},{'2025-01-05' if i % 2 else 'n/a'}\n" for i in range(100)))
+    rows = csv.scan_csv(spark, str(path), T.StructType([T.StructField("n", T.LongType()), T.StructField("day", T.DateType())]))
+    assert rows.rdd.getNumPartitions() > 10
+    assert rows.agg(F.count("*"), F.sum("n"), F.count("day")).first() == (100, 4950, 50)
