@@ -27,3 +27,12 @@ def test_declared_schema_is_read_by_many_tasks(spark, tmp_path, small_parts):
     rows = csv.scan_csv(spark, str(path), T.StructType([T.StructField("n", T.LongType()), T.StructField("day", T.DateType())]))
     assert rows.rdd.getNumPartitions() > 10
     assert rows.agg(F.count("*"), F.sum("n"), F.count("day")).first() == (100, 4950, 50)
+
+
+def test_sizes_count_every_file_of_a_shared_conversion(spark, tmp_path, small_parts):
+    source, table = tmp_path / "t.csv", tmp_path / "out" / "t.parquet"
+    source.write_text("n,text\n" + "".join(f'{i},"row\n{i}"\n' for i in range(100)))
+    assert csv.convert_csv_file(spark, str(source), str(table)).rows == 100
+    files = [f.stat().st_size for f in table.glob("*.parquet")]
+    found = csv.size_reduction(spark, {"t": (str(source), str(table))}).first()
+    assert len(files) > 1 and (found.csv_bytes, found.parquet_bytes) == (source.stat().st_size, sum(files))
