@@ -1,5 +1,7 @@
 """CSV files that many tasks read together, cut anywhere. All texts are made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,3 +38,21 @@ def test_sizes_count_every_file_of_a_shared_conversion(spark, tmp_path, small_pa
     files = [f.stat().st_size for f in table.glob("*.parquet")]
     found = csv.size_reduction(spark, {"t": (str(source), str(table))}).first()
     assert len(files) > 1 and (found.csv_bytes, found.parquet_bytes) == (source.stat().st_size, sum(files))
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_texts_across_parts_come_back_whole(spark, tmp_path, small_parts, end):
+    dice = random.Random(5)
+    texts = ["x" + "".join(dice.choices(["a", '"', ",", "\n", "\r\n", " ", "é", '","'], k=dice.randrange(60))) for _ in range(150)]
+    texts.append("\n" * 200)
+    with open(tmp_path / "t.csv", "w", newline="", encoding="utf-8") as f:
+        f.write(f"n,text{end}" + "".join('{},"{}"{}'.format(i, t.replace('"', '""'), end) for i, t in enumerate(texts)))
+    rows = csv.scan_csv(spark, str(tmp_path / "t.csv"))
+    assert rows.rdd.getNumPartitions() > 10
+    assert [r.text for r in rows.orderBy("n").collect()] == texts
+
+
+def test_stray_quotes_and_repeated_headers_are_data(spark, tmp_path, small_parts):
+    (tmp_path / "t.csv").write_text('a,b\n5" pipe,"open\nmore"\na,b\n' + '6" pipe,7\n' * 20)
+    rows = [tuple(r) for r in csv.scan_csv(spark, str(tmp_path / "t.csv")).collect()]
+    assert sorted(rows) == sorted([('5" pipe', "open\nmore"), ("a", "b")] + [('6" pipe', "7")] * 20)
