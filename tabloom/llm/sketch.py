@@ -31,8 +31,18 @@ def cells(fingerprints: np.ndarray) -> np.ndarray:
     return (fingerprints >> np.uint64(64 - CELL_BITS)).astype(np.uint32)
 
 
+def packed(offsets: np.ndarray) -> bytes:
+    """Sorted offsets as the steps between them: all low bytes, then the high ones, which are mostly 0 and so compress well."""
+    return np.diff(offsets, prepend=np.uint16(0)).view(np.uint8).reshape(-1, 2).T.tobytes()
+
+
+def unpacked(steps: bytes) -> np.ndarray:
+    low_high = np.frombuffer(steps, np.uint8).reshape(2, -1)
+    return np.cumsum(np.ascontiguousarray(low_high.T).view(np.uint16).ravel(), dtype=np.uint16)
+
+
 def partial(found: list[np.ndarray]) -> pa.RecordBatch:
-    """The cells hit by some fingerprints: by slot, those hit at all and those hit twice, as offsets in the slot."""
+    """The cells hit by some fingerprints: by slot, those hit once and those hit more often, as offsets in the slot."""
     hit, times = np.unique(np.concatenate(found), return_counts=True)
     cuts = np.searchsorted(hit, np.arange(SLOTS + 1, dtype=np.uint64) << np.uint64(SLOT_BITS))
     slots = np.flatnonzero(np.diff(cuts))
@@ -41,8 +51,8 @@ def partial(found: list[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "slot": pa.array(slots, pa.int32()),
-            "once": pa.array([low[p].tobytes() for p in pieces], pa.binary()),
-            "twice": pa.array([low[p][twice[p]].tobytes() for p in pieces], pa.binary()),
+            "once": pa.array([packed(low[p][~twice[p]]) for p in pieces], pa.binary()),
+            "twice": pa.array([packed(low[p][twice[p]]) for p in pieces], pa.binary()),
         }
     )
 
@@ -55,9 +65,9 @@ def merged(pieces: DataFrame, least: int) -> Broadcast:
         for batch in batches:
             for slot, once, twice in zip(*(c.to_pylist() for c in batch.columns)):
                 have = counts.setdefault(slot, np.zeros(1 << SLOT_BITS, np.uint8))
-                once = np.frombuffer(once, np.uint16)
+                once = unpacked(once)
                 have[once] = np.minimum(have[once] + 1, 2)
-                have[np.frombuffer(twice, np.uint16)] = 2
+                have[unpacked(twice)] = 2
         for slot, have in counts.items():
             if (have >= least).any():
                 yield pa.record_batch({"slot": pa.array([slot], pa.int32()), "bits": pa.array([np.packbits(have >= least).tobytes()], pa.binary())})

@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from tabloom.llm import graph, jaccard, lines, substrings, windows
+from tabloom.llm import graph, jaccard, lines, sketch, substrings, windows
 
 
 @pytest.fixture(scope="module")
@@ -128,3 +129,12 @@ def test_lines_that_share_their_beginning(table, monkeypatch, crowd):
 def test_empty_and_repeated_rows(table, odd_rows, operator):
     assert operator(table([])).count() == 0
     assert operator(table(odd_rows)).where("doc_id is not null").count() >= len(odd_rows) - 1
+
+
+def test_partial_counts_keep_every_cell():
+    offsets = np.unique(np.random.default_rng(4).integers(0, 1 << 16, 700)).astype(np.uint16)
+    for some in (offsets, offsets[:0], np.array([0, 65535], np.uint16)):
+        assert np.array_equal(sketch.unpacked(sketch.packed(some)), some)
+    cells = np.repeat(np.arange(0, 1 << 20, 9, dtype=np.uint32), np.arange((1 << 20) // 9 + 1) % 3 + 1)
+    parts = sketch.partial([cells])
+    assert sum(len(x.as_py()) for name in ("once", "twice") for x in parts.column(name)) == 2 * len(np.unique(cells))
